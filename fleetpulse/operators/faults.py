@@ -66,8 +66,8 @@ FROM telemetry_archive GROUP BY 1
 """
 
 TOP_FAULT_VEHICLES_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY faults DESC, vehicle_id COLLATE binary) AS INTEGER) AS rank, vehicle_id, faults
+SELECT CAST(row_number() OVER (ORDER BY faults DESC, vehicle_id) AS INTEGER) AS rank, vehicle_id, faults
 FROM (SELECT vehicle_id, count(*) AS faults FROM telemetry_archive
       WHERE vehicle_id IS NOT NULL AND engine_status = 'NOT OK' GROUP BY 1)
-ORDER BY faults DESC, vehicle_id COLLATE binary LIMIT 10
+ORDER BY faults DESC, vehicle_id LIMIT 10
 """

@@ -11,6 +11,7 @@ back; it is broadcast only when its row count is under a checked bound.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,15 +29,15 @@ class WatermarkedStream:
     topic: str
     width_seconds: int
     delay_seconds: int
-    keep: Column | None = None
+    keep: Callable[[], Column] | None = None
 
 
 # The watermarked window streams and the rows each aggregates.
 STREAMS = (
     WatermarkedStream("stream_car_health", "aggregation_car", 10, 5),
     WatermarkedStream("stream_engine_health", "aggregation_engine", 10, 5),
-    WatermarkedStream("stream_fault_diagnostics", "diagnostics", 10, 5, engine_fault()),
-    WatermarkedStream("stream_fast_fuelled_closed_count", "aggregation_general", 10, 5, fast_fuelled()),
+    WatermarkedStream("stream_fault_diagnostics", "diagnostics", 10, 5, engine_fault),
+    WatermarkedStream("stream_fast_fuelled_closed_count", "aggregation_general", 10, 5, fast_fuelled),
     WatermarkedStream("stream_long_health", "database", 600, 660),
 )
 
@@ -48,7 +49,7 @@ def late_rows(messages: DataFrame, streams: tuple[WatermarkedStream, ...] = STRE
     for s in streams:
         r = topic_readings(messages, s.topic, keep=("partition", "offset", "_broker"))
         if s.keep is not None:
-            r = r.filter(s.keep)
+            r = r.filter(s.keep())
         r = r.filter(F.col("timestamp").isNotNull()).select(
             F.lit(s.name).alias("stream"), F.lit(s.topic).alias("topic"), "partition", "offset",
             F.col("timestamp").alias("event_time"), "_broker",
