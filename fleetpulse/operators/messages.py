@@ -114,43 +114,66 @@ def topic_partition_summary(messages: DataFrame) -> DataFrame:
     )
 
 
-def _field_ok(v: Column, dtype: T.DataType) -> Column:
-    """The VARIANT ``v`` is JSON null or a value of the field's type."""
+_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+
+
+def _field_ok(v: Column, vtype: Column, dtype: T.DataType) -> Column:
+    """A field (VARIANT ``v`` of JSON type ``vtype``) is JSON null or of the field's type."""
+    number = vtype.isin(*_NUMBER_TYPES) | vtype.startswith("DECIMAL")
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        typed = V.is_number(v)
+        typed = number
     elif isinstance(dtype, (T.IntegerType, T.LongType)):
         d = F.try_variant_get(v, "$", "decimal(38,18)")
-        typed = V.is_number(v) & (d == F.floor(d))
+        typed = number & (d == F.floor(d))
     elif isinstance(dtype, T.TimestampType):
-        typed = J.wire_time(F.try_variant_get(v, "$", "string")).isNotNull() & V.is_text(v)
+        typed = (vtype == "STRING") & J.wire_time(F.try_variant_get(v, "$", "string")).isNotNull()
     else:
-        typed = V.is_text(v)
-    return F.coalesce(F.is_variant_null(v) | typed, F.lit(False))
+        typed = vtype == "STRING"
+    return F.coalesce((vtype == "VOID") | typed, F.lit(False))
 
 
 def topic_validation_summary(messages: DataFrame, topic_fields: dict[str, Sequence[str]] = TOPIC_FIELDS) -> DataFrame:
-    """Per topic: messages, empty, not_object, missing_fields, bad_time and clean counts."""
+    """Per topic: messages, empty, not_object, missing_fields, bad_time and clean counts.
+
+    One ``from_json`` pass decodes every reading field as a VARIANT, which
+    keeps each value's JSON type: a key that is absent decodes to SQL null, an
+    explicit null to a VARIANT of type ``VOID``. Types are taken once per
+    field in their own projection; per-topic verdicts combine the resulting
+    booleans.
+    """
     text = J.payload_text(F.col("value"))
+    fields = sorted({f for fs in topic_fields.values() for f in fs})
+    schema = T.StructType([T.StructField(f, T.VariantType()) for f in fields])
     staged = messages.select("topic", F.col("value"), text.alias("_t")).select(
-        "topic", J.is_empty(F.col("value")).alias("_empty"), J.object_keys(F.col("_t")).alias("_keys"),
-        F.try_parse_json(F.col("_t")).alias("_v"),
+        "topic", J.is_empty(F.col("value")).alias("_empty"), J.is_json_object(F.col("_t")).alias("_obj"),
+        F.from_json(F.col("_t"), schema).alias("_p"),
+    )
+    typed = staged.select(
+        "topic", "_empty", "_obj",
+        *[c for f in fields for c in (F.col("_p").getField(f).alias(f"_f_{f}"),
+                                      F.schema_of_variant(F.col("_p").getField(f)).alias(f"_ty_{f}"))],
+    )
+    checked = typed.select(
+        "topic", "_empty", "_obj",
+        *[F.col(f"_f_{f}").isNotNull().alias(f"_has_{f}") for f in fields],
+        *[_field_ok(F.col(f"_f_{f}"), F.col(f"_ty_{f}"), READING_TYPES[f]).alias(f"_ok_{f}") for f in fields],
+        F.coalesce((F.col("_ty_timestamp") == "STRING") & J.wire_time(
+            F.try_variant_get("_f_timestamp", "$", "string")).isNotNull(), F.lit(False)).alias("_good_time"),
     )
-    obj = F.col("_keys").isNotNull()
+    obj = F.col("_obj")
     missing = F.lit(False)
     all_ok = F.lit(True)
-    for t, fields in topic_fields.items():
+    for t, fs in topic_fields.items():
         on_t = F.col("topic") == F.lit(t)
-        lacks = F.size(F.array_except(F.array(*[F.lit(f) for f in fields]), F.col("_keys"))) > 0
+        has_all = F.lit(True)
         ok = F.lit(True)
-        for f in fields:
-            ok = ok & _field_ok(V.field(F.col("_v"), f"$.{f}"), READING_TYPES[f])
-        missing = F.when(on_t, lacks).otherwise(missing)
+        for f in fs:
+            has_all = has_all & F.col(f"_has_{f}")
+            ok = ok & F.col(f"_ok_{f}")
+        missing = F.when(on_t, ~has_all).otherwise(missing)
         all_ok = F.when(on_t, ok).otherwise(all_ok)
-    ts_text = F.try_variant_get(F.col("_v"), "$.timestamp", "string")
-    ts_field = V.field(F.col("_v"), "$.timestamp")
-    good_time = V.is_text(ts_field) & J.wire_time(ts_text).isNotNull()
-    bad_time = obj & ~F.coalesce(good_time, F.lit(False))
-    return staged.groupBy("topic").agg(
+    bad_time = obj & ~F.col("_good_time")
+    return checked.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("_empty")).alias("empty"),
         F.count_if(~F.col("_empty") & ~obj).alias("not_object"),
