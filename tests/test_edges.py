@@ -206,7 +206,7 @@ def test_quantiles_rank_law(spark, sf001):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             # Small hours may admit no rank within 0.01; then the closest rank is required.
             best = min(abs(r / n - q) for r in range(1, n + 1))
-            assert ranks and min(abs(r / n - q) for r in range(ranks[0], ranks[-1] + 1)) <= max(0.01, best)
+            assert ranks and min(abs(r / n - q) for r in range(ranks[0], ranks[-1] + 1)) <= max(0.01, best) + 1e-9
 
 
 def test_distinct_daily_within_five_percent(spark, sf001):
