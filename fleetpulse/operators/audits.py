@@ -57,11 +57,20 @@ def rule_violations(archive: DataFrame) -> DataFrame:
 def duplicate_readings(archive: DataFrame) -> DataFrame:
     """Groups of rows equal in all 16 reading columns (null equals null).
 
-    Copies stem from redelivery, so groups are small; ``ids`` lists every id
-    of a group in ascending order, gathered by a partial ``collect_list``.
+    Two phases keep the wide shuffle small: first a 64-bit hash of the 16
+    columns is counted (an 8-byte key per row crosses the shuffle), then only
+    rows whose hash occurs more than once are grouped exactly on all 16
+    columns. The semi-join on candidate hashes is planned by AQE, which
+    broadcasts the candidates only when their measured size is under the
+    broadcast threshold. Copies stem from redelivery, so groups are small;
+    ``ids`` lists every id of a group in ascending order.
     """
+    key = F.xxhash64(*[F.col(c) for c in READING_NAMES]).alias("_h")
+    hashed = archive.select("id", *READING_NAMES, key)
+    candidates = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
     return (
-        archive.groupBy(*READING_NAMES)
+        hashed.join(candidates, "_h", "left_semi")
+        .groupBy(*READING_NAMES)
         .agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"), F.collect_list("id").alias("ids"))
         .filter(F.col("copies") > 1)
         .select("first_id", "copies", F.sort_array("ids").alias("ids"))

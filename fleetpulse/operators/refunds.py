@@ -58,14 +58,22 @@ def refund_rows(docs: DataFrame) -> DataFrame:
 
 def refund_table(feed: DataFrame) -> DataFrame:
     """Refunds table: latest version per refund id."""
+    return refunds_of(documents(feed))
+
+
+def refunds_of(docs: DataFrame) -> DataFrame:
     cols = [f.name for f in REFUNDS_SCHEMA.fields if f.name != "refund_id"]
-    return latest(refund_rows(documents(feed)), "refund_id", cols)
+    return latest(refund_rows(docs), "refund_id", cols)
 
 
 def customer_table(feed: DataFrame) -> DataFrame:
     """Customers table: latest document per customer id, details as sent."""
+    return customers_of(documents(feed))
+
+
+def customers_of(docs: DataFrame) -> DataFrame:
     v = F.col("v")
-    rows = documents(feed).select(
+    rows = docs.select(
         "received_at", "feed_offset",
         V.id_value(V.text(v, "$.customer_id")).alias("customer_id"),
         *[V.text(v, f"$.customer_details.{c}").alias(c) for c in ("name", "email", "phone", "address")],
@@ -75,8 +83,12 @@ def customer_table(feed: DataFrame) -> DataFrame:
 
 def transaction_table(feed: DataFrame) -> DataFrame:
     """Transactions table: latest document per transaction id."""
+    return transactions_of(documents(feed))
+
+
+def transactions_of(docs: DataFrame) -> DataFrame:
     v = F.col("v")
-    rows = documents(feed).select(
+    rows = docs.select(
         "received_at", "feed_offset",
         V.id_value(V.text(v, "$.transaction_id")).alias("transaction_id"),
         V.id_value(V.text(v, "$.customer_id")).alias("customer_id"),
@@ -106,17 +118,24 @@ def item_lines(docs: DataFrame) -> DataFrame:
 
 def item_table(feed: DataFrame) -> DataFrame:
     """Order items table: latest document (then later position) per item id."""
+    return items_of(documents(feed))
+
+
+def items_of(docs: DataFrame) -> DataFrame:
     order = F.struct("received_at", "feed_offset", "pos")
-    return latest(item_lines(documents(feed)), "item_id", ["transaction_id", "item_name", "quantity", "unit_price"], order)
+    return latest(item_lines(docs), "item_id", ["transaction_id", "item_name", "quantity", "unit_price"], order)
+
 
+def split_documents(docs: DataFrame) -> dict[str, DataFrame]:
+    """The four tables from parsed documents (see :func:`documents`).
 
-def split_documents(feed: DataFrame) -> dict[str, DataFrame]:
-    """The four tables from one feed, keyed customers/transactions/refunds/items."""
+    Persist ``docs`` when all four are written, so the feed is parsed once.
+    """
     return {
-        "customers": customer_table(feed),
-        "transactions": transaction_table(feed),
-        "refunds": refund_table(feed),
-        "items": item_table(feed),
+        "customers": customers_of(docs),
+        "transactions": transactions_of(docs),
+        "refunds": refunds_of(docs),
+        "items": items_of(docs),
     }
 
 

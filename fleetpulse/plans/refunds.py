@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import refunds as R
@@ -31,8 +32,12 @@ def refund_tables(spark: SparkSession, tables_dir: str, output: str | None = Non
     """
     loc = locations(spark, "refund_tables", output=output)
     feed = _feed(spark, tables_dir)
-    for name, df in R.split_documents(feed).items():
-        df.write.mode("errorifexists").parquet(f"{loc['output']}/{name}")
+    docs = R.documents(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, df in R.split_documents(docs).items():
+            df.write.mode("errorifexists").parquet(f"{loc['output']}/{name}")
+    finally:
+        docs.unpersist()
     R.document_rejects(feed, with_body=True).filter("reason IN ('null_body', 'not_json')").write.mode(
         "errorifexists").parquet(f"{loc['output']}/rejected")
     return spark.read.parquet(f"{loc['output']}/refunds")
@@ -66,10 +71,14 @@ def key_violation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refund_upsert(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Merge the feed into the four extracts (by key); write all four, return refunds."""
     loc = locations(spark, "refund_upsert", output=output)
-    source = R.split_documents(_feed(spark, tables_dir))
-    for name, (table, key) in EXTRACTS.items():
-        target = read_table(spark, tables_dir, table)
-        R.upsert(target, source[name], key).write.mode("errorifexists").parquet(f"{loc['output']}/{name}")
+    docs = R.documents(_feed(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        source = R.split_documents(docs)
+        for name, (table, key) in EXTRACTS.items():
+            target = read_table(spark, tables_dir, table)
+            R.upsert(target, source[name], key).write.mode("errorifexists").parquet(f"{loc['output']}/{name}")
+    finally:
+        docs.unpersist()
     return spark.read.parquet(f"{loc['output']}/refunds")
 
 
