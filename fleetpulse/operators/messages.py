@@ -207,9 +207,19 @@ def message_lateness(messages: DataFrame, delay_seconds: float = 5.0) -> DataFra
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
-    """Values sent more than once on a topic, with the first copy's position."""
+    """Values sent more than once on a topic, with the first copy's position.
+
+    A first pass counts a 64-bit hash of (topic, value), so only 8-byte keys
+    cross the shuffle; the exact grouping on the full value then runs on the
+    candidate messages alone (AQE broadcasts the candidate hashes when their
+    measured size allows). A value resent very many times aggregates
+    map-side like any other key.
+    """
+    sent = messages.filter(F.col("value").isNotNull() & (F.length("value") > 0)).select(
+        "topic", "partition", "offset", "value", F.xxhash64("topic", "value").alias("_h"))
+    candidates = sent.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
     return (
-        messages.filter(F.col("value").isNotNull() & (F.length("value") > 0))
+        sent.join(candidates, "_h", "left_semi")
         .groupBy("topic", "value")
         .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("partition", "offset")).alias("first"))
         .filter(F.col("copies") > 1)

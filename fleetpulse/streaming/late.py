@@ -4,9 +4,12 @@ Spark drops such rows silently. This job replays a topic log in arrival
 order (broker time), cut into micro-batches of one trigger interval, and
 applies the streams' rule: a row arriving in batch ``b`` is dropped when its
 window ended at or before the watermark left by batches before ``b`` (their
-greatest event time minus the delay). The per-batch maxima form a small table
-(streams x time span / trigger), ranked with a window function and joined
-back; it is broadcast only when its row count is under a checked bound.
+greatest event time minus the delay).
+
+The log is scanned and decoded once for all streams. The per-batch maxima
+form a small table (streams x time span / trigger interval) whose running
+maximum is taken with a window per stream; it is persisted, counted, and
+broadcast to the join only when its row count is under a bound.
 """
 
 from __future__ import annotations
@@ -14,11 +17,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.predicates import engine_fault, fast_fuelled
-from fleetpulse.streaming.queries import topic_readings
+from fleetpulse.operators.messages import decode_topic
+from fleetpulse.schema import TOPIC_FIELDS
 
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -32,7 +37,7 @@ class WatermarkedStream:
     keep: Callable[[], Column] | None = None
 
 
-# The watermarked window streams and the rows each aggregates.
+# The watermarked window streams, one per topic, and the rows each aggregates.
 STREAMS = (
     WatermarkedStream("stream_car_health", "aggregation_car", 10, 5),
     WatermarkedStream("stream_engine_health", "aggregation_engine", 10, 5),
@@ -42,34 +47,50 @@ STREAMS = (
 )
 
 
-def late_rows(messages: DataFrame, streams: tuple[WatermarkedStream, ...] = STREAMS,
-              trigger_seconds: int = 10, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Per stream, every message it would drop as late, with the watermark that dropped it."""
-    parts = None
+def _case(streams, value: Callable[[WatermarkedStream], Column]) -> Column:
+    out = None
     for s in streams:
-        r = topic_readings(messages, s.topic, keep=("partition", "offset", "_broker"))
+        cond = F.col("topic") == F.lit(s.topic)
         if s.keep is not None:
-            r = r.filter(s.keep())
-        r = r.filter(F.col("timestamp").isNotNull()).select(
-            F.lit(s.name).alias("stream"), F.lit(s.topic).alias("topic"), "partition", "offset",
-            F.col("timestamp").alias("event_time"), "_broker",
-            F.window("timestamp", f"{s.width_seconds} seconds").alias("w"),
-            F.lit(s.delay_seconds).alias("_delay"),
+            cond = cond & F.coalesce(s.keep(), F.lit(False))
+        out = F.when(cond, value(s)) if out is None else out.when(cond, value(s))
+    return out
+
+
+def late_rows(messages: DataFrame, streams: tuple[WatermarkedStream, ...] = STREAMS,
+              trigger_seconds: int = 10, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Per stream, every message it would drop as late, with the watermark that dropped it.
+
+    ``messages`` carries the broker time as ``_broker``; each topic feeds at
+    most one of ``streams``.
+    """
+    topics = [s.topic for s in streams]
+    fields = sorted({"timestamp", *[f for s in streams for f in TOPIC_FIELDS[s.topic]]})
+    decoded = decode_topic(messages.filter(F.col("topic").isin(topics)), fields,
+                           keep=("topic", "partition", "offset", "_broker"))
+    rows = (
+        decoded.select(
+            "topic", "partition", "offset", "_broker", F.col("timestamp").alias("event_time"),
+            _case(streams, lambda s: F.lit(s.name)).alias("stream"),
+            _case(streams, lambda s: F.lit(s.width_seconds)).alias("_width"),
+            _case(streams, lambda s: F.lit(s.delay_seconds)).alias("_delay"),
         )
-        parts = r if parts is None else parts.unionByName(r)
-    rows = parts.withColumn("_batch", F.floor(F.unix_seconds("_broker") / F.lit(trigger_seconds)))
-    per_batch = rows.groupBy("stream", "_batch").agg(F.max("event_time").alias("_mx"), F.first("_delay").alias("_d"))
+        .filter(F.col("stream").isNotNull() & F.col("event_time").isNotNull())
+        .withColumn("_start", F.timestamp_seconds(
+            F.unix_seconds("event_time") - F.pmod(F.unix_seconds("event_time"), F.col("_width"))))
+        .withColumn("_end", F.col("_start") + F.make_dt_interval(secs=F.col("_width")))
+        .withColumn("_batch", F.floor(F.unix_seconds("_broker") / F.lit(trigger_seconds)))
+    )
+    per_batch = rows.groupBy("stream", "_batch").agg(F.max("event_time").alias("_mx"), F.max("_delay").alias("_d"))
     before = Window.partitionBy("stream").orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(
-        "stream", "_batch",
-        (F.max("_mx").over(before) - F.make_dt_interval(secs=F.col("_d"))).alias("watermark"),
-    ).filter(F.col("watermark").isNotNull())
+        "stream", "_batch", (F.max("_mx").over(before) - F.make_dt_interval(secs=F.col("_d"))).alias("watermark"),
+    ).filter(F.col("watermark").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     if marks.count() <= broadcast_max_rows:
         marks = F.broadcast(marks)
     return (
         rows.join(marks, ["stream", "_batch"])
-        .filter(F.col("w.end") <= F.col("watermark"))
-        .select("stream", "topic", "partition", "offset", "event_time",
-                F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "watermark",
-                F.col("_broker").alias("arrival_time"))
+        .filter(F.col("_end") <= F.col("watermark"))
+        .select("stream", "topic", "partition", "offset", "event_time", F.col("_start").alias("window_start"),
+                F.col("_end").alias("window_end"), "watermark", F.col("_broker").alias("arrival_time"))
     )
