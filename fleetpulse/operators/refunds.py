@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetpulse.functions import refund_rules as V
-from fleetpulse.functions.json_codec import is_json_object, is_valid_json
+from fleetpulse.functions.json_codec import is_json_object
+from fleetpulse.functions.records import decimals_to_double
 from fleetpulse.schema import CUSTOMERS_SCHEMA, ITEMS_SCHEMA, REFUNDS_SCHEMA, TRANSACTIONS_SCHEMA
 
 TOTAL_TYPE = "decimal(20,2)"
@@ -289,13 +291,16 @@ def _one_per_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def build_documents(customers: DataFrame, transactions: DataFrame, refunds: DataFrame,
-                    items: DataFrame) -> DataFrame:
+                    items: DataFrame, decimals_as_double: bool = False) -> DataFrame:
     """One nested JSON refund document per refund id, assembled from the tables.
 
     Keys repeated in the extracts are reduced to one row each first (the
     greatest row), items are grouped per transaction, and three equi-joins
-    attach transaction, customer and items. Decimals are written as JSON numbers.
+    attach transaction, customer and items. Decimals are written as JSON numbers,
+    exact by default or widened to double for readers that expect floats.
     """
+    if decimals_as_double:
+        transactions, refunds, items = (decimals_to_double(x) for x in (transactions, refunds, items))
     c = _one_per_key(customers, "customer_id")
     t = _one_per_key(transactions, "transaction_id")
     r = _one_per_key(refunds, "refund_id")
@@ -320,8 +325,7 @@ def build_documents(customers: DataFrame, transactions: DataFrame, refunds: Data
                     F.date_format("transaction_date", "yyyy-MM-dd HH:mm:ss").alias("transaction_date"),
                     "order_total",
                     F.coalesce("order_items", F.array().cast(
-                        "array<struct<item_id:string,item_name:string,quantity:int,unit_price:decimal(10,2)>>"
-                    )).alias("order_items"),
+                        T.ArrayType(i.schema["order_items"].dataType.elementType))).alias("order_items"),
                 ).alias("transaction_details"),
             ), {"ignoreNullFields": "false"}).alias("document"),
         )

@@ -49,6 +49,31 @@ def sliced_fleet_report(spark: SparkSession, tables_dir: str, output: str | None
     return written
 
 
+def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive row count."""
+    return reports.row_count(read_archive(spark, tables_dir))
+
+
+def fast_fuelled_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count of fast, fuelled archive readings."""
+    return reports.fast_fuelled_count(read_archive(spark, tables_dir))
+
+
+def fault_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Means over engine-fault archive readings."""
+    return reports.fault_averages(read_archive(spark, tables_dir))
+
+
+def tyre_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tyre-pressure means over the archive."""
+    return reports.tyre_averages(read_archive(spark, tables_dir))
+
+
+def engine_battery_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engine-temperature and battery-voltage means over the archive."""
+    return reports.engine_battery_averages(read_archive(spark, tables_dir))
+
+
 def vehicle_fleet_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report per exact vehicle id."""
     return reports.vehicle_fleet_report(read_archive(spark, tables_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.records import stamp_event_time
 from fleetpulse.operators import messages as M
 from fleetpulse.plans.common import locations
 from fleetpulse.sources.tables import read_archive
@@ -26,13 +27,18 @@ def database_topic_rejects(spark: SparkSession, tables_dir: str, quarantine: str
 
 
 def route_readings_to_topics(spark: SparkSession, tables_dir: str, output: str | None = None,
-                             bootstrap_servers: str | None = None) -> DataFrame:
+                             bootstrap_servers: str | None = None, restamp: bool = False) -> DataFrame:
     """Replay archived readings as unkeyed JSON messages on the producer's four topics.
 
     With ``bootstrap_servers`` the messages are published to Kafka; otherwise
-    they are written as a topic log partitioned by topic.
+    they are written as a topic log partitioned by topic. ``restamp`` replaces
+    each reading's event time by the send time (whole seconds), as a live
+    producer does; all four messages of a reading share it.
     """
-    routed = M.route_readings(read_archive(spark, tables_dir))
+    archive = read_archive(spark, tables_dir)
+    if restamp:
+        archive = stamp_event_time(archive)
+    routed = M.route_readings(archive)
     if bootstrap_servers:
         write_kafka(routed, bootstrap_servers)
         return routed

@@ -263,3 +263,21 @@ def test_late_rows_follow_the_window_watermark_rule(spark):
     dropped = late_rows(log).collect()
     assert [(r["stream"], r["event_time"]) for r in dropped] == [("stream_car_health", T0 + dt.timedelta(seconds=3))]
     assert dropped[0]["watermark"] == T0 + dt.timedelta(seconds=10)
+
+
+def test_decimals_widen_at_any_depth(spark):
+    from fleetpulse.functions.records import decimals_to_double
+    df = spark.sql("SELECT CAST(1.25 AS DECIMAL(10,2)) AS a, named_struct('b', array(CAST(2.5 AS DECIMAL(10,2)))) AS s, "
+                   "'x' AS c")
+    out = decimals_to_double(df)
+    assert out.schema.simpleString() == "struct<a:double,s:struct<b:array<double>>,c:string>"
+    assert out.first()["s"]["b"] == [2.5]
+
+
+def test_stamp_is_whole_seconds_and_shared_by_routes(spark):
+    from fleetpulse.functions.records import stamp_event_time
+    df = spark.createDataFrame([reading(1)], ARCHIVE_SCHEMA)
+    stamped = stamp_event_time(df, F.lit(dt.datetime(2026, 3, 4, 9, 58, 42, 750000)))
+    assert stamped.first()["timestamp"] == dt.datetime(2026, 3, 4, 9, 58, 42)
+    routed = M.route_readings(stamped).collect()
+    assert {json.loads(bytes(r["value"]))["timestamp"] for r in routed} == {"2026-03-04 09:58:42"}
