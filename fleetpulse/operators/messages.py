@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetpulse.functions import json_codec as J
-from fleetpulse.functions import refund_rules as V
 from fleetpulse.schema import NARROW_ROUTES, PRODUCER_ROUTES, READING_NAMES, READING_TYPES, TOPIC_FIELDS
 
-REJECT_REASONS = ("empty", "not_json", "not_object", "missing_keys")
 
 
 def decode_topic(messages: DataFrame, fields: Sequence[str], keep: Sequence[str] = ("partition", "offset"),

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from fleetpulse.functions import refund_rules as V
 from fleetpulse.functions.json_codec import is_json_object
 from fleetpulse.functions.records import decimals_to_double
-from fleetpulse.schema import CUSTOMERS_SCHEMA, ITEMS_SCHEMA, REFUNDS_SCHEMA, TRANSACTIONS_SCHEMA
+from fleetpulse.schema import REFUNDS_SCHEMA
 
 TOTAL_TYPE = "decimal(20,2)"
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetpulse.functions.records import stamp_event_time
 from fleetpulse.operators import messages as M

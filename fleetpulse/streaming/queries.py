@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.predicates import FAULT_STATUS, FUEL_THRESHOLD, SPEED_THRESHOLD, engine_fault, fast_fuelled
-from fleetpulse.operators.measures import fault_means, health_means, report_measures
+from fleetpulse.operators.measures import engine_battery_means, fault_means, health_means, report_measures
 from fleetpulse.operators.messages import decode_topic
 from fleetpulse.operators.windows import LONG_WINDOW, SHORT_WINDOW, tumbling
-from fleetpulse.schema import READING_NAMES, TOPIC_FIELDS, TYRES
+from fleetpulse.schema import TOPIC_FIELDS, TYRES
 
 SHORT_DELAY = "5 seconds"
 LONG_DELAY = "11 minutes"
@@ -39,7 +39,6 @@ def car_health(messages: DataFrame, topic: str = "aggregation_car", width: str =
 def engine_health(messages: DataFrame, topic: str = "aggregation_engine", width: str = SHORT_WINDOW,
                   delay: str = SHORT_DELAY) -> DataFrame:
     """Engine temperature and battery means per window from the engine topic."""
-    from fleetpulse.operators.measures import engine_battery_means
     r = topic_readings(messages, topic).withWatermark("timestamp", delay)
     return tumbling(r, width, engine_battery_means())
 
@@ -113,6 +112,3 @@ def fault_alerts(messages: DataFrame, topic: str = "database", status: str = FAU
 def archive_report(archive: DataFrame) -> DataFrame:
     """The whole-archive report kept as running state over an archive stream."""
     return archive.agg(*report_measures())
-
-
-FULL_FIELDS = READING_NAMES

@@ -5,10 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
-import os
 
-import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import messages as M
