@@ -278,3 +278,12 @@ def test_stamp_is_whole_seconds_and_shared_by_routes(spark):
     assert stamped.first()["timestamp"] == dt.datetime(2026, 3, 4, 9, 58, 42)
     routed = M.route_readings(stamped).collect()
     assert {json.loads(bytes(r["value"]))["timestamp"] for r in routed} == {"2026-03-04 09:58:42"}
+
+
+def test_resumable_backfill_repairs_its_log(spark, sf0001, scratch):
+    """A stop after commits but before the log flush: the next run logs those slices once."""
+    out, log = f"{scratch}/out", f"{scratch}/log"
+    archive_jobs.resumable_slice_backfill(spark, sf0001, output=out, timing_log=f"{scratch}/lost", max_commits=3)
+    full = archive_jobs.resumable_slice_backfill(spark, sf0001, output=out, timing_log=log).collect()
+    logged = sorted(int(r["value"].split(",")[0].split("#")[1]) for r in spark.read.text(log).collect())
+    assert logged == sorted(r["batch_index"] for r in full)
