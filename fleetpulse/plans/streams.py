@@ -5,6 +5,9 @@ holds and returns the committed result; restarted with the same
 ``checkpoint`` and ``output`` it continues where it stopped, neither losing
 nor repeating windows. With ``available_now=False`` the query keeps running
 and the returned DataFrame reads whatever has been committed so far.
+
+``messages`` replaces the Parquet topic log by any stream of Kafka-shaped
+rows, for example :func:`fleetpulse.sources.topics.stream_kafka`.
 """
 
 from __future__ import annotations
@@ -21,11 +24,16 @@ from fleetpulse.streaming import queries as Q
 from fleetpulse.streaming import runner
 
 
+def _source(spark: SparkSession, tables_dir: str, topic: str, messages: DataFrame | None) -> DataFrame:
+    return messages if messages is not None else stream_topic_log(spark, tables_dir, [topic])
+
+
 def _append_job(spark: SparkSession, tables_dir: str, job: str, topic: str,
                 build: Callable[[DataFrame], DataFrame], output: str | None, checkpoint: str | None,
-                available_now: bool, partition_by: list[str] | None = None) -> DataFrame:
+                available_now: bool, partition_by: list[str] | None = None,
+                messages: DataFrame | None = None) -> DataFrame:
     loc = locations(spark, job, output=output, checkpoint=checkpoint)
-    result = build(stream_topic_log(spark, tables_dir, [topic]))
+    result = build(_source(spark, tables_dir, topic, messages))
     q = runner.start_append(result, loc["output"], loc["checkpoint"], available_now=available_now,
                             partition_by=partition_by)
     if available_now:
@@ -36,9 +44,9 @@ def _append_job(spark: SparkSession, tables_dir: str, job: str, topic: str,
 
 def _complete_job(spark: SparkSession, tables_dir: str, job: str, topic: str,
                   build: Callable[[DataFrame], DataFrame], output: str | None, checkpoint: str | None,
-                  available_now: bool) -> DataFrame:
+                  available_now: bool, messages: DataFrame | None = None) -> DataFrame:
     loc = locations(spark, job, output=output, checkpoint=checkpoint)
-    result = build(stream_topic_log(spark, tables_dir, [topic]))
+    result = build(_source(spark, tables_dir, topic, messages))
     q = runner.start_complete(result, loc["output"], loc["checkpoint"], available_now=available_now)
     if available_now:
         runner.run(q)
@@ -46,84 +54,96 @@ def _complete_job(spark: SparkSession, tables_dir: str, job: str, topic: str,
 
 
 def stream_car_health(spark: SparkSession, tables_dir: str, output: str | None = None,
-                      checkpoint: str | None = None, available_now: bool = True) -> DataFrame:
+                      checkpoint: str | None = None, available_now: bool = True,
+        messages: DataFrame | None = None) -> DataFrame:
     """10 s car-health means from ``aggregation_car``; 5 s watermark, append."""
     return _append_job(spark, tables_dir, "stream_car_health", "aggregation_car", Q.car_health,
-                       output, checkpoint, available_now)
+                       output, checkpoint, available_now, messages=messages)
 
 
 def stream_engine_health(spark: SparkSession, tables_dir: str, output: str | None = None,
-                         checkpoint: str | None = None, available_now: bool = True) -> DataFrame:
+                         checkpoint: str | None = None, available_now: bool = True,
+        messages: DataFrame | None = None) -> DataFrame:
     """10 s engine and battery means from ``aggregation_engine``; 5 s watermark, append."""
     return _append_job(spark, tables_dir, "stream_engine_health", "aggregation_engine", Q.engine_health,
-                       output, checkpoint, available_now)
+                       output, checkpoint, available_now, messages=messages)
 
 
 def stream_fast_fuelled_count(spark: SparkSession, tables_dir: str, output: str | None = None,
-                              checkpoint: str | None = None, available_now: bool = True) -> DataFrame:
+                              checkpoint: str | None = None, available_now: bool = True,
+        messages: DataFrame | None = None) -> DataFrame:
     """10 s fast-and-fuelled counts from ``aggregation_general``, complete mode."""
     return _complete_job(spark, tables_dir, "stream_fast_fuelled_count", "aggregation_general",
-                         Q.fast_fuelled_count, output, checkpoint, available_now)
+                         Q.fast_fuelled_count, output, checkpoint, available_now, messages=messages)
 
 
 def stream_fast_fuelled_closed_count(spark: SparkSession, tables_dir: str, output: str | None = None,
-                                     checkpoint: str | None = None, available_now: bool = True) -> DataFrame:
+                                     checkpoint: str | None = None, available_now: bool = True,
+        messages: DataFrame | None = None) -> DataFrame:
     """10 s fast-and-fuelled counts, each window emitted once when closed."""
     return _append_job(spark, tables_dir, "stream_fast_fuelled_closed_count", "aggregation_general",
-                       Q.fast_fuelled_count, output, checkpoint, available_now)
+                       Q.fast_fuelled_count, output, checkpoint, available_now, messages=messages)
 
 
 def stream_fault_diagnostics(spark: SparkSession, tables_dir: str, output: str | None = None,
-                             checkpoint: str | None = None, available_now: bool = True) -> DataFrame:
+                             checkpoint: str | None = None, available_now: bool = True,
+        messages: DataFrame | None = None) -> DataFrame:
     """10 s means over engine-fault readings from ``diagnostics``; append."""
     return _append_job(spark, tables_dir, "stream_fault_diagnostics", "diagnostics", Q.fault_diagnostics,
-                       output, checkpoint, available_now)
+                       output, checkpoint, available_now, messages=messages)
 
 
 def stream_long_health(spark: SparkSession, tables_dir: str, output: str | None = None,
-                       checkpoint: str | None = None, available_now: bool = True) -> DataFrame:
+                       checkpoint: str | None = None, available_now: bool = True,
+        messages: DataFrame | None = None) -> DataFrame:
     """10 min car-health means from ``database``; 11 min watermark, append."""
     return _append_job(spark, tables_dir, "stream_long_health", "database", Q.long_health,
-                       output, checkpoint, available_now)
+                       output, checkpoint, available_now, messages=messages)
 
 
 def stream_fleet_windows(spark: SparkSession, tables_dir: str, output: str | None = None,
-                         checkpoint: str | None = None, available_now: bool = True) -> DataFrame:
+                         checkpoint: str | None = None, available_now: bool = True,
+        messages: DataFrame | None = None) -> DataFrame:
     """All report measures per 10 s window from one read of ``database``."""
     return _append_job(spark, tables_dir, "stream_fleet_windows", "database", Q.fleet_windows,
-                       output, checkpoint, available_now)
+                       output, checkpoint, available_now, messages=messages)
 
 
 def stream_vehicle_health_windows(spark: SparkSession, tables_dir: str, output: str | None = None,
-                                  checkpoint: str | None = None, available_now: bool = True) -> DataFrame:
+                                  checkpoint: str | None = None, available_now: bool = True,
+        messages: DataFrame | None = None) -> DataFrame:
     """Per vehicle and 10 s window car-health means from ``database``."""
     return _append_job(spark, tables_dir, "stream_vehicle_health_windows", "database", Q.vehicle_health_windows,
-                       output, checkpoint, available_now)
+                       output, checkpoint, available_now, messages=messages)
 
 
 def stream_fault_rate_windows(spark: SparkSession, tables_dir: str, output: str | None = None,
-                              checkpoint: str | None = None, available_now: bool = True) -> DataFrame:
+                              checkpoint: str | None = None, available_now: bool = True,
+        messages: DataFrame | None = None) -> DataFrame:
     """Readings, faults and fault share per 10 s window of ``diagnostics``."""
     return _append_job(spark, tables_dir, "stream_fault_rate_windows", "diagnostics", Q.fault_rate_windows,
-                       output, checkpoint, available_now)
+                       output, checkpoint, available_now, messages=messages)
 
 
 def stream_approx_distinct_vehicles(spark: SparkSession, tables_dir: str, output: str | None = None,
-                                    checkpoint: str | None = None, available_now: bool = True) -> DataFrame:
+                                    checkpoint: str | None = None, available_now: bool = True,
+        messages: DataFrame | None = None) -> DataFrame:
     """Estimated distinct vehicles per 10 min window of ``database``."""
     return _append_job(spark, tables_dir, "stream_approx_distinct_vehicles", "database",
-                       Q.approx_distinct_vehicles, output, checkpoint, available_now)
+                       Q.approx_distinct_vehicles, output, checkpoint, available_now, messages=messages)
 
 
 def stream_fault_readings(spark: SparkSession, tables_dir: str, output: str | None = None,
-                          checkpoint: str | None = None, available_now: bool = True) -> DataFrame:
+                          checkpoint: str | None = None, available_now: bool = True,
+        messages: DataFrame | None = None) -> DataFrame:
     """Alert feed: each engine-fault reading of ``database`` as it arrives."""
     return _append_job(spark, tables_dir, "stream_fault_readings", "database", Q.fault_alerts,
-                       output, checkpoint, available_now)
+                       output, checkpoint, available_now, messages=messages)
 
 
 def fanout_database_topic(spark: SparkSession, tables_dir: str, output: str | None = None,
-                          checkpoint: str | None = None, available_now: bool = True) -> DataFrame:
+                          checkpoint: str | None = None, available_now: bool = True,
+        messages: DataFrame | None = None) -> DataFrame:
     """Derive the four narrow topics from ``database``; output partitioned by topic.
 
     The file sink stands in for the Kafka sink offline; with Kafka, write the
@@ -136,4 +156,4 @@ def fanout_database_topic(spark: SparkSession, tables_dir: str, output: str | No
         return fanout_readings(decoded.filter(F.col("_obj")).drop("_obj"))
 
     return _append_job(spark, tables_dir, "fanout_database_topic", "database", build, output, checkpoint,
-                       available_now, partition_by=["topic"])
+                       available_now, partition_by=["topic"], messages=messages)
