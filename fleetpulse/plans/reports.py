@@ -84,6 +84,11 @@ def daily_fleet_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_fleet_report(read_archive(spark, tables_dir))
 
 
+def vehicle_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest reading and reading count per vehicle id."""
+    return reports.vehicle_latest_status(read_archive(spark, tables_dir))
+
+
 def slice_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounds and counts of the 300-id slices."""
     return reports.slice_bounds(read_archive(spark, tables_dir))
