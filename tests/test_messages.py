@@ -156,3 +156,26 @@ def test_message_lateness(spark, sf001):
         acc[(m["topic"], ev.replace(minute=0, second=0))].append((broker - ev).total_seconds())
     want = [(t, h, len(x), sum(1 for y in x if y > 5), max(x), sum(x) / len(x)) for (t, h), x in acc.items()]
     assert_same_rows(topic_jobs.message_lateness(spark, sf001).collect(), want)
+
+
+def test_archive_restart_appends_new_messages_once(spark, sf001, scratch):
+    """Half the log, then the rest in a new file: one run's result, no repeats."""
+    import os
+
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{sf001}/topic_messages.parquet").sort_by([("timestamp", "ascending")])
+    folder = f"{scratch}/tables"
+    os.makedirs(folder)
+    pq.write_table(pq.read_table(f"{sf001}/telemetry_archive.parquet"), f"{folder}/telemetry_archive.parquet")
+    pq.write_table(table.slice(0, table.num_rows // 2), f"{folder}/topic_messages.parquet.0")
+    out = dict(archive_out=f"{scratch}/archive", quarantine=f"{scratch}/q", checkpoint=f"{scratch}/ckpt")
+    first = archive_jobs.archive_database_topic(spark, folder, **out).count()
+    pq.write_table(table.slice(table.num_rows // 2), f"{folder}/topic_messages.parquet.1")
+    rows = archive_jobs.archive_database_topic(spark, folder, **out).collect()
+    keys = [(r["partition"], r["offset"]) for r in rows]
+    accepted = {(m["partition"], m["offset"]) for m in B.load(sf001, "topic_messages")
+                if m["topic"] == "database" and _reason(m["value"])[0] is None}
+    assert 0 < first < len(rows) and len(keys) == len(set(keys)) and set(keys) == accepted
+    ids = [r["id"] for r in rows]
+    assert len(ids) == len(set(ids))
