@@ -1,4 +1,4 @@
-"""Plain-Python restatements of the decoding rules, used as brute-force oracles."""
+"""Plain-Python restatements of the decoding rules, used as brute-force checks."""
 
 from __future__ import annotations
 

@@ -12,7 +12,7 @@ from fleetpulse.plans import refunds as refund_jobs
 from tests import brute as B
 from tests.compare import assert_same_rows
 
-D2 = decimal.Decimal("0.01")
+CENT = decimal.Decimal("0.01")
 PLAIN = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 SHAPES = ((re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"), "%Y-%m-%d %H:%M:%S"),
           (re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}"), "%Y-%m-%d"),
@@ -49,7 +49,7 @@ def amount(v):
         d = decimal.Decimal(v)
     else:
         return None
-    d = d.quantize(D2, rounding=decimal.ROUND_HALF_UP)
+    d = d.quantize(CENT, rounding=decimal.ROUND_HALF_UP)
     return d if abs(d) < decimal.Decimal("1e8") else None
 
 
