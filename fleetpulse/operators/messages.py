@@ -17,7 +17,6 @@ from fleetpulse.functions import json_codec as J
 from fleetpulse.schema import NARROW_ROUTES, PRODUCER_ROUTES, READING_NAMES, READING_TYPES, TOPIC_FIELDS
 
 
-
 def decode_topic(messages: DataFrame, fields: Sequence[str], keep: Sequence[str] = ("partition", "offset"),
                  flag: str | None = None) -> DataFrame:
     """Typed reading columns decoded from each message value, by field name.
@@ -44,6 +43,8 @@ def classify_readings(messages: DataFrame, required: Sequence[str] = READING_NAM
 
     Reasons, first that applies: empty (null or zero bytes), not_json, not_object,
     missing_keys (an object lacking required keys; explicit nulls count as present).
+    An object is valid JSON, so objects are settled first and only the other
+    values are parsed a second time to tell bad JSON from non-object JSON.
     """
     text = J.payload_text(F.col("value"))
     keys = J.object_keys(text)
@@ -51,9 +52,9 @@ def classify_readings(messages: DataFrame, required: Sequence[str] = READING_NAM
     absent = F.array_except(required_arr, F.coalesce(keys, F.array().cast("array<string>")))
     reason = (
         F.when(J.is_empty(F.col("value")), F.lit("empty"))
+        .when(keys.isNotNull(), F.when(F.size(absent) > 0, F.lit("missing_keys")))
         .when(~J.is_valid_json(text), F.lit("not_json"))
-        .when(keys.isNull(), F.lit("not_object"))
-        .when(F.size(absent) > 0, F.lit("missing_keys"))
+        .otherwise(F.lit("not_object"))
     )
     return messages.withColumn("reason", reason).withColumn(
         "missing", F.when(F.col("reason") == "missing_keys", absent).otherwise(F.array().cast("array<string>"))
