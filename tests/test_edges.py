@@ -287,3 +287,25 @@ def test_resumable_backfill_repairs_its_log(spark, sf0001, scratch):
     full = archive_jobs.resumable_slice_backfill(spark, sf0001, output=out, timing_log=log).collect()
     logged = sorted(int(r["value"].split(",")[0].split("#")[1]) for r in spark.read.text(log).collect())
     assert logged == sorted(r["batch_index"] for r in full)
+
+
+def _plan(df) -> str:
+    """The executed plan; with adaptive execution, only its final section."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_report_and_routing_scan_once_without_python(spark, sf001):
+    archive = spark.read.parquet(f"{sf001}/telemetry_archive.parquet")
+    for df in (reports.fleet_report(archive), M.route_readings(archive), reports.vehicle_fleet_report(archive)):
+        df.collect()
+        plan = _plan(df)
+        assert plan.count("FileScan") == 1, plan
+        assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
+
+
+def test_reports_survive_repartitioning(spark, sf001):
+    from tests.compare import assert_same_rows
+    archive = spark.read.parquet(f"{sf001}/telemetry_archive.parquet")
+    shuffled = archive.repartition(7, "vehicle_id")
+    for op in (reports.sliced_fleet_report, reports.daily_fleet_report, reports.vehicle_fleet_report):
+        assert_same_rows(op(shuffled).collect(), op(archive).collect())
