@@ -135,18 +135,22 @@ def topic_validation_summary(messages: DataFrame, topic_fields: dict[str, Sequen
     """Per topic: messages, empty, not_object, missing_fields, bad_time and clean counts.
 
     One ``from_json`` pass decodes every reading field as a VARIANT, which
-    keeps each value's JSON type: a key that is absent decodes to SQL null, an
+    keeps each value's JSON type, and tells objects from other values: a key that is absent decodes to SQL null, an
     explicit null to a VARIANT of type ``VOID``. Types are taken once per
     field in their own projection; per-topic verdicts combine the resulting
     booleans.
     """
     text = J.payload_text(F.col("value"))
     fields = sorted({f for fs in topic_fields.values() for f in fs})
-    schema = T.StructType([T.StructField(f, T.VariantType()) for f in fields])
+    # With every field a VARIANT no value can be ill-typed, so the corrupt-record
+    # column is set exactly for text that is not a JSON object: one parse
+    # answers both "is it an object" and "what does each field hold".
+    schema = T.StructType([*(T.StructField(f, T.VariantType()) for f in fields),
+                           T.StructField("_corrupt", T.StringType())])
+    parsed = F.from_json(F.col("_t"), schema, {"columnNameOfCorruptRecord": "_corrupt"})
     staged = messages.select("topic", F.col("value"), text.alias("_t")).select(
-        "topic", J.is_empty(F.col("value")).alias("_empty"), J.is_json_object(F.col("_t")).alias("_obj"),
-        F.from_json(F.col("_t"), schema).alias("_p"),
-    )
+        "topic", J.is_empty(F.col("value")).alias("_empty"), parsed.alias("_p"),
+    ).withColumn("_obj", F.coalesce(F.col("_p").isNotNull() & F.col("_p._corrupt").isNull(), F.lit(False)))
     typed = staged.select(
         "topic", "_empty", "_obj",
         *[c for f in fields for c in (F.col("_p").getField(f).alias(f"_f_{f}"),
