@@ -246,3 +246,18 @@ SELECT topic, value, count(*) AS copies, min({'p': "partition", 'o': "offset"}).
 FROM topic_messages WHERE value IS NOT NULL AND octet_length(value) > 0
 GROUP BY topic, value HAVING count(*) > 1
 """
+
+MESSAGE_LATENESS_SQL = r"""
+WITH m AS (SELECT topic, timezone('UTC', "timestamp") AS broker, try(decode(value)) AS t FROM topic_messages),
+j AS (SELECT topic, broker,
+             CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' AND json_type(t, '$.timestamp') = 'VARCHAR'
+                  THEN json_extract_string(t, '$.timestamp') END AS ts FROM m),
+e AS (SELECT topic, broker,
+             CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                  THEN try_strptime(ts, '%Y-%m-%d %H:%M:%S') END AS ev FROM j),
+l AS (SELECT topic, ev, (epoch_us(broker) - epoch_us(ev)) / 1e6 AS lateness FROM e WHERE ev IS NOT NULL)
+SELECT topic, date_trunc('hour', ev) AS event_hour, count(*) AS messages,
+       count(*) FILTER (WHERE lateness > 5) AS late_over_5s, max(lateness) AS max_lateness_seconds,
+       avg(lateness) AS mean_lateness_seconds
+FROM l GROUP BY 1, 2
+"""
