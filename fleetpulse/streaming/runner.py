@@ -54,6 +54,15 @@ def start_complete(df: DataFrame, output: str, checkpoint: str, name: str | None
     return _trigger(w, available_now, interval).start()
 
 
+def start_console(df: DataFrame, mode: str = "append", checkpoint: str | None = None, rows: int = 20,
+                  interval: str | None = None) -> StreamingQuery:
+    """Print each micro-batch's result rows (``append``, ``update`` or ``complete``), for watching a query."""
+    w = df.writeStream.outputMode(mode).format("console").option("truncate", "false").option("numRows", str(rows))
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    return _trigger(w, False, interval).start()
+
+
 def run(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to drain its input; re-raise its failure."""
     query.awaitTermination()

@@ -168,3 +168,15 @@ def test_running_stream_drops_what_the_late_row_model_predicts(spark, scratch):
     assert got == {t0: 5.0, t0 + dt.timedelta(seconds=10): 12.0}
     log = spark.createDataFrame(all_rows, MESSAGE_SCHEMA).withColumnRenamed("timestamp", "_broker")
     assert [r["event_time"] for r in late_rows(log).collect()] == [t0 + dt.timedelta(seconds=3)]
+
+
+def test_console_sink_runs_batches(spark, sf001):
+    from fleetpulse.sources.topics import stream_topic_log
+    from fleetpulse.streaming import queries as Q
+    from fleetpulse.streaming import runner
+
+    q = runner.start_console(Q.fault_rate_windows(stream_topic_log(spark, sf001, ["diagnostics"])), rows=3)
+    q.processAllAvailable()
+    progress = q.recentProgress
+    q.stop()
+    assert sum(p["numInputRows"] for p in progress) > 0
