@@ -11,6 +11,12 @@
 ``available_now=True`` drains everything available and stops, which is how
 scheduled backfills and tests run; otherwise the query keeps running on a
 processing-time trigger.
+
+A stateful query fixes its number of state partitions at its first start and
+keeps it in the checkpoint. Unless told otherwise it gets the cluster's
+parallelism (one state partition per core), not the session's batch shuffle
+setting: window state is small and every state partition costs a task and a
+state-store commit per micro-batch.
 """
 
 from __future__ import annotations
@@ -20,6 +26,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+def _start(writer, df: DataFrame, state_partitions: int | None) -> StreamingQuery:
+    """Start with ``state_partitions`` shuffle partitions; the query keeps its own copy of the setting."""
+    spark = df.sparkSession
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -30,7 +48,7 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 def start_append(df: DataFrame, output: str, checkpoint: str, name: str | None = None,
                  available_now: bool = True, interval: str | None = None,
-                 partition_by: list[str] | None = None) -> StreamingQuery:
+                 partition_by: list[str] | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Append rows to a Parquet folder, exactly once per checkpoint."""
     w = df.writeStream.format("parquet").outputMode("append").option("path", output).option(
         "checkpointLocation", checkpoint)
@@ -38,11 +56,12 @@ def start_append(df: DataFrame, output: str, checkpoint: str, name: str | None =
         w = w.queryName(name)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    return _trigger(w, available_now, interval).start()
+    return _start(_trigger(w, available_now, interval), df, state_partitions)
 
 
 def start_complete(df: DataFrame, output: str, checkpoint: str, name: str | None = None,
-                   available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+                   available_now: bool = True, interval: str | None = None,
+                   state_partitions: int | None = None) -> StreamingQuery:
     """Snapshot the complete result table of every epoch below ``output``."""
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
@@ -51,7 +70,7 @@ def start_complete(df: DataFrame, output: str, checkpoint: str, name: str | None
     w = df.writeStream.outputMode("complete").foreachBatch(write_epoch).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
-    return _trigger(w, available_now, interval).start()
+    return _start(_trigger(w, available_now, interval), df, state_partitions)
 
 
 def start_console(df: DataFrame, mode: str = "append", checkpoint: str | None = None, rows: int = 20,
@@ -60,7 +79,7 @@ def start_console(df: DataFrame, mode: str = "append", checkpoint: str | None =
     w = df.writeStream.outputMode(mode).format("console").option("truncate", "false").option("numRows", str(rows))
     if checkpoint:
         w = w.option("checkpointLocation", checkpoint)
-    return _trigger(w, False, interval).start()
+    return _start(_trigger(w, False, interval), df, None)
 
 
 def run(query: StreamingQuery) -> StreamingQuery:

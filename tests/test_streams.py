@@ -180,3 +180,17 @@ def test_console_sink_runs_batches(spark, sf001):
     progress = q.recentProgress
     q.stop()
     assert sum(p["numInputRows"] for p in progress) > 0
+
+
+def test_state_partitions_follow_parallelism_and_session_is_untouched(spark, sf001, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        S.stream_engine_health(spark, sf001, output=f"{scratch}/o", checkpoint=f"{scratch}/c").count()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "37"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    with open(f"{scratch}/c/offsets/0") as f:
+        meta = f.read()
+    want = spark.sparkContext.defaultParallelism
+    assert f'"spark.sql.shuffle.partitions":"{want}"' in meta
