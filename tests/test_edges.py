@@ -309,3 +309,14 @@ def test_reports_survive_repartitioning(spark, sf001):
     shuffled = archive.repartition(7, "vehicle_id")
     for op in (reports.sliced_fleet_report, reports.daily_fleet_report, reports.vehicle_fleet_report):
         assert_same_rows(op(shuffled).collect(), op(archive).collect())
+
+
+def test_report_timing_lines_parse_back(spark, sf0001, scratch):
+    log = f"{scratch}/log"
+    report_jobs.fleet_report(spark, sf0001, timing_log=log)
+    sliced = report_jobs.sliced_fleet_report(spark, sf0001, output=f"{scratch}/out", timing_log=log).collect()
+    lines = spark.read.text(log).select(F.lit("run").alias("source_file"), F.lit(1).alias("line_number"), "value")
+    kinds = {r["kind"]: r["lines"] for r in timings.timing_by_job_kind(lines).collect()}
+    assert kinds == {"full_table": 1, "slice": len(sliced)}
+    parsed = sorted(r["batch_index"] for r in timings.parse_timing_log(lines).collect())
+    assert parsed == sorted(r["batch_index"] for r in sliced)
