@@ -57,18 +57,17 @@ def _case(streams, value: Callable[[WatermarkedStream], Column]) -> Column:
     return out
 
 
-def late_rows(messages: DataFrame, streams: tuple[WatermarkedStream, ...] = STREAMS,
-              trigger_seconds: int = 10, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Per stream, every message it would drop as late, with the watermark that dropped it.
+def window_rows(messages: DataFrame, streams: tuple[WatermarkedStream, ...] = STREAMS) -> DataFrame:
+    """Messages each stream aggregates, with event time, window bounds and delay.
 
     ``messages`` carries the broker time as ``_broker``; each topic feeds at
-    most one of ``streams``.
+    most one of ``streams``. The log is decoded once for all streams.
     """
     topics = [s.topic for s in streams]
     fields = sorted({"timestamp", *[f for s in streams for f in TOPIC_FIELDS[s.topic]]})
     decoded = decode_topic(messages.filter(F.col("topic").isin(topics)), fields,
                            keep=("topic", "partition", "offset", "_broker"))
-    rows = (
+    return (
         decoded.select(
             "topic", "partition", "offset", "_broker", F.col("timestamp").alias("event_time"),
             _case(streams, lambda s: F.lit(s.name)).alias("stream"),
@@ -79,8 +78,28 @@ def late_rows(messages: DataFrame, streams: tuple[WatermarkedStream, ...] = STRE
         .withColumn("_start", F.timestamp_seconds(
             F.unix_seconds("event_time") - F.pmod(F.unix_seconds("event_time"), F.col("_width"))))
         .withColumn("_end", F.col("_start") + F.make_dt_interval(secs=F.col("_width")))
-        .withColumn("_batch", F.floor(F.unix_seconds("_broker") / F.lit(trigger_seconds)))
     )
+
+
+OUTPUT_COLUMNS = ("stream", "topic", "partition", "offset", "event_time", "window_start", "window_end", "watermark",
+                  "arrival_time")
+
+
+def _dropped(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("_end") <= F.col("watermark")).select(
+        "stream", "topic", "partition", "offset", "event_time", F.col("_start").alias("window_start"),
+        F.col("_end").alias("window_end"), "watermark", F.col("_broker").alias("arrival_time"))
+
+
+def late_rows(messages: DataFrame, streams: tuple[WatermarkedStream, ...] = STREAMS,
+              trigger_seconds: int = 10, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Per stream, every message it would drop as late, with the watermark that dropped it.
+
+    Replays a logged topic in broker-time order, one micro-batch per
+    ``trigger_seconds``. ``messages`` carries the broker time as ``_broker``.
+    """
+    rows = window_rows(messages, streams).withColumn(
+        "_batch", F.floor(F.unix_seconds("_broker") / F.lit(trigger_seconds)))
     per_batch = rows.groupBy("stream", "_batch").agg(F.max("event_time").alias("_mx"), F.max("_delay").alias("_d"))
     before = Window.partitionBy("stream").orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(
@@ -88,9 +107,45 @@ def late_rows(messages: DataFrame, streams: tuple[WatermarkedStream, ...] = STRE
     ).filter(F.col("watermark").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     if marks.count() <= broadcast_max_rows:
         marks = F.broadcast(marks)
-    return (
-        rows.join(marks, ["stream", "_batch"])
-        .filter(F.col("_end") <= F.col("watermark"))
-        .select("stream", "topic", "partition", "offset", "event_time", F.col("_start").alias("window_start"),
-                F.col("_end").alias("window_end"), "watermark", F.col("_broker").alias("arrival_time"))
-    )
+    return _dropped(rows.join(marks, ["stream", "_batch"]))
+
+
+def start_late_row_output(messages: DataFrame, output: str, checkpoint: str,
+                          streams: tuple[WatermarkedStream, ...] = STREAMS, interval: str | None = None,
+                          available_now: bool = False):
+    """Run the side output live next to the window streams.
+
+    ``messages`` is a stream of Kafka-shaped rows (broker time in ``timestamp``).
+    Each micro-batch writes the rows that arrive too late for their window to
+    ``<output>/rows/epoch=<id>``, judged against the watermark the window
+    streams hold at that point: the greatest event time of earlier batches
+    minus the delay. That running maximum is kept per stream in
+    ``<output>/marks/epoch=<id>`` (one row per stream), so a replayed epoch
+    recomputes exactly the same rows and marks.
+    """
+    from fleetpulse.streaming import runner
+
+    spark = messages.sparkSession
+    mark_schema = "stream string, max_event timestamp, epoch long"
+
+    def marks_before(epoch_id: int) -> DataFrame:
+        try:
+            marks = spark.read.schema(mark_schema).parquet(f"{output}/marks").filter(F.col("epoch") < epoch_id)
+        except Exception:
+            return spark.createDataFrame([], mark_schema).select("stream", "max_event")
+        latest = marks.agg(F.max("epoch").alias("e"))
+        return marks.join(F.broadcast(latest), F.col("epoch") == F.col("e")).select("stream", "max_event")
+
+    def per_batch(batch: DataFrame, epoch_id: int) -> None:
+        rows = window_rows(batch.withColumnRenamed("timestamp", "_broker"), streams)
+        previous = marks_before(epoch_id)
+        # ``previous`` has one row per stream: a bounded broadcast.
+        with_mark = rows.join(F.broadcast(previous), "stream", "left").withColumn(
+            "watermark", F.col("max_event") - F.make_dt_interval(secs=F.col("_delay")))
+        _dropped(with_mark).write.mode("overwrite").parquet(f"{output}/rows/epoch={epoch_id}")
+        seen = rows.groupBy("stream").agg(F.max("event_time").alias("max_event")).unionByName(previous)
+        (seen.groupBy("stream").agg(F.max("max_event").alias("max_event")).coalesce(1)
+         .write.mode("overwrite").parquet(f"{output}/marks/epoch={epoch_id}"))
+
+    writer = messages.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return runner.trigger(writer, available_now, interval).start()

@@ -38,7 +38,8 @@ def _start(writer, df: DataFrame, state_partitions: int | None) -> StreamingQuer
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
+def trigger(writer, available_now: bool, interval: str | None):
+    """Apply ``availableNow`` or a processing-time trigger to a stream writer."""
     if available_now:
         return writer.trigger(availableNow=True)
     if interval:
@@ -56,7 +57,7 @@ def start_append(df: DataFrame, output: str, checkpoint: str, name: str | None =
         w = w.queryName(name)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    return _start(_trigger(w, available_now, interval), df, state_partitions)
+    return _start(trigger(w, available_now, interval), df, state_partitions)
 
 
 def start_complete(df: DataFrame, output: str, checkpoint: str, name: str | None = None,
@@ -70,7 +71,7 @@ def start_complete(df: DataFrame, output: str, checkpoint: str, name: str | None
     w = df.writeStream.outputMode("complete").foreachBatch(write_epoch).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
-    return _start(_trigger(w, available_now, interval), df, state_partitions)
+    return _start(trigger(w, available_now, interval), df, state_partitions)
 
 
 def start_console(df: DataFrame, mode: str = "append", checkpoint: str | None = None, rows: int = 20,
@@ -79,7 +80,7 @@ def start_console(df: DataFrame, mode: str = "append", checkpoint: str | None =
     w = df.writeStream.outputMode(mode).format("console").option("truncate", "false").option("numRows", str(rows))
     if checkpoint:
         w = w.option("checkpointLocation", checkpoint)
-    return _start(_trigger(w, False, interval), df, None)
+    return _start(trigger(w, False, interval), df, None)
 
 
 def run(query: StreamingQuery) -> StreamingQuery:

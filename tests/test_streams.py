@@ -138,7 +138,7 @@ def test_running_stream_drops_what_the_late_row_model_predicts(spark, scratch):
     from fleetpulse.sources.topics import stream_topic_log
     from fleetpulse.streaming import queries as Q
     from fleetpulse.streaming import runner
-    from fleetpulse.streaming.late import late_rows
+    from fleetpulse.streaming.late import late_rows, start_late_row_output
 
     t0 = dt.datetime(2026, 3, 2)
     schedule = [[1, 9, 10], [15], [3], [22], [11], [25]]
@@ -162,8 +162,14 @@ def test_running_stream_drops_what_the_late_row_model_predicts(spark, scratch):
             ("value", pa.binary())])), f"{folder}/topic_messages.parquet.{k}")
         if query is None:
             query = runner.start_append(Q.car_health(stream_topic_log(spark, folder)), out, ckpt, available_now=False)
+            side = start_late_row_output(stream_topic_log(spark, folder), f"{scratch}/late", f"{scratch}/late_ckpt")
         query.processAllAvailable()
+        side.processAllAvailable()
     query.stop()
+    side.stop()
+    live = spark.read.parquet(f"{scratch}/late/rows").collect()
+    assert [(r["stream"], r["event_time"], r["watermark"]) for r in live] == [
+        ("stream_car_health", t0 + dt.timedelta(seconds=3), t0 + dt.timedelta(seconds=10))]
     got = {r["window_start"]: r["avg_engine_temperature"] for r in spark.read.parquet(out).collect()}
     assert got == {t0: 5.0, t0 + dt.timedelta(seconds=10): 12.0}
     log = spark.createDataFrame(all_rows, MESSAGE_SCHEMA).withColumnRenamed("timestamp", "_broker")
