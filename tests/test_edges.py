@@ -20,6 +20,7 @@ T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
 
 def reading(i, **kw):
+    # A made-up reading for the tests: owner and licence number are invented.
     base = dict(id=i, vehicle_id="0001", latitude="1.0", longitude="2.0", speed=50.0, fuel_level=20.0,
                 engine_temperature=60.0, odometer=10, engine_status="OK", battery_voltage=12.0, front_left=30,
                 front_right=30, rear_left=30, rear_right=30, owner_name="Test Owner", driving_license_number="12345678",
@@ -86,6 +87,7 @@ def _messages(spark, values):
 
 
 def test_decoding_rules(spark):
+    # Made-up payloads; several are deliberately broken (truncated JSON, wrong types, other time shapes).
     full = {n: None for n in READING_NAMES}
     good = dict(full, vehicle_id=417, speed="a", odometer=3.5, front_left=30, timestamp="2026-03-04 09:58:42",
                 firmware="x")
@@ -101,6 +103,7 @@ def test_decoding_rules(spark):
 
 
 def test_reject_reasons(spark):
+    # Made-up payloads, deliberately empty, truncated, non-object or lacking keys.
     full = {n: 1 for n in READING_NAMES}
     lacking = {k: v for k, v in full.items() if k not in ("speed", "owner_name")}
     values = [None, "", '{"a": ', "42", "null", json.dumps(lacking), json.dumps(dict(full, speed=None))]

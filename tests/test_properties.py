@@ -15,7 +15,7 @@ from tests.compare import assert_same_rows
 
 T0 = dt.datetime(2026, 3, 4)
 
-# Field values of the shapes devices and faulty senders produce: one-decimal
+# Made-up field values, of the shapes devices and faulty senders produce: one-decimal
 # floats, integers, numbers sent as text, booleans, nulls, unicode text and
 # timestamps in several forms.
 values = st.one_of(
@@ -30,6 +30,7 @@ values = st.one_of(
     st.integers(0, 86_399).map(lambda s: (T0 + dt.timedelta(seconds=s)).strftime("%d/%m/%Y %H:%M:%S")),
 )
 objects = st.dictionaries(st.sampled_from([*READING_NAMES, "firmware"]), values, max_size=18)
+# Some payloads are deliberately corrupted (truncated objects, non-objects).
 payloads = st.one_of(
     objects.map(lambda d: json.dumps(d)),
     objects.map(lambda d: json.dumps(d, ensure_ascii=False)),
