@@ -200,3 +200,13 @@ def test_state_partitions_follow_parallelism_and_session_is_untouched(spark, sf0
         meta = f.read()
     want = spark.sparkContext.defaultParallelism
     assert f'"spark.sql.shuffle.partitions":"{want}"' in meta
+
+
+def test_stream_fleet_report_on_empty_archive(spark, scratch):
+    from fleetpulse.schema import ARCHIVE_SCHEMA
+
+    folder = f"{scratch}/tables"
+    os.makedirs(folder)
+    pq.write_table(spark.createDataFrame([], ARCHIVE_SCHEMA).toArrow(), f"{folder}/telemetry_archive.parquet")
+    rows = archive_jobs.stream_fleet_report(spark, folder).collect()
+    assert len(rows) == 1 and rows[0]["speed_fuel_count"] == 0 and rows[0]["avg_speed"] is None
