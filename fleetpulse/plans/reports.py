@@ -32,7 +32,7 @@ def fleet_report(spark: SparkSession, tables_dir: str, timing_log: str | None =
 
 
 def sliced_fleet_report(spark: SparkSession, tables_dir: str, output: str | None = None,
-                        timing_log: str | None = None, size: int = reports.SLICE_SIZE) -> DataFrame:
+                        timing_log: str | None = None, size: int = reports.SLICE_SIZE, **thresholds) -> DataFrame:
     """The report per 300-id slice, written to ``output``; one timing line per slice.
 
     One grouped aggregation computes every slice at once. The run's wall time
@@ -40,7 +40,7 @@ def sliced_fleet_report(spark: SparkSession, tables_dir: str, output: str | None
     """
     loc = locations(spark, "sliced_fleet_report", output=output, timing_log=timing_log)
     start = time.perf_counter()
-    reports.sliced_fleet_report(read_archive(spark, tables_dir), size).write.mode("errorifexists").parquet(loc["output"])
+    reports.sliced_fleet_report(read_archive(spark, tables_dir), size, **thresholds).write.mode("errorifexists").parquet(loc["output"])
     seconds = time.perf_counter() - start
     written = spark.read.parquet(loc["output"])
     n = written.count()
@@ -49,49 +49,49 @@ def sliced_fleet_report(spark: SparkSession, tables_dir: str, output: str | None
     return written
 
 
-def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def row_count(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Archive row count."""
-    return reports.row_count(read_archive(spark, tables_dir))
+    return reports.row_count(read_archive(spark, tables_dir), **options)
 
 
-def fast_fuelled_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fast_fuelled_count(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Count of fast, fuelled archive readings."""
-    return reports.fast_fuelled_count(read_archive(spark, tables_dir))
+    return reports.fast_fuelled_count(read_archive(spark, tables_dir), **options)
 
 
-def fault_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fault_averages(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Means over engine-fault archive readings."""
-    return reports.fault_averages(read_archive(spark, tables_dir))
+    return reports.fault_averages(read_archive(spark, tables_dir), **options)
 
 
-def tyre_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tyre_averages(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Tyre-pressure means over the archive."""
-    return reports.tyre_averages(read_archive(spark, tables_dir))
+    return reports.tyre_averages(read_archive(spark, tables_dir), **options)
 
 
-def engine_battery_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def engine_battery_averages(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Engine-temperature and battery-voltage means over the archive."""
-    return reports.engine_battery_averages(read_archive(spark, tables_dir))
+    return reports.engine_battery_averages(read_archive(spark, tables_dir), **options)
 
 
-def vehicle_fleet_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def vehicle_fleet_report(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """The report per exact vehicle id."""
-    return reports.vehicle_fleet_report(read_archive(spark, tables_dir))
+    return reports.vehicle_fleet_report(read_archive(spark, tables_dir), **options)
 
 
-def daily_fleet_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_fleet_report(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """The report per UTC event day."""
-    return reports.daily_fleet_report(read_archive(spark, tables_dir))
+    return reports.daily_fleet_report(read_archive(spark, tables_dir), **options)
 
 
-def vehicle_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def vehicle_latest_status(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Latest reading and reading count per vehicle id."""
-    return reports.vehicle_latest_status(read_archive(spark, tables_dir))
+    return reports.vehicle_latest_status(read_archive(spark, tables_dir), **options)
 
 
-def slice_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+def slice_bounds(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Bounds and counts of the 300-id slices."""
-    return reports.slice_bounds(read_archive(spark, tables_dir))
+    return reports.slice_bounds(read_archive(spark, tables_dir), **options)
 
 
 def id_range_readings(spark: SparkSession, tables_dir: str, lo: int = 300, hi: int = 600) -> DataFrame:
@@ -99,68 +99,69 @@ def id_range_readings(spark: SparkSession, tables_dir: str, lo: int = 300, hi: i
     return reports.id_range_readings(read_archive(spark, tables_dir), lo, hi)
 
 
-def fast_fuelled_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fast_fuelled_readings(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Fast and fuelled archive readings."""
-    return reports.fast_fuelled_readings(read_archive(spark, tables_dir))
+    return reports.fast_fuelled_readings(read_archive(spark, tables_dir), **options)
 
 
-def engine_fault_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def engine_fault_readings(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Archive readings reporting an engine fault."""
-    return reports.engine_fault_readings(read_archive(spark, tables_dir))
+    return reports.engine_fault_readings(read_archive(spark, tables_dir), **options)
 
 
-def backfill_car_health_windows(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def backfill_car_health_windows(spark: SparkSession, tables_dir: str, output: str | None = None,
+                                **options) -> DataFrame:
     """Ten-second car-health means over the archive, written where the stream's output can extend them."""
     loc = locations(spark, "backfill_car_health_windows", output=output)
-    windows.car_health_windows(read_archive(spark, tables_dir)).write.mode("errorifexists").parquet(loc["output"])
+    windows.car_health_windows(read_archive(spark, tables_dir), **options).write.mode("errorifexists").parquet(loc["output"])
     return spark.read.parquet(loc["output"])
 
 
-def backfill_fault_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_fault_windows(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Ten-second fault means over the archive."""
-    return windows.fault_windows(read_archive(spark, tables_dir))
+    return windows.fault_windows(read_archive(spark, tables_dir), **options)
 
 
-def backfill_fast_fuelled_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_fast_fuelled_windows(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Ten-second fast-and-fuelled counts over the archive."""
-    return windows.fast_fuelled_windows(read_archive(spark, tables_dir))
+    return windows.fast_fuelled_windows(read_archive(spark, tables_dir), **options)
 
 
-def backfill_long_health_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_long_health_windows(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Ten-minute car-health means over the archive."""
-    return windows.long_health_windows(read_archive(spark, tables_dir))
+    return windows.long_health_windows(read_archive(spark, tables_dir), **options)
 
 
-def hourly_fault_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_fault_rate(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Fault rate per UTC event hour."""
-    return faults.hourly_fault_rate(read_archive(spark, tables_dir))
+    return faults.hourly_fault_rate(read_archive(spark, tables_dir), **options)
 
 
-def vehicle_fault_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def vehicle_fault_rate(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Fault rate per vehicle id."""
-    return faults.vehicle_fault_rate(read_archive(spark, tables_dir))
+    return faults.vehicle_fault_rate(read_archive(spark, tables_dir), **options)
 
 
-def top_fault_vehicles(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def top_fault_vehicles(spark: SparkSession, tables_dir: str, k: int = 10, **options) -> DataFrame:
     """The vehicles with most engine faults."""
-    return faults.top_fault_vehicles(read_archive(spark, tables_dir), k)
+    return faults.top_fault_vehicles(read_archive(spark, tables_dir), k, **options)
 
 
-def duplicate_readings_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def duplicate_readings_audit(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Readings archived more than once."""
-    return audits.duplicate_readings(read_archive(spark, tables_dir))
+    return audits.duplicate_readings(read_archive(spark, tables_dir), **options)
 
 
-def archive_id_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def archive_id_gaps(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Holes in the archive's id sequence."""
-    return audits.id_gaps(read_archive(spark, tables_dir))
+    return audits.id_gaps(read_archive(spark, tables_dir), **options)
 
 
-def approx_distinct_vehicles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_distinct_vehicles_daily(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Estimated distinct vehicles per UTC day."""
-    return sketches.approx_distinct_vehicles_daily(read_archive(spark, tables_dir))
+    return sketches.approx_distinct_vehicles_daily(read_archive(spark, tables_dir), **options)
 
 
-def approx_speed_quantiles_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_speed_quantiles_hourly(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Approximate speed quantiles per UTC hour."""
-    return sketches.approx_speed_quantiles_hourly(read_archive(spark, tables_dir))
+    return sketches.approx_speed_quantiles_hourly(read_archive(spark, tables_dir), **options)

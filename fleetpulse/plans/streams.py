@@ -7,12 +7,15 @@ nor repeating windows. With ``available_now=False`` the query keeps running
 and the returned DataFrame reads whatever has been committed so far.
 
 ``messages`` replaces the Parquet topic log by any stream of Kafka-shaped
-rows, for example :func:`fleetpulse.sources.topics.stream_kafka`.
+rows, for example :func:`fleetpulse.sources.topics.stream_kafka`. Other
+keyword options (``width``, ``delay``, ``topic``, thresholds) go to the query
+definition in :mod:`fleetpulse.streaming.queries`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,16 +27,19 @@ from fleetpulse.streaming import queries as Q
 from fleetpulse.streaming import runner
 
 
-def _source(spark: SparkSession, tables_dir: str, topic: str, messages: DataFrame | None) -> DataFrame:
+def _source(spark: SparkSession, tables_dir: str, topic: str, messages: DataFrame | None,
+            build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The message stream; a ``topic`` option given to the query also picks the topic read."""
+    topic = getattr(build, "keywords", {}).get("topic", topic)
     return messages if messages is not None else stream_topic_log(spark, tables_dir, [topic])
 
 
 def _append_job(spark: SparkSession, tables_dir: str, job: str, topic: str,
                 build: Callable[[DataFrame], DataFrame], output: str | None, checkpoint: str | None,
                 available_now: bool, partition_by: list[str] | None = None,
-                messages: DataFrame | None = None) -> DataFrame:
+                messages: DataFrame | None = None, **options) -> DataFrame:
     loc = locations(spark, job, output=output, checkpoint=checkpoint)
-    result = build(_source(spark, tables_dir, topic, messages))
+    result = build(_source(spark, tables_dir, topic, messages, build))
     q = runner.start_append(result, loc["output"], loc["checkpoint"], available_now=available_now,
                             partition_by=partition_by)
     if available_now:
@@ -46,7 +52,7 @@ def _complete_job(spark: SparkSession, tables_dir: str, job: str, topic: str,
                   build: Callable[[DataFrame], DataFrame], output: str | None, checkpoint: str | None,
                   available_now: bool, messages: DataFrame | None = None) -> DataFrame:
     loc = locations(spark, job, output=output, checkpoint=checkpoint)
-    result = build(_source(spark, tables_dir, topic, messages))
+    result = build(_source(spark, tables_dir, topic, messages, build))
     q = runner.start_complete(result, loc["output"], loc["checkpoint"], available_now=available_now)
     if available_now:
         runner.run(q)
@@ -55,95 +61,95 @@ def _complete_job(spark: SparkSession, tables_dir: str, job: str, topic: str,
 
 def stream_car_health(spark: SparkSession, tables_dir: str, output: str | None = None,
                       checkpoint: str | None = None, available_now: bool = True,
-        messages: DataFrame | None = None) -> DataFrame:
+                      messages: DataFrame | None = None, **options) -> DataFrame:
     """10 s car-health means from ``aggregation_car``; 5 s watermark, append."""
-    return _append_job(spark, tables_dir, "stream_car_health", "aggregation_car", Q.car_health,
+    return _append_job(spark, tables_dir, "stream_car_health", "aggregation_car", partial(Q.car_health, **options),
                        output, checkpoint, available_now, messages=messages)
 
 
 def stream_engine_health(spark: SparkSession, tables_dir: str, output: str | None = None,
                          checkpoint: str | None = None, available_now: bool = True,
-        messages: DataFrame | None = None) -> DataFrame:
+                         messages: DataFrame | None = None, **options) -> DataFrame:
     """10 s engine and battery means from ``aggregation_engine``; 5 s watermark, append."""
-    return _append_job(spark, tables_dir, "stream_engine_health", "aggregation_engine", Q.engine_health,
+    return _append_job(spark, tables_dir, "stream_engine_health", "aggregation_engine", partial(Q.engine_health, **options),
                        output, checkpoint, available_now, messages=messages)
 
 
 def stream_fast_fuelled_count(spark: SparkSession, tables_dir: str, output: str | None = None,
                               checkpoint: str | None = None, available_now: bool = True,
-        messages: DataFrame | None = None) -> DataFrame:
+                              messages: DataFrame | None = None, **options) -> DataFrame:
     """10 s fast-and-fuelled counts from ``aggregation_general``, complete mode."""
     return _complete_job(spark, tables_dir, "stream_fast_fuelled_count", "aggregation_general",
-                         Q.fast_fuelled_count, output, checkpoint, available_now, messages=messages)
+                         partial(Q.fast_fuelled_count, **options), output, checkpoint, available_now, messages=messages)
 
 
 def stream_fast_fuelled_closed_count(spark: SparkSession, tables_dir: str, output: str | None = None,
                                      checkpoint: str | None = None, available_now: bool = True,
-        messages: DataFrame | None = None) -> DataFrame:
+                                     messages: DataFrame | None = None, **options) -> DataFrame:
     """10 s fast-and-fuelled counts, each window emitted once when closed."""
     return _append_job(spark, tables_dir, "stream_fast_fuelled_closed_count", "aggregation_general",
-                       Q.fast_fuelled_count, output, checkpoint, available_now, messages=messages)
+                       partial(Q.fast_fuelled_count, **options), output, checkpoint, available_now, messages=messages)
 
 
 def stream_fault_diagnostics(spark: SparkSession, tables_dir: str, output: str | None = None,
                              checkpoint: str | None = None, available_now: bool = True,
-        messages: DataFrame | None = None) -> DataFrame:
+                             messages: DataFrame | None = None, **options) -> DataFrame:
     """10 s means over engine-fault readings from ``diagnostics``; append."""
-    return _append_job(spark, tables_dir, "stream_fault_diagnostics", "diagnostics", Q.fault_diagnostics,
+    return _append_job(spark, tables_dir, "stream_fault_diagnostics", "diagnostics", partial(Q.fault_diagnostics, **options),
                        output, checkpoint, available_now, messages=messages)
 
 
 def stream_long_health(spark: SparkSession, tables_dir: str, output: str | None = None,
                        checkpoint: str | None = None, available_now: bool = True,
-        messages: DataFrame | None = None) -> DataFrame:
+                       messages: DataFrame | None = None, **options) -> DataFrame:
     """10 min car-health means from ``database``; 11 min watermark, append."""
-    return _append_job(spark, tables_dir, "stream_long_health", "database", Q.long_health,
+    return _append_job(spark, tables_dir, "stream_long_health", "database", partial(Q.long_health, **options),
                        output, checkpoint, available_now, messages=messages)
 
 
 def stream_fleet_windows(spark: SparkSession, tables_dir: str, output: str | None = None,
                          checkpoint: str | None = None, available_now: bool = True,
-        messages: DataFrame | None = None) -> DataFrame:
+                         messages: DataFrame | None = None, **options) -> DataFrame:
     """All report measures per 10 s window from one read of ``database``."""
-    return _append_job(spark, tables_dir, "stream_fleet_windows", "database", Q.fleet_windows,
+    return _append_job(spark, tables_dir, "stream_fleet_windows", "database", partial(Q.fleet_windows, **options),
                        output, checkpoint, available_now, messages=messages)
 
 
 def stream_vehicle_health_windows(spark: SparkSession, tables_dir: str, output: str | None = None,
                                   checkpoint: str | None = None, available_now: bool = True,
-        messages: DataFrame | None = None) -> DataFrame:
+                                  messages: DataFrame | None = None, **options) -> DataFrame:
     """Per vehicle and 10 s window car-health means from ``database``."""
-    return _append_job(spark, tables_dir, "stream_vehicle_health_windows", "database", Q.vehicle_health_windows,
+    return _append_job(spark, tables_dir, "stream_vehicle_health_windows", "database", partial(Q.vehicle_health_windows, **options),
                        output, checkpoint, available_now, messages=messages)
 
 
 def stream_fault_rate_windows(spark: SparkSession, tables_dir: str, output: str | None = None,
                               checkpoint: str | None = None, available_now: bool = True,
-        messages: DataFrame | None = None) -> DataFrame:
+                              messages: DataFrame | None = None, **options) -> DataFrame:
     """Readings, faults and fault share per 10 s window of ``diagnostics``."""
-    return _append_job(spark, tables_dir, "stream_fault_rate_windows", "diagnostics", Q.fault_rate_windows,
+    return _append_job(spark, tables_dir, "stream_fault_rate_windows", "diagnostics", partial(Q.fault_rate_windows, **options),
                        output, checkpoint, available_now, messages=messages)
 
 
 def stream_approx_distinct_vehicles(spark: SparkSession, tables_dir: str, output: str | None = None,
                                     checkpoint: str | None = None, available_now: bool = True,
-        messages: DataFrame | None = None) -> DataFrame:
+                                    messages: DataFrame | None = None, **options) -> DataFrame:
     """Estimated distinct vehicles per 10 min window of ``database``."""
     return _append_job(spark, tables_dir, "stream_approx_distinct_vehicles", "database",
-                       Q.approx_distinct_vehicles, output, checkpoint, available_now, messages=messages)
+                       partial(Q.approx_distinct_vehicles, **options), output, checkpoint, available_now, messages=messages)
 
 
 def stream_fault_readings(spark: SparkSession, tables_dir: str, output: str | None = None,
                           checkpoint: str | None = None, available_now: bool = True,
-        messages: DataFrame | None = None) -> DataFrame:
+                          messages: DataFrame | None = None, **options) -> DataFrame:
     """Alert feed: each engine-fault reading of ``database`` as it arrives."""
-    return _append_job(spark, tables_dir, "stream_fault_readings", "database", Q.fault_alerts,
+    return _append_job(spark, tables_dir, "stream_fault_readings", "database", partial(Q.fault_alerts, **options),
                        output, checkpoint, available_now, messages=messages)
 
 
 def fanout_database_topic(spark: SparkSession, tables_dir: str, output: str | None = None,
                           checkpoint: str | None = None, available_now: bool = True,
-        messages: DataFrame | None = None) -> DataFrame:
+                          messages: DataFrame | None = None, **options) -> DataFrame:
     """Derive the four narrow topics from ``database``; output partitioned by topic.
 
     The file sink stands in for the Kafka sink offline; with Kafka, write the
@@ -153,7 +159,7 @@ def fanout_database_topic(spark: SparkSession, tables_dir: str, output: str | No
 
     def build(messages: DataFrame) -> DataFrame:
         decoded = decode_topic(messages.filter(F.col("topic") == "database"), READING_NAMES, flag="_obj")
-        return fanout_readings(decoded.filter(F.col("_obj")).drop("_obj"))
+        return fanout_readings(decoded.filter(F.col("_obj")).drop("_obj"), **options)
 
     return _append_job(spark, tables_dir, "fanout_database_topic", "database", build, output, checkpoint,
                        available_now, partition_by=["topic"], messages=messages)

@@ -14,10 +14,11 @@ def parse_timing_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timings.parse_timing_log(read_table(spark, tables_dir, "timing_log"))
 
 
-def throughput_summary(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def throughput_summary(spark: SparkSession, tables_dir: str, output: str | None = None,
+                       rows_per_slice: int = timings.SLICE_ROWS) -> DataFrame:
     """Per log file, mean seconds and rows per second; written apart from the logs."""
     loc = locations(spark, "throughput_summary", output=output)
-    timings.throughput_summary(read_table(spark, tables_dir, "timing_log")).write.mode("errorifexists").parquet(
+    timings.throughput_summary(read_table(spark, tables_dir, "timing_log"), rows_per_slice).write.mode("errorifexists").parquet(
         loc["output"])
     return spark.read.parquet(loc["output"])
 

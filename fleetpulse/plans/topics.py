@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.functions.records import stamp_event_time
 from fleetpulse.operators import messages as M
 from fleetpulse.plans.common import locations
+from fleetpulse.schema import PRODUCER_ROUTES
 from fleetpulse.sources.tables import read_archive
 from fleetpulse.sources.topics import read_topic_log, write_kafka
 from fleetpulse.streaming.late import late_rows
@@ -26,7 +27,8 @@ def database_topic_rejects(spark: SparkSession, tables_dir: str, quarantine: str
 
 
 def route_readings_to_topics(spark: SparkSession, tables_dir: str, output: str | None = None,
-                             bootstrap_servers: str | None = None, restamp: bool = False) -> DataFrame:
+                             bootstrap_servers: str | None = None, restamp: bool = False,
+                             routes: tuple[str, ...] = PRODUCER_ROUTES) -> DataFrame:
     """Replay archived readings as unkeyed JSON messages on the producer's four topics.
 
     With ``bootstrap_servers`` the messages are published to Kafka; otherwise
@@ -37,7 +39,7 @@ def route_readings_to_topics(spark: SparkSession, tables_dir: str, output: str |
     archive = read_archive(spark, tables_dir)
     if restamp:
         archive = stamp_event_time(archive)
-    routed = M.route_readings(archive)
+    routed = M.route_readings(archive, routes)
     if bootstrap_servers:
         write_kafka(routed, bootstrap_servers)
         return routed
@@ -66,7 +68,7 @@ def duplicate_message_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.duplicate_messages(read_topic_log(spark, tables_dir))
 
 
-def late_row_drops(spark: SparkSession, tables_dir: str, trigger_seconds: int = 10) -> DataFrame:
+def late_row_drops(spark: SparkSession, tables_dir: str, trigger_seconds: int = 10, **options) -> DataFrame:
     """Messages the watermarked window streams would drop as late."""
     log = read_topic_log(spark, tables_dir).withColumnRenamed("timestamp", "_broker")
-    return late_rows(log, trigger_seconds=trigger_seconds)
+    return late_rows(log, trigger_seconds=trigger_seconds, **options)
