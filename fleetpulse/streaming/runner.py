@@ -74,6 +74,21 @@ def start_complete(df: DataFrame, output: str, checkpoint: str, name: str | None
     return _start(trigger(w, available_now, interval), df, state_partitions)
 
 
+def start_kafka(df: DataFrame, bootstrap_servers: str, checkpoint: str, available_now: bool = True,
+                interval: str | None = None, options: dict[str, str] | None = None) -> StreamingQuery:
+    """Publish a stream's ``topic``/``value`` rows as unkeyed Kafka messages (at least once).
+
+    Needs the ``spark-sql-kafka-0-10`` package. Consumers that must not see a
+    message twice deduplicate on the source position carried in the value
+    or key, as the archiver does with partition and offset.
+    """
+    w = (df.select("topic", "value").writeStream.format("kafka")
+         .option("kafka.bootstrap.servers", bootstrap_servers).option("checkpointLocation", checkpoint))
+    for k, v in (options or {}).items():
+        w = w.option(k, v)
+    return _start(trigger(w, available_now, interval), df, None)
+
+
 def start_console(df: DataFrame, mode: str = "append", checkpoint: str | None = None, rows: int = 20,
                   interval: str | None = None) -> StreamingQuery:
     """Print each micro-batch's result rows (``append``, ``update`` or ``complete``), for watching a query."""
