@@ -76,3 +76,31 @@ def test_reject_reasons_match_rules(spark, texts):
         if missing:
             want.append((0, i, "missing_keys", missing))
     assert_same_rows(got, want)
+
+
+# Made-up refund documents: ids padded, prefixed or numeric, amounts as numbers or text with
+# varying precision, dates in accepted and rejected shapes.
+ids = st.one_of(st.none(), st.integers(0, 10**12).map(str), st.integers(0, 999).map(lambda i: f" {i:05d} "),
+                st.integers(0, 999).map(lambda i: f"R-{i}"), st.integers(0, 999))
+amounts = st.one_of(st.none(), st.integers(-10**4, 10**6).map(lambda i: i / 1000),
+                    st.integers(0, 10**6).map(lambda i: f"{i / 100:.2f}"), st.sampled_from(["1e3", "12,50", "n/a"]),
+                    st.integers(0, 10**5), st.booleans())
+dates = st.one_of(st.none(), st.sampled_from(
+    ["2026-03-04 09:58:42", "2026-03-04", "2026-03-04T09:58:42Z", "04/03/2026", "2026-02-30", "1772582400"]))
+documents = st.fixed_dictionaries({"refund_id": ids, "transaction_id": ids, "amount_refunded": amounts,
+                                   "refund_date": dates, "reason": st.one_of(st.none(), st.text(max_size=5))})
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@given(st.lists(documents, min_size=30, max_size=100))
+def test_refund_rules_match(spark, docs):
+    from fleetpulse.operators.refunds import refund_table
+    from tests import test_refunds as R
+
+    feed = spark.createDataFrame([(i, T0, json.dumps(d)) for i, d in enumerate(docs)],
+                                 "feed_offset bigint, received_at timestamp, body string")
+    parsed = [((T0, i), json.loads(json.dumps(d), parse_float=R.decimal.Decimal)) for i, d in enumerate(docs)]
+    want = R.latest((o, R.ident(d.get("refund_id")),
+                     (R.ident(d.get("transaction_id")), R.text(d.get("reason")), R.amount(d.get("amount_refunded")),
+                      R.date(d.get("refund_date")))) for o, d in parsed)
+    assert_same_rows(refund_table(feed).collect(), want)
