@@ -323,3 +323,12 @@ def test_report_timing_lines_parse_back(spark, sf0001, scratch):
     assert kinds == {"full_table": 1, "slice": len(sliced)}
     parsed = sorted(r["batch_index"] for r in timings.parse_timing_log(lines).collect())
     assert parsed == sorted(r["batch_index"] for r in sliced)
+
+
+def test_grouped_reports_aggregate_before_shuffle(spark, sf001):
+    archive = spark.read.parquet(f"{sf001}/telemetry_archive.parquet")
+    for df in (reports.vehicle_fleet_report(archive), reports.vehicle_latest_status(archive),
+               reports.daily_fleet_report(archive)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        exchange = plan.index("Exchange hashpartitioning")
+        assert "partial_" in plan[exchange:], plan
