@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.predicates import engine_fault, fast_fuelled
 from fleetpulse.operators.messages import decode_topic
-from fleetpulse.schema import TOPIC_FIELDS
 
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -35,14 +34,16 @@ class WatermarkedStream:
     width_seconds: int
     delay_seconds: int
     keep: Callable[[], Column] | None = None
+    keep_fields: tuple[str, ...] = ()
 
 
 # The watermarked window streams, one per topic, and the rows each aggregates.
 STREAMS = (
     WatermarkedStream("stream_car_health", "aggregation_car", 10, 5),
     WatermarkedStream("stream_engine_health", "aggregation_engine", 10, 5),
-    WatermarkedStream("stream_fault_diagnostics", "diagnostics", 10, 5, engine_fault),
-    WatermarkedStream("stream_fast_fuelled_closed_count", "aggregation_general", 10, 5, fast_fuelled),
+    WatermarkedStream("stream_fault_diagnostics", "diagnostics", 10, 5, engine_fault, ("engine_status",)),
+    WatermarkedStream("stream_fast_fuelled_closed_count", "aggregation_general", 10, 5, fast_fuelled,
+                      ("speed", "fuel_level")),
     WatermarkedStream("stream_long_health", "database", 600, 660),
 )
 
@@ -61,10 +62,11 @@ def window_rows(messages: DataFrame, streams: tuple[WatermarkedStream, ...] = ST
     """Messages each stream aggregates, with event time, window bounds and delay.
 
     ``messages`` carries the broker time as ``_broker``; each topic feeds at
-    most one of ``streams``. The log is decoded once for all streams.
+    most one of ``streams``. The log is decoded once for all streams, and
+    only the event time and the fields the streams' filters read.
     """
     topics = [s.topic for s in streams]
-    fields = sorted({"timestamp", *[f for s in streams for f in TOPIC_FIELDS[s.topic]]})
+    fields = sorted({"timestamp", *[f for s in streams for f in s.keep_fields]})
     decoded = decode_topic(messages.filter(F.col("topic").isin(topics)), fields,
                            keep=("topic", "partition", "offset", "_broker"))
     return (
