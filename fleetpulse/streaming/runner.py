@@ -107,8 +107,11 @@ def run(query: StreamingQuery) -> StreamingQuery:
 
 
 def read_append(spark: SparkSession, output: str, schema) -> DataFrame:
-    """Committed rows of an append sink."""
-    return spark.read.schema(schema).parquet(output)
+    """Committed rows of an append sink (none when the query has not committed a batch)."""
+    try:
+        return spark.read.schema(schema).parquet(output)
+    except Exception:
+        return spark.createDataFrame([], schema)
 
 
 def read_latest_snapshot(spark: SparkSession, output: str, schema) -> DataFrame:

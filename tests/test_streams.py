@@ -210,3 +210,13 @@ def test_stream_fleet_report_on_empty_archive(spark, scratch):
     pq.write_table(spark.createDataFrame([], ARCHIVE_SCHEMA).toArrow(), f"{folder}/telemetry_archive.parquet")
     rows = archive_jobs.stream_fleet_report(spark, folder).collect()
     assert len(rows) == 1 and rows[0]["speed_fuel_count"] == 0 and rows[0]["avg_speed"] is None
+
+
+def test_stream_job_on_empty_topic_log(spark, scratch):
+    from fleetpulse.schema import MESSAGE_SCHEMA
+
+    folder = f"{scratch}/tables"
+    os.makedirs(folder)
+    pq.write_table(spark.createDataFrame([], MESSAGE_SCHEMA).toArrow(), f"{folder}/topic_messages.parquet")
+    assert S.stream_car_health(spark, folder).count() == 0
+    assert S.stream_fast_fuelled_count(spark, folder).count() == 0
