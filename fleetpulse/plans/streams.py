@@ -139,6 +139,15 @@ def stream_approx_distinct_vehicles(spark: SparkSession, tables_dir: str, output
                        partial(Q.approx_distinct_vehicles, **options), output, checkpoint, available_now, messages=messages)
 
 
+def stream_vehicle_latest_status(spark: SparkSession, tables_dir: str, output: str | None = None,
+                                 checkpoint: str | None = None, available_now: bool = True,
+                                 messages: DataFrame | None = None, **options) -> DataFrame:
+    """Live fleet status board: per vehicle, reading count and latest reading from ``database``."""
+    return _complete_job(spark, tables_dir, "stream_vehicle_latest_status", "database",
+                         partial(Q.vehicle_latest_status, **options), output, checkpoint, available_now,
+                         messages=messages)
+
+
 def stream_fault_readings(spark: SparkSession, tables_dir: str, output: str | None = None,
                           checkpoint: str | None = None, available_now: bool = True,
                           messages: DataFrame | None = None, **options) -> DataFrame:

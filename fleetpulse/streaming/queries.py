@@ -109,6 +109,28 @@ def fault_alerts(messages: DataFrame, topic: str = "database", status: str = FAU
     return r.filter(engine_fault(status)).drop("engine_status")
 
 
+STATUS_FIELDS = ("latitude", "longitude", "speed", "fuel_level", "engine_temperature", "battery_voltage", "odometer",
+                 "engine_status")
+
+
+def vehicle_latest_status(messages: DataFrame, topic: str = "database") -> DataFrame:
+    """Per exact vehicle id: readings so far and the latest one (event time, then position).
+
+    State is one row per vehicle, so it is bounded by the fleet, not by time;
+    run in complete or update mode. ``max_by`` combines partially before the
+    state shuffle, so a vehicle id holding many readings is no hot spot.
+    """
+    r = topic_readings(messages, topic, ("vehicle_id", "timestamp", *STATUS_FIELDS),
+                       keep=("partition", "offset")).filter(F.col("timestamp").isNotNull())
+    order = F.struct("timestamp", "partition", "offset")
+    latest = F.max_by(F.struct("timestamp", "partition", "offset", *STATUS_FIELDS), order)
+    return r.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("readings"), latest.alias("_l")).select(
+        "vehicle_id", "readings", F.col("_l.timestamp").alias("last_seen"),
+        F.col("_l.partition").alias("last_partition"), F.col("_l.offset").alias("last_offset"),
+        *[F.col(f"_l.{c}").alias(c) for c in STATUS_FIELDS],
+    )
+
+
 def archive_report(archive: DataFrame) -> DataFrame:
     """The whole-archive report kept as running state over an archive stream."""
     return archive.agg(*report_measures())

@@ -220,3 +220,19 @@ def test_stream_job_on_empty_topic_log(spark, scratch):
     pq.write_table(spark.createDataFrame([], MESSAGE_SCHEMA).toArrow(), f"{folder}/topic_messages.parquet")
     assert S.stream_car_health(spark, folder).count() == 0
     assert S.stream_fast_fuelled_count(spark, folder).count() == 0
+
+
+def test_vehicle_latest_status(spark, sf001):
+    fields = ("vehicle_id", "timestamp", "latitude", "longitude", "speed", "fuel_level", "engine_temperature",
+              "battery_voltage", "odometer", "engine_status")
+    best, counts = {}, {}
+    for r in B.topic_rows(sf001, "database", fields):
+        if r["timestamp"] is None:
+            continue
+        key = (r["timestamp"], r["partition"], r["offset"])
+        v = r["vehicle_id"]
+        counts[v] = counts.get(v, 0) + 1
+        if v not in best or key > best[v][0]:
+            best[v] = (key, r)
+    want = [(v, counts[v], k[0], k[1], k[2], *[r[c] for c in fields[2:]]) for v, (k, r) in best.items()]
+    assert_same_rows(S.stream_vehicle_latest_status(spark, sf001).collect(), want)
