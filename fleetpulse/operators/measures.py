@@ -33,20 +33,24 @@ def mean(c: str | Column) -> Column:
 
 
 def fast_fuelled_count(speed_min: float = SPEED_THRESHOLD, fuel_min: float = FUEL_THRESHOLD) -> Column:
+    """Number of readings with ``speed > speed_min`` and ``fuel_level > fuel_min``."""
     return F.count_if(fast_fuelled(speed_min, fuel_min)).alias("speed_fuel_count")
 
 
 def fault_means(status: str = FAULT_STATUS, tyres: bool = True) -> list[Column]:
+    """Speed, fuel (and tyre) means over readings whose status is the fault status."""
     fault = engine_fault(status)
     cols = ["speed", "fuel_level", *(TYRES if tyres else ())]
     return [mean(F.when(fault, F.col(c))).alias(f"avg_{c}") for c in cols]
 
 
 def tyre_means(suffix: str = "_all") -> list[Column]:
+    """Mean pressure of each tyre over all readings."""
     return [mean(t).alias(f"avg_{t}{suffix}") for t in TYRES]
 
 
 def engine_battery_means() -> list[Column]:
+    """Mean engine temperature and battery voltage over all readings."""
     return [mean("engine_temperature").alias("avg_engine_temperature"),
             mean("battery_voltage").alias("avg_battery_voltage")]
 

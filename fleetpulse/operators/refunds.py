@@ -64,6 +64,7 @@ def refund_table(feed: DataFrame) -> DataFrame:
 
 
 def refunds_of(docs: DataFrame) -> DataFrame:
+    """Refunds table from parsed documents (see :func:`documents`)."""
     cols = [f.name for f in REFUNDS_SCHEMA.fields if f.name != "refund_id"]
     return latest(refund_rows(docs), "refund_id", cols)
 
@@ -74,6 +75,7 @@ def customer_table(feed: DataFrame) -> DataFrame:
 
 
 def customers_of(docs: DataFrame) -> DataFrame:
+    """Customers table from parsed documents."""
     v = F.col("v")
     rows = docs.select(
         "received_at", "feed_offset",
@@ -89,6 +91,7 @@ def transaction_table(feed: DataFrame) -> DataFrame:
 
 
 def transactions_of(docs: DataFrame) -> DataFrame:
+    """Transactions table from parsed documents."""
     v = F.col("v")
     rows = docs.select(
         "received_at", "feed_offset",
@@ -124,6 +127,7 @@ def item_table(feed: DataFrame) -> DataFrame:
 
 
 def items_of(docs: DataFrame) -> DataFrame:
+    """Order items table from parsed documents."""
     order = F.struct("received_at", "feed_offset", "pos")
     return latest(item_lines(docs), "item_id", ["transaction_id", "item_name", "quantity", "unit_price"], order)
 

@@ -8,6 +8,7 @@ from fleetpulse.session import ensure_utc
 
 
 def table_path(folder: str, name: str) -> str:
+    """Location of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
