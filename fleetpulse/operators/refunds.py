@@ -154,7 +154,8 @@ def document_rejects(feed: DataFrame, with_body: bool = False) -> DataFrame:
     reason = (
         F.when(body.isNull() | (F.regexp_replace(body, r"\s", "") == ""), F.lit("null_body"))
         .when(~is_json_object(body), F.lit("not_json"))
-        .when(V.id_value(V.text(v, "$.refund_id")).isNull() | rid.isNull() | F.is_variant_null(rid), F.lit("bad_refund_id"))
+        .when(V.id_value(V.text(v, "$.refund_id")).isNull() | rid.isNull() | F.is_variant_null(rid),
+              F.lit("bad_refund_id"))
         .when(V.amount(amt, "decimal(38,2)").isNull(), F.lit("bad_amount"))
     )
     cols = ["feed_offset", "reason", *(["body"] if with_body else [])]

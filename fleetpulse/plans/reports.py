@@ -40,7 +40,8 @@ def sliced_fleet_report(spark: SparkSession, tables_dir: str, output: str | None
     """
     loc = locations(spark, "sliced_fleet_report", output=output, timing_log=timing_log)
     start = time.perf_counter()
-    reports.sliced_fleet_report(read_archive(spark, tables_dir), size, **thresholds).write.mode("errorifexists").parquet(loc["output"])
+    report = reports.sliced_fleet_report(read_archive(spark, tables_dir), size, **thresholds)
+    report.write.mode("errorifexists").parquet(loc["output"])
     seconds = time.perf_counter() - start
     written = spark.read.parquet(loc["output"])
     n = written.count()
@@ -113,7 +114,8 @@ def backfill_car_health_windows(spark: SparkSession, tables_dir: str, output: st
                                 **options) -> DataFrame:
     """Ten-second car-health means over the archive, written where the stream's output can extend them."""
     loc = locations(spark, "backfill_car_health_windows", output=output)
-    windows.car_health_windows(read_archive(spark, tables_dir), **options).write.mode("errorifexists").parquet(loc["output"])
+    result = windows.car_health_windows(read_archive(spark, tables_dir), **options)
+    result.write.mode("errorifexists").parquet(loc["output"])
     return spark.read.parquet(loc["output"])
 
 

@@ -63,16 +63,16 @@ def stream_car_health(spark: SparkSession, tables_dir: str, output: str | None =
                       checkpoint: str | None = None, available_now: bool = True,
                       messages: DataFrame | None = None, **options) -> DataFrame:
     """10 s car-health means from ``aggregation_car``; 5 s watermark, append."""
-    return _append_job(spark, tables_dir, "stream_car_health", "aggregation_car", partial(Q.car_health, **options),
-                       output, checkpoint, available_now, messages=messages)
+    return _append_job(spark, tables_dir, "stream_car_health", "aggregation_car",
+                       partial(Q.car_health, **options), output, checkpoint, available_now, messages=messages)
 
 
 def stream_engine_health(spark: SparkSession, tables_dir: str, output: str | None = None,
                          checkpoint: str | None = None, available_now: bool = True,
                          messages: DataFrame | None = None, **options) -> DataFrame:
     """10 s engine and battery means from ``aggregation_engine``; 5 s watermark, append."""
-    return _append_job(spark, tables_dir, "stream_engine_health", "aggregation_engine", partial(Q.engine_health, **options),
-                       output, checkpoint, available_now, messages=messages)
+    return _append_job(spark, tables_dir, "stream_engine_health", "aggregation_engine",
+                       partial(Q.engine_health, **options), output, checkpoint, available_now, messages=messages)
 
 
 def stream_fast_fuelled_count(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -95,40 +95,41 @@ def stream_fault_diagnostics(spark: SparkSession, tables_dir: str, output: str |
                              checkpoint: str | None = None, available_now: bool = True,
                              messages: DataFrame | None = None, **options) -> DataFrame:
     """10 s means over engine-fault readings from ``diagnostics``; append."""
-    return _append_job(spark, tables_dir, "stream_fault_diagnostics", "diagnostics", partial(Q.fault_diagnostics, **options),
-                       output, checkpoint, available_now, messages=messages)
+    return _append_job(spark, tables_dir, "stream_fault_diagnostics", "diagnostics",
+                       partial(Q.fault_diagnostics, **options), output, checkpoint, available_now, messages=messages)
 
 
 def stream_long_health(spark: SparkSession, tables_dir: str, output: str | None = None,
                        checkpoint: str | None = None, available_now: bool = True,
                        messages: DataFrame | None = None, **options) -> DataFrame:
     """10 min car-health means from ``database``; 11 min watermark, append."""
-    return _append_job(spark, tables_dir, "stream_long_health", "database", partial(Q.long_health, **options),
-                       output, checkpoint, available_now, messages=messages)
+    return _append_job(spark, tables_dir, "stream_long_health", "database",
+                       partial(Q.long_health, **options), output, checkpoint, available_now, messages=messages)
 
 
 def stream_fleet_windows(spark: SparkSession, tables_dir: str, output: str | None = None,
                          checkpoint: str | None = None, available_now: bool = True,
                          messages: DataFrame | None = None, **options) -> DataFrame:
     """All report measures per 10 s window from one read of ``database``."""
-    return _append_job(spark, tables_dir, "stream_fleet_windows", "database", partial(Q.fleet_windows, **options),
-                       output, checkpoint, available_now, messages=messages)
+    return _append_job(spark, tables_dir, "stream_fleet_windows", "database",
+                       partial(Q.fleet_windows, **options), output, checkpoint, available_now, messages=messages)
 
 
 def stream_vehicle_health_windows(spark: SparkSession, tables_dir: str, output: str | None = None,
                                   checkpoint: str | None = None, available_now: bool = True,
                                   messages: DataFrame | None = None, **options) -> DataFrame:
     """Per vehicle and 10 s window car-health means from ``database``."""
-    return _append_job(spark, tables_dir, "stream_vehicle_health_windows", "database", partial(Q.vehicle_health_windows, **options),
-                       output, checkpoint, available_now, messages=messages)
+    return _append_job(spark, tables_dir, "stream_vehicle_health_windows", "database",
+                       partial(Q.vehicle_health_windows, **options), output, checkpoint, available_now,
+                       messages=messages)
 
 
 def stream_fault_rate_windows(spark: SparkSession, tables_dir: str, output: str | None = None,
                               checkpoint: str | None = None, available_now: bool = True,
                               messages: DataFrame | None = None, **options) -> DataFrame:
     """Readings, faults and fault share per 10 s window of ``diagnostics``."""
-    return _append_job(spark, tables_dir, "stream_fault_rate_windows", "diagnostics", partial(Q.fault_rate_windows, **options),
-                       output, checkpoint, available_now, messages=messages)
+    return _append_job(spark, tables_dir, "stream_fault_rate_windows", "diagnostics",
+                       partial(Q.fault_rate_windows, **options), output, checkpoint, available_now, messages=messages)
 
 
 def stream_approx_distinct_vehicles(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -136,7 +137,8 @@ def stream_approx_distinct_vehicles(spark: SparkSession, tables_dir: str, output
                                     messages: DataFrame | None = None, **options) -> DataFrame:
     """Estimated distinct vehicles per 10 min window of ``database``."""
     return _append_job(spark, tables_dir, "stream_approx_distinct_vehicles", "database",
-                       partial(Q.approx_distinct_vehicles, **options), output, checkpoint, available_now, messages=messages)
+                       partial(Q.approx_distinct_vehicles, **options), output, checkpoint, available_now,
+                       messages=messages)
 
 
 def stream_vehicle_latest_status(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -152,8 +154,8 @@ def stream_fault_readings(spark: SparkSession, tables_dir: str, output: str | No
                           checkpoint: str | None = None, available_now: bool = True,
                           messages: DataFrame | None = None, **options) -> DataFrame:
     """Alert feed: each engine-fault reading of ``database`` as it arrives."""
-    return _append_job(spark, tables_dir, "stream_fault_readings", "database", partial(Q.fault_alerts, **options),
-                       output, checkpoint, available_now, messages=messages)
+    return _append_job(spark, tables_dir, "stream_fault_readings", "database",
+                       partial(Q.fault_alerts, **options), output, checkpoint, available_now, messages=messages)
 
 
 def fanout_database_topic(spark: SparkSession, tables_dir: str, output: str | None = None,

@@ -18,8 +18,8 @@ def throughput_summary(spark: SparkSession, tables_dir: str, output: str | None
                        rows_per_slice: int = timings.SLICE_ROWS) -> DataFrame:
     """Per log file, mean seconds and rows per second; written apart from the logs."""
     loc = locations(spark, "throughput_summary", output=output)
-    timings.throughput_summary(read_table(spark, tables_dir, "timing_log"), rows_per_slice).write.mode("errorifexists").parquet(
-        loc["output"])
+    summary = timings.throughput_summary(read_table(spark, tables_dir, "timing_log"), rows_per_slice)
+    summary.write.mode("errorifexists").parquet(loc["output"])
     return spark.read.parquet(loc["output"])
 
 
