@@ -332,3 +332,14 @@ def test_grouped_reports_aggregate_before_shuffle(spark, sf001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         exchange = plan.index("Exchange hashpartitioning")
         assert "partial_" in plan[exchange:], plan
+
+
+def test_id_gaps_across_bucket_edges(spark, sf001):
+    from fleetpulse.operators.audits import id_gaps
+    ids = sorted(r["id"] for r in B.load(sf001, "telemetry_archive"))
+    want = [(a, b, b - a - 1) for a, b in zip(ids, ids[1:]) if b - a > 1]
+    archive = spark.read.parquet(f"{sf001}/telemetry_archive.parquet")
+    for bucket in (3, 64, 1 << 20):
+        assert sorted(map(tuple, id_gaps(archive, bucket).collect())) == want
+    hand = spark.createDataFrame([(i,) for i in (1, 2, 9, 10, 11, 30, 31, 64, 65, 66)], "id bigint")
+    assert sorted(map(tuple, id_gaps(hand, 8).collect())) == [(2, 9, 6), (11, 30, 18), (31, 64, 32)]
