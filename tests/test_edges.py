@@ -343,3 +343,15 @@ def test_id_gaps_across_bucket_edges(spark, sf001):
         assert sorted(map(tuple, id_gaps(archive, bucket).collect())) == want
     hand = spark.createDataFrame([(i,) for i in (1, 2, 9, 10, 11, 30, 31, 64, 65, 66)], "id bigint")
     assert sorted(map(tuple, id_gaps(hand, 8).collect())) == [(2, 9, 6), (11, 30, 18), (31, 64, 32)]
+
+
+def test_resumable_backfill_with_several_slices_per_commit(spark, sf0001, scratch):
+    out, log = f"{scratch}/out", f"{scratch}/log"
+    archive_jobs.resumable_slice_backfill(spark, sf0001, output=out, timing_log=log, slices_per_commit=3,
+                                          max_commits=1)
+    full = archive_jobs.resumable_slice_backfill(spark, sf0001, output=out, timing_log=log, slices_per_commit=3)
+    archive = spark.read.parquet(f"{sf0001}/telemetry_archive.parquet")
+    want = {r["batch_index"]: r["speed_fuel_count"] for r in reports.sliced_fleet_report(archive).collect()}
+    got = {r["batch_index"]: r["speed_fuel_count"] for r in full.collect()}
+    assert got == want and full.count() == len(want)
+    assert spark.read.text(log).count() == len(want)
