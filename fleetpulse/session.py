@@ -21,15 +21,12 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs keep stream checkpoints, sinks and logs below it when the caller does
-    not name locations. It must be storage every executor can reach.
+    not name locations. It must be storage every executor can reach; when it
+    is not set, the session's warehouse folder (shared table storage) is used.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage or pass explicit locations"
-        )
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_fleetpulse_work"
     return path.rstrip("/")
 
 

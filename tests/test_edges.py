@@ -355,3 +355,8 @@ def test_resumable_backfill_with_several_slices_per_commit(spark, sf0001, scratc
     got = {r["batch_index"]: r["speed_fuel_count"] for r in full.collect()}
     assert got == want and full.count() == len(want)
     assert spark.read.text(log).count() == len(want)
+
+
+def test_work_folder_follows_session_settings(spark):
+    from fleetpulse.session import shared_dir
+    assert shared_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
