@@ -77,6 +77,29 @@ def duplicate_readings(archive: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_reading_members(archive: DataFrame) -> DataFrame:
+    """Every archived copy as a ``(first_id, id)`` row: the audit without arrays.
+
+    Groups are found as in :func:`duplicate_readings`, then their members are
+    joined back on the content hash and null-safe equality of all 16
+    columns. No group is ever gathered into one row, so a reading redelivered
+    a huge number of times stays spread over tasks (AQE splits a skewed join
+    key).
+    """
+    cols = list(READING_NAMES)
+    hashed = archive.select("id", *cols, F.xxhash64(*[F.col(c) for c in cols]).alias("_h"))
+    candidates = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
+    groups = (
+        hashed.join(candidates, "_h", "left_semi").groupBy("_h", *cols)
+        .agg(F.count(F.lit(1)).alias("_copies"), F.min("id").alias("first_id"))
+        .filter(F.col("_copies") > 1)
+    )
+    g = groups.alias("g")
+    m = hashed.alias("m")
+    cond = [F.col("m._h") == F.col("g._h")] + [F.col(f"m.{c}").eqNullSafe(F.col(f"g.{c}")) for c in cols]
+    return m.join(g, cond).select(F.col("g.first_id").alias("first_id"), F.col("m.id").alias("id"))
+
+
 def id_gaps(archive: DataFrame, bucket: int = 1 << 20) -> DataFrame:
     """Holes between consecutive present ids (``next_id - prev_id > 1``).
 
@@ -110,6 +133,29 @@ GROUP BY vehicle_id, latitude, longitude, speed, fuel_level, engine_temperature,
 HAVING count(*) > 1
 """
 
+DUPLICATE_MEMBERS_SQL = """
+WITH g AS (SELECT min(id) AS first_id, vehicle_id, latitude, longitude, speed, fuel_level, engine_temperature, odometer, engine_status, battery_voltage, front_left, front_right, rear_left, rear_right, owner_name, driving_license_number, "timestamp"
+           FROM telemetry_archive GROUP BY ALL HAVING count(*) > 1)
+SELECT g.first_id, t.id
+FROM telemetry_archive t JOIN g
+  ON t.vehicle_id IS NOT DISTINCT FROM g.vehicle_id
+      AND t.latitude IS NOT DISTINCT FROM g.latitude
+      AND t.longitude IS NOT DISTINCT FROM g.longitude
+      AND t.speed IS NOT DISTINCT FROM g.speed
+      AND t.fuel_level IS NOT DISTINCT FROM g.fuel_level
+      AND t.engine_temperature IS NOT DISTINCT FROM g.engine_temperature
+      AND t.odometer IS NOT DISTINCT FROM g.odometer
+      AND t.engine_status IS NOT DISTINCT FROM g.engine_status
+      AND t.battery_voltage IS NOT DISTINCT FROM g.battery_voltage
+      AND t.front_left IS NOT DISTINCT FROM g.front_left
+      AND t.front_right IS NOT DISTINCT FROM g.front_right
+      AND t.rear_left IS NOT DISTINCT FROM g.rear_left
+      AND t.rear_right IS NOT DISTINCT FROM g.rear_right
+      AND t.owner_name IS NOT DISTINCT FROM g.owner_name
+      AND t.driving_license_number IS NOT DISTINCT FROM g.driving_license_number
+      AND t."timestamp" IS NOT DISTINCT FROM g."timestamp"
+"""
+
 ID_GAPS_SQL = """
 SELECT prev_id, next_id, next_id - prev_id - 1 AS missing
 FROM (SELECT lag(id) OVER (ORDER BY id) AS prev_id, id AS next_id FROM telemetry_archive)

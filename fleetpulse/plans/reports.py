@@ -154,6 +154,11 @@ def duplicate_readings_audit(spark: SparkSession, tables_dir: str, **options) ->
     return audits.duplicate_readings(read_archive(spark, tables_dir), **options)
 
 
+def duplicate_reading_members(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Every copy of a redelivered reading as a (first_id, id) row."""
+    return audits.duplicate_reading_members(read_archive(spark, tables_dir), **options)
+
+
 def archive_id_gaps(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Holes in the archive's id sequence."""
     return audits.id_gaps(read_archive(spark, tables_dir), **options)

@@ -360,3 +360,11 @@ def test_resumable_backfill_with_several_slices_per_commit(spark, sf0001, scratc
 def test_work_folder_follows_session_settings(spark):
     from fleetpulse.session import shared_dir
     assert shared_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+
+
+def test_duplicate_members_match_the_audit(spark, odd):
+    from fleetpulse.operators.audits import duplicate_reading_members, duplicate_readings
+    archive = spark.read.parquet(f"{odd}/telemetry_archive.parquet")
+    audit = {(r["first_id"], i) for r in duplicate_readings(archive).collect() for i in r["ids"]}
+    members = {(r["first_id"], r["id"]) for r in duplicate_reading_members(archive).collect()}
+    assert audit and members == audit
