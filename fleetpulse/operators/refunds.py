@@ -288,6 +288,22 @@ def customer_duplicates(customers: DataFrame) -> DataFrame:
     )
 
 
+def customer_duplicate_members(customers: DataFrame) -> DataFrame:
+    """``(email, customer_id)`` rows for every e-mail used by two or more ids, without arrays.
+
+    Counting ids per address is a map-side combined aggregate, and the
+    members are found by joining the distinct pairs back, so an address
+    shared by very many ids is never gathered into one row.
+    """
+    pairs = (
+        customers.filter(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
+        .select(F.lower(F.regexp_replace("email", r"^\s+|\s+$", "")).alias("email"), "customer_id")
+        .distinct()
+    )
+    shared = pairs.groupBy("email").agg(F.count(F.lit(1)).alias("_ids")).filter(F.col("_ids") >= 2).select("email")
+    return pairs.join(shared, "email", "left_semi")
+
+
 def _one_per_key(df: DataFrame, key: str) -> DataFrame:
     cols = [c for c in df.columns if c != key]
     return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct(*cols)).alias("_r")).select(
@@ -376,6 +392,12 @@ SELECT CAST(date_trunc('month', timezone('UTC', refund_date)) AS DATE) AS month,
 FROM (SELECT DISTINCT * FROM refund_records) GROUP BY 1, 2
 """
 
+CUSTOMER_DUPLICATE_MEMBERS_SQL = r"""
+WITH p AS (SELECT DISTINCT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email, customer_id
+           FROM refund_customers WHERE customer_id IS NOT NULL AND email IS NOT NULL)
+SELECT email, customer_id FROM p WHERE email IN (SELECT email FROM p GROUP BY email HAVING count(*) >= 2)
+"""
+
 CUSTOMER_DUPLICATES_SQL = r"""
 SELECT email, list_sort(list(customer_id)) AS customer_ids, count(*) AS customers
 FROM (SELECT DISTINCT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email, customer_id

@@ -110,6 +110,11 @@ def refund_customer_duplicates(spark: SparkSession, tables_dir: str) -> DataFram
     return R.customer_duplicates(read_table(spark, tables_dir, "refund_customers"))
 
 
+def refund_customer_duplicate_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shared e-mail addresses as (email, customer_id) rows."""
+    return R.customer_duplicate_members(read_table(spark, tables_dir, "refund_customers"))
+
+
 def refund_documents_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nested JSON document per refund, assembled from the four extracts."""
     return R.build_documents(**_extracts(spark, tables_dir))
