@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.predicates import FAULT_STATUS, FUEL_THRESHOLD, SPEED_THRESHOLD
-from fleetpulse.operators import audits, faults, reports, sketches, windows
+from fleetpulse.operators import audits, faults, mileage, reports, sketches, windows
 from fleetpulse.operators.timings import slice_timing_lines
 from fleetpulse.plans.common import append_line_frame, append_lines, locations
 from fleetpulse.sources.tables import read_archive
@@ -90,6 +90,11 @@ def vehicle_latest_status(spark: SparkSession, tables_dir: str, **options) -> Da
     return reports.vehicle_latest_status(read_archive(spark, tables_dir), **options)
 
 
+def vehicle_daily_distance(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Distance driven per vehicle and UTC day, from odometer increments."""
+    return mileage.vehicle_daily_distance(read_archive(spark, tables_dir), **options)
+
+
 def slice_bounds(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Bounds and counts of the 300-id slices."""
     return reports.slice_bounds(read_archive(spark, tables_dir), **options)

@@ -368,3 +368,25 @@ def test_duplicate_members_match_the_audit(spark, odd):
     audit = {(r["first_id"], i) for r in duplicate_readings(archive).collect() for i in r["ids"]}
     members = {(r["first_id"], r["id"]) for r in duplicate_reading_members(archive).collect()}
     assert audit and members == audit
+
+
+def test_daily_distance_independent_of_slicing(spark, sf001):
+    from fleetpulse.operators.mileage import VEHICLE_DAILY_DISTANCE_SQL, vehicle_daily_distance
+    from tests.compare import assert_same_rows, duck
+    archive = spark.read.parquet(f"{sf001}/telemetry_archive.parquet")
+    want = duck(sf001, VEHICLE_DAILY_DISTANCE_SQL)
+    for n in (1, 7, 64):
+        assert_same_rows(vehicle_daily_distance(archive, partitions=n).collect(), want)
+
+
+def test_daily_distance_with_one_dominant_vehicle(spark):
+    from fleetpulse.operators.mileage import vehicle_daily_distance
+    # Made-up readings: vehicle 0000 holds most rows, rolls over at 100,000 and has one glitch.
+    odos = [99_985, 99_990, 99_995, 99_998, 3, 10, 9, 5000, 12]
+    rows = [reading(i + 1, vehicle_id="0000", odometer=o) for i, o in enumerate(odos)]
+    rows += [reading(100 + i, vehicle_id="0001", odometer=50 + i) for i in range(3)]
+    df = spark.createDataFrame(rows, ARCHIVE_SCHEMA)
+    for n in (1, 3, 5):
+        got = {r["vehicle_id"]: (r["readings"], r["distance"]) for r in vehicle_daily_distance(df, n).collect()}
+        # 0000: 5+5+3, wrap 99,998 -> 3 (5), +7, -1 ignored, jump 4,990 ignored, 12 after 5000 ignored.
+        assert got == {"0000": (9, 13 + 5 + 7), "0001": (3, 2)}
