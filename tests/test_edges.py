@@ -390,3 +390,11 @@ def test_daily_distance_with_one_dominant_vehicle(spark):
         got = {r["vehicle_id"]: (r["readings"], r["distance"]) for r in vehicle_daily_distance(df, n).collect()}
         # 0000: 5+5+3, wrap 99,998 -> 3 (5), +7, -1 ignored, jump 4,990 ignored, 12 after 5000 ignored.
         assert got == {"0000": (9, 13 + 5 + 7), "0001": (3, 2)}
+
+
+def test_daily_distance_plan_scans_once_and_reuses_the_range_shuffle(spark, sf001):
+    from fleetpulse.operators.mileage import vehicle_daily_distance
+    df = vehicle_daily_distance(spark.read.parquet(f"{sf001}/telemetry_archive.parquet"))
+    df.collect()
+    plan = _plan(df)
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan and "rangepartitioning" in plan
