@@ -8,8 +8,9 @@ greatest event time minus the delay).
 
 The log is scanned and decoded once for all streams. The per-batch maxima
 form a small table (streams x time span / trigger interval) whose running
-maximum is taken with a window per stream; it is persisted, counted, and
-broadcast to the join only when its row count is under a bound.
+maximum is taken with a window per stream; it is written to the shared work
+folder, counted, and broadcast to the join only when its row count is under
+a bound.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.predicates import engine_fault, fast_fuelled
 from fleetpulse.operators.messages import decode_topic
+from fleetpulse.session import run_dir
 
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -106,7 +107,12 @@ def late_rows(messages: DataFrame, streams: tuple[WatermarkedStream, ...] = STRE
     before = Window.partitionBy("stream").orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(
         "stream", "_batch", (F.max("_mx").over(before) - F.make_dt_interval(secs=F.col("_d"))).alias("watermark"),
-    ).filter(F.col("watermark").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    ).filter(F.col("watermark").isNotNull())
+    # Written once to the shared work folder: the join below reads it instead of recomputing the
+    # decode and the window, and its row count is known before deciding to broadcast it.
+    path = run_dir(messages.sparkSession, "late_row_marks")
+    marks.write.parquet(path)
+    marks = messages.sparkSession.read.parquet(path)
     if marks.count() <= broadcast_max_rows:
         marks = F.broadcast(marks)
     return _dropped(rows.join(marks, ["stream", "_batch"]))

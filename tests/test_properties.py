@@ -104,3 +104,38 @@ def test_refund_rules_match(spark, docs):
                      (R.ident(d.get("transaction_id")), R.text(d.get("reason")), R.amount(d.get("amount_refunded")),
                       R.date(d.get("refund_date")))) for o, d in parsed)
     assert_same_rows(refund_table(feed).collect(), want)
+
+
+# Made-up timing-log lines: well-formed slice, full-table and consumer lines with odd spacing,
+# exponents, glued lines and summary lines.
+numbers = st.one_of(st.floats(0, 100, allow_nan=False).map(repr), st.integers(0, 10**6).map(str),
+                    st.sampled_from(["1e-07", "9.5E-06", "2.5e+3", "0.0", ".5", "1.", "-1.0"]))
+lines = st.one_of(
+    st.tuples(st.integers(0, 999), numbers).map(lambda t: f"batch # {t[0]}, time: {t[1]} s"),
+    st.tuples(st.sampled_from(["", " ", "  ", "\t"]), st.integers(0, 99), numbers, st.sampled_from(["", " "])).map(
+        lambda t: f"{t[0]}batch # {t[1]}, time: {t[2]} s{t[3]}"),
+    st.tuples(st.integers(0, 99), numbers).map(lambda t: f"batch #  {t[0]}, time: {t[1]} s"),
+    numbers.map(lambda n: f"full DB , time: {n} s"),
+    st.tuples(st.sampled_from(["consumer_agg_car", "x", "a b"]), numbers, st.sampled_from([" s", "s"])).map(
+        lambda t: f"{t[0]}.py: {t[1]}{t[2]}"),
+    st.tuples(st.integers(0, 9), numbers).map(lambda t: f"batch # {t[0]}, time: {t[1]} sbatch # 1, time: 2 s"),
+    st.sampled_from(["", "Average time taken per batch: 0.9106 s", "Average entries per second: 402.44"]),
+)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@given(st.lists(lines, min_size=20, max_size=80))
+def test_timing_lines_parse_as_python_reads_them(spark, texts):
+    import re
+
+    from fleetpulse.operators import timings
+
+    num = r"[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    log = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(texts)],
+                                "source_file string, line_number int, value string")
+    want = []
+    for i, t in enumerate(texts):
+        m = re.fullmatch(rf"batch # ([0-9]+), time: ({num}) s", t.strip())
+        if m:
+            want.append(("f", i + 1, int(m.group(1)), float(m.group(2))))
+    assert_same_rows(timings.parse_timing_log(log).collect(), want)
