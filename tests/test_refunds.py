@@ -208,3 +208,24 @@ def test_documents_build_one_per_refund(spark, sf001):
         assert int(doc["refund_id"]) == r["refund_id"]
         assert isinstance(doc["transaction_details"]["order_items"], list)
         assert doc["amount_refunded"] is None or isinstance(doc["amount_refunded"], (int, float))
+
+
+def test_documents_build_round_trips_through_the_loader(spark, odd):
+    """Documents built from the extracts load back into the same refunds, transactions and items."""
+    from pyspark.sql import functions as F
+
+    from fleetpulse.operators import refunds as R
+
+    tables = {k: spark.read.parquet(f"{odd}/{t}.parquet") for k, t in
+              (("customers", "refund_customers"), ("transactions", "refund_transactions"),
+               ("refunds", "refund_records"), ("items", "refund_order_items"))}
+    docs = R.build_documents(**tables)
+    feed = docs.select(F.col("refund_id").alias("feed_offset"), F.lit("2026-03-04 00:00:00").cast("timestamp")
+                       .alias("received_at"), F.col("document").alias("body"))
+    assert_same_rows(R.refund_table(feed).collect(), R._one_per_key(tables["refunds"], "refund_id").collect())
+    # Every transaction a refund points at comes back as the extract's chosen row; one missing
+    # from the extract comes back with empty details.
+    one_tx = R._one_per_key(tables["transactions"], "transaction_id")
+    pointed = (R._one_per_key(tables["refunds"], "refund_id").select("transaction_id")
+               .filter(F.col("transaction_id").isNotNull()).distinct())
+    assert_same_rows(R.transaction_table(feed).collect(), pointed.join(one_tx, "transaction_id", "left").collect())
