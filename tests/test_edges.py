@@ -398,3 +398,30 @@ def test_daily_distance_plan_scans_once_and_reuses_the_range_shuffle(spark, sf00
     df.collect()
     plan = _plan(df)
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan and "rangepartitioning" in plan
+
+
+def test_profile_means_recombine_to_the_fleet_mean(spark, sf001):
+    features = ("speed", "fuel_level", "engine_temperature", "battery_voltage",
+                "front_left", "front_right", "rear_left", "rear_right")
+    prof = learning_jobs.kmeans_operating_profiles(spark, sf001).collect()
+    rows = [r for r in B.load(sf001, "telemetry_archive") if all(r[c] is not None for c in features)]
+    n = sum(p["readings"] for p in prof)
+    for c in features:
+        overall = sum(float(r[c]) for r in rows) / len(rows)
+        assert math.isclose(sum(p["readings"] * p[f"mean_{c}"] for p in prof) / n, overall, rel_tol=1e-9)
+
+
+def test_fault_scores_are_null_without_every_feature(spark, sf001, scratch):
+    from fleetpulse.operators.learning import FAULT_FEATURES
+    scores = {(r["partition"], r["offset"]): r["fault_probability"]
+              for r in learning_jobs.fault_classifier(spark, sf001, model_path=f"{scratch}/m").collect()}
+    for m in B.load(sf001, "topic_messages"):
+        if m["topic"] != "database":
+            continue
+        d = B.decode(m["value"], FAULT_FEATURES)
+        if d is None:
+            assert (m["partition"], m["offset"]) not in scores
+        elif any(d[c] is None for c in FAULT_FEATURES):
+            assert scores[(m["partition"], m["offset"])] is None
+        else:
+            assert scores[(m["partition"], m["offset"])] is not None
