@@ -392,6 +392,23 @@ SELECT CAST(date_trunc('month', timezone('UTC', refund_date)) AS DATE) AS month,
 FROM (SELECT DISTINCT * FROM refund_records) GROUP BY 1, 2
 """
 
+FEED_CUSTOMERS_SQL = r"""
+WITH d AS (
+  SELECT received_at, feed_offset, body,
+         trim(json_extract_string(body, '$.customer_id')) AS cid
+  FROM refund_feed WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+k AS (
+  SELECT CASE WHEN regexp_full_match(cid, '[0-9]+') THEN TRY_CAST(cid AS BIGINT) END AS customer_id,
+         {'r': received_at, 'o': feed_offset,
+          'name': json_extract_string(body, '$.customer_details.name'),
+          'email': json_extract_string(body, '$.customer_details.email'),
+          'phone': json_extract_string(body, '$.customer_details.phone'),
+          'address': json_extract_string(body, '$.customer_details.address')} AS v
+  FROM d)
+SELECT customer_id, max(v).name AS name, max(v).email AS email, max(v).phone AS phone, max(v).address AS address
+FROM k WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
 CUSTOMER_DUPLICATE_MEMBERS_SQL = r"""
 WITH p AS (SELECT DISTINCT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email, customer_id
            FROM refund_customers WHERE customer_id IS NOT NULL AND email IS NOT NULL)
