@@ -409,6 +409,38 @@ SELECT customer_id, max(v).name AS name, max(v).email AS email, max(v).phone AS
 FROM k WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 
+FEED_TRANSACTIONS_SQL = r"""
+WITH d AS (
+  SELECT received_at, feed_offset,
+         trim(json_extract_string(body, '$.transaction_id')) AS tid,
+         trim(json_extract_string(body, '$.customer_id')) AS cid,
+         json_extract_string(body, '$.transaction_details.payment_method') AS payment_method,
+         json_type(body, '$.transaction_details.transaction_date') AS dt_type,
+         json_extract_string(body, '$.transaction_details.transaction_date') AS dt,
+         json_type(body, '$.transaction_details.order_total') AS total_type,
+         json_extract_string(body, '$.transaction_details.order_total') AS total
+  FROM refund_feed WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+k AS (
+  SELECT CASE WHEN regexp_full_match(tid, '[0-9]+') THEN TRY_CAST(tid AS BIGINT) END AS transaction_id,
+         {'r': received_at, 'o': feed_offset,
+          'customer_id': CASE WHEN regexp_full_match(cid, '[0-9]+') THEN TRY_CAST(cid AS BIGINT) END,
+          'payment_method': payment_method,
+          'transaction_date': CASE WHEN dt_type <> 'VARCHAR' THEN NULL
+               WHEN regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 THEN try_strptime(dt, '%Y-%m-%d %H:%M:%S')
+               WHEN regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(dt, '%Y-%m-%d')
+               WHEN regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+                 THEN try_strptime(dt, '%Y-%m-%dT%H:%M:%SZ') END,
+          'order_total': TRY_CAST(round(CASE
+               WHEN total_type IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(total AS DECIMAL(38,18))
+               WHEN total_type = 'VARCHAR' AND regexp_full_match(total, '-?[0-9]+(\.[0-9]+)?')
+                 THEN TRY_CAST(total AS DECIMAL(38,18)) END, 2) AS DECIMAL(10,2))} AS v
+  FROM d)
+SELECT transaction_id, max(v).customer_id AS customer_id, max(v).payment_method AS payment_method,
+       max(v).transaction_date AS transaction_date, max(v).order_total AS order_total
+FROM k WHERE transaction_id IS NOT NULL GROUP BY transaction_id
+"""
+
 CUSTOMER_DUPLICATE_MEMBERS_SQL = r"""
 WITH p AS (SELECT DISTINCT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email, customer_id
            FROM refund_customers WHERE customer_id IS NOT NULL AND email IS NOT NULL)
