@@ -453,3 +453,52 @@ FROM (SELECT DISTINCT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS emai
       FROM refund_customers WHERE customer_id IS NOT NULL AND email IS NOT NULL)
 GROUP BY 1 HAVING count(*) >= 2
 """
+
+_LATEST_REFUNDS_CTE = r"""
+d AS (
+  SELECT received_at, feed_offset,
+         trim(json_extract_string(body, '$.refund_id')) AS rid,
+         trim(json_extract_string(body, '$.transaction_id')) AS tid,
+         trim(json_extract_string(body, '$.customer_id')) AS cid,
+         json_extract_string(body, '$.reason') AS reason,
+         json_type(body, '$.refund_date') AS dt_type, json_extract_string(body, '$.refund_date') AS dt,
+         json_type(body, '$.amount_refunded') AS amt_type, json_extract_string(body, '$.amount_refunded') AS amt
+  FROM refund_feed WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+k AS (
+  SELECT CASE WHEN regexp_full_match(rid, '[0-9]+') THEN TRY_CAST(rid AS BIGINT) END AS refund_id,
+         {'r': received_at, 'o': feed_offset,
+          'transaction_id': CASE WHEN regexp_full_match(tid, '[0-9]+') THEN TRY_CAST(tid AS BIGINT) END,
+          'customer_id': CASE WHEN regexp_full_match(cid, '[0-9]+') THEN TRY_CAST(cid AS BIGINT) END,
+          'reason': reason,
+          'amount_refunded': TRY_CAST(round(CASE
+               WHEN amt_type IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(amt AS DECIMAL(38,18))
+               WHEN amt_type = 'VARCHAR' AND regexp_full_match(amt, '-?[0-9]+(\.[0-9]+)?')
+                 THEN TRY_CAST(amt AS DECIMAL(38,18)) END, 2) AS DECIMAL(10,2)),
+          'refund_date': CASE WHEN dt_type <> 'VARCHAR' THEN NULL
+               WHEN regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 THEN try_strptime(dt, '%Y-%m-%d %H:%M:%S')
+               WHEN regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(dt, '%Y-%m-%d')
+               WHEN regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+                 THEN try_strptime(dt, '%Y-%m-%dT%H:%M:%SZ') END} AS v
+  FROM d),
+latest AS (SELECT refund_id, max(v) AS v FROM k WHERE refund_id IS NOT NULL GROUP BY refund_id)"""
+
+REFUND_TABLE_SQL = f"""
+WITH {_LATEST_REFUNDS_CTE}
+SELECT refund_id, v.transaction_id, v.reason, v.amount_refunded, v.refund_date FROM latest
+"""
+
+CUSTOMER_REFUND_TOTALS_SQL = f"""
+WITH {_LATEST_REFUNDS_CTE}
+SELECT v.customer_id AS customer_id, count(*) AS refunds,
+       CAST(sum(v.amount_refunded) AS DECIMAL(20,2)) AS total_refunded, max(v.refund_date) AS last_refund_date
+FROM latest WHERE v.customer_id IS NOT NULL GROUP BY 1
+"""
+
+REFUND_UPSERT_SQL = f"""
+WITH {_LATEST_REFUNDS_CTE}
+SELECT t.refund_id, t.transaction_id, t.reason, t.amount_refunded, timezone('UTC', t.refund_date) AS refund_date
+FROM refund_records t WHERE t.refund_id IS NULL OR t.refund_id NOT IN (SELECT refund_id FROM latest)
+UNION ALL
+SELECT refund_id, v.transaction_id, v.reason, v.amount_refunded, v.refund_date FROM latest
+"""
