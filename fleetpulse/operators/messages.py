@@ -261,3 +261,51 @@ SELECT topic, date_trunc('hour', ev) AS event_hour, count(*) AS messages,
        avg(lateness) AS mean_lateness_seconds
 FROM l GROUP BY 1, 2
 """
+
+
+def _decode_field_sql(name: str, dtype: T.DataType) -> str:
+    path = f"'$.{name}'"
+    kind = f"json_type(t, {path})"
+    if isinstance(dtype, T.FloatType):
+        expr = f"CASE WHEN {kind} IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(json_extract_string(t, {path}) AS FLOAT) END"
+    elif isinstance(dtype, T.IntegerType):
+        expr = f"CASE WHEN {kind} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(t, {path}) AS INTEGER) END"
+    elif isinstance(dtype, T.TimestampType):
+        expr = (f"CASE WHEN {kind} = 'VARCHAR' AND regexp_full_match(json_extract_string(t, {path}), "
+                f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+                f"THEN try_strptime(json_extract_string(t, {path}), '%Y-%m-%d %H:%M:%S') END")
+    else:
+        expr = (f"CASE WHEN {kind} = 'VARCHAR' THEN json_extract_string(t, {path}) "
+                f"WHEN {kind} <> 'NULL' THEN CAST(json_extract(t, {path}) AS VARCHAR) END")
+    return f"{expr} AS {name}"
+
+
+# DuckDB statements for the full-reading topic (view topic_messages), generated from the reading schema.
+DECODE_DATABASE_TOPIC_SQL = (
+    "WITH m AS (SELECT \"partition\", \"offset\", try(decode(value)) AS t FROM topic_messages WHERE topic = 'database'),\n"
+    "v AS (SELECT \"partition\", \"offset\", CASE WHEN json_valid(t) THEN t END AS t FROM m),\n"
+    "o AS (SELECT \"partition\", \"offset\", coalesce(json_type(t) = 'OBJECT', false) AS is_object,\n"
+    "      CASE WHEN json_type(t) = 'OBJECT' THEN t END AS t FROM v)\n"
+    "SELECT \"partition\", \"offset\", is_object,\n  "
+    + ",\n  ".join(_decode_field_sql(n, READING_TYPES[n]) for n in READING_NAMES)
+    + "\nFROM o"
+)
+
+DATABASE_TOPIC_REJECTS_SQL = (
+    "WITH m AS (SELECT \"partition\", \"offset\", value, try(decode(value)) AS t FROM topic_messages "
+    "WHERE topic = 'database'),\n"
+    "v AS (SELECT \"partition\", \"offset\", value, CASE WHEN json_valid(t) THEN t END AS j FROM m),\n"
+    "w AS (SELECT *, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS o FROM v),\n"
+    "c AS (SELECT \"partition\", \"offset\",\n"
+    "  CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'empty'\n"
+    "       WHEN j IS NULL THEN 'not_json'\n"
+    "       WHEN o IS NULL THEN 'not_object'\n"
+    "       WHEN len(list_filter([" + ", ".join(f"'{n}'" for n in READING_NAMES)
+    + "], lambda k: NOT list_contains(json_keys(o), k))) > 0\n"
+    "         THEN 'missing_keys' END AS reason,\n"
+    "  list_filter([" + ", ".join(f"'{n}'" for n in READING_NAMES)
+    + "], lambda k: NOT list_contains(json_keys(o), k)) AS missing\n"
+    "  FROM w)\n"
+    "SELECT \"partition\", \"offset\", reason, CASE WHEN reason = 'missing_keys' THEN missing ELSE [] END AS missing\n"
+    "FROM c WHERE reason IS NOT NULL"
+)
