@@ -267,9 +267,11 @@ def _decode_field_sql(name: str, dtype: T.DataType) -> str:
     path = f"'$.{name}'"
     kind = f"json_type(t, {path})"
     if isinstance(dtype, T.FloatType):
-        expr = f"CASE WHEN {kind} IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(json_extract_string(t, {path}) AS FLOAT) END"
+        expr = (f"CASE WHEN {kind} IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+                f"THEN TRY_CAST(json_extract_string(t, {path}) AS FLOAT) END")
     elif isinstance(dtype, T.IntegerType):
-        expr = f"CASE WHEN {kind} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(t, {path}) AS INTEGER) END"
+        expr = (f"CASE WHEN {kind} IN ('UBIGINT', 'BIGINT') "
+                f"THEN TRY_CAST(json_extract_string(t, {path}) AS INTEGER) END")
     elif isinstance(dtype, T.TimestampType):
         expr = (f"CASE WHEN {kind} = 'VARCHAR' AND regexp_full_match(json_extract_string(t, {path}), "
                 f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
@@ -282,7 +284,8 @@ def _decode_field_sql(name: str, dtype: T.DataType) -> str:
 
 # DuckDB statements for the full-reading topic (view topic_messages), generated from the reading schema.
 DECODE_DATABASE_TOPIC_SQL = (
-    "WITH m AS (SELECT \"partition\", \"offset\", try(decode(value)) AS t FROM topic_messages WHERE topic = 'database'),\n"
+    "WITH m AS (SELECT \"partition\", \"offset\", try(decode(value)) AS t FROM topic_messages\n"
+    "           WHERE topic = 'database'),\n"
     "v AS (SELECT \"partition\", \"offset\", CASE WHEN json_valid(t) THEN t END AS t FROM m),\n"
     "o AS (SELECT \"partition\", \"offset\", coalesce(json_type(t) = 'OBJECT', false) AS is_object,\n"
     "      CASE WHEN json_type(t) = 'OBJECT' THEN t END AS t FROM v)\n"
