@@ -502,3 +502,22 @@ FROM refund_records t WHERE t.refund_id IS NULL OR t.refund_id NOT IN (SELECT re
 UNION ALL
 SELECT refund_id, v.transaction_id, v.reason, v.amount_refunded, v.refund_date FROM latest
 """
+
+REFUND_DOCUMENT_REJECTS_SQL = r"""
+WITH f AS (SELECT feed_offset, body,
+                  CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS o FROM refund_feed),
+v AS (SELECT feed_offset, body, o, trim(json_extract_string(o, '$.refund_id')) AS rid,
+             json_type(o, '$.amount_refunded') AS amt_type, json_extract_string(o, '$.amount_refunded') AS amt
+      FROM f)
+SELECT feed_offset,
+       CASE WHEN body IS NULL OR regexp_full_match(body, '\s*') THEN 'null_body'
+            WHEN o IS NULL THEN 'not_json'
+            WHEN rid IS NULL OR NOT regexp_full_match(rid, '[0-9]+') OR TRY_CAST(rid AS BIGINT) IS NULL
+              THEN 'bad_refund_id'
+            WHEN TRY_CAST(round(CASE
+                   WHEN amt_type IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(amt AS DECIMAL(38,18))
+                   WHEN amt_type = 'VARCHAR' AND regexp_full_match(amt, '-?[0-9]+(\.[0-9]+)?')
+                     THEN TRY_CAST(amt AS DECIMAL(38,18)) END, 2) AS DECIMAL(38,2)) IS NULL THEN 'bad_amount'
+       END AS reason
+FROM v WHERE reason IS NOT NULL
+"""
