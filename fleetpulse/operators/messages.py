@@ -312,3 +312,41 @@ DATABASE_TOPIC_REJECTS_SQL = (
     "SELECT \"partition\", \"offset\", reason, CASE WHEN reason = 'missing_keys' THEN missing ELSE [] END AS missing\n"
     "FROM c WHERE reason IS NOT NULL"
 )
+
+
+def _field_ok_sql(name: str, dtype: T.DataType) -> str:
+    path = f"'$.{name}'"
+    kind = f"json_type(o, {path})"
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return f"{kind} IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL')"
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        value = f"TRY_CAST(json_extract_string(o, {path}) AS DOUBLE)"
+        return f"({kind} IN ('UBIGINT', 'BIGINT', 'NULL') OR ({kind} = 'DOUBLE' AND {value} = floor({value})))"
+    return f"{kind} IN ('VARCHAR', 'NULL')"
+
+
+def _topic_case_sql(value) -> str:
+    whens = " ".join(f"WHEN '{t}' THEN {value(t, fs)}" for t, fs in TOPIC_FIELDS.items())
+    return f"CASE topic {whens} END"
+
+
+TOPIC_VALIDATION_SUMMARY_SQL = (
+    "WITH m AS (SELECT topic, value, try(decode(value)) AS t FROM topic_messages),\n"
+    "v AS (SELECT topic, value, CASE WHEN json_valid(t) THEN t END AS j FROM m),\n"
+    "w AS (SELECT topic, value, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS o FROM v),\n"
+    "c AS (SELECT topic, value IS NULL OR octet_length(value) = 0 AS empty, o IS NOT NULL AS obj,\n"
+    "  coalesce(" + _topic_case_sql(lambda t, fs: "len(list_filter([" + ", ".join(f"'{f}'" for f in fs)
+                                     + "], lambda k: NOT list_contains(json_keys(o), k))) > 0") + ", false) AS missing,\n"
+    "  coalesce(json_type(o, '$.timestamp') = 'VARCHAR' AND regexp_full_match(json_extract_string(o, '$.timestamp'), "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND "
+    "try_strptime(json_extract_string(o, '$.timestamp'), '%Y-%m-%d %H:%M:%S') IS NOT NULL, false) AS good_time,\n"
+    "  coalesce(" + _topic_case_sql(lambda t, fs: "(" + " AND ".join(
+        _field_ok_sql(f, READING_TYPES[f]) for f in fs) + ")") + ", false) AS all_ok\n"
+    "  FROM w)\n"
+    "SELECT topic, count(*) AS messages, count(*) FILTER (WHERE empty) AS empty,\n"
+    "       count(*) FILTER (WHERE NOT empty AND NOT obj) AS not_object,\n"
+    "       count(*) FILTER (WHERE obj AND missing) AS missing_fields,\n"
+    "       count(*) FILTER (WHERE obj AND NOT good_time) AS bad_time,\n"
+    "       count(*) FILTER (WHERE obj AND NOT missing AND all_ok AND good_time) AS clean\n"
+    "FROM c GROUP BY topic"
+)
