@@ -325,6 +325,11 @@ def _field_ok_sql(name: str, dtype: T.DataType) -> str:
     return f"{kind} IN ('VARCHAR', 'NULL')"
 
 
+def _lacks_sql(fields) -> str:
+    names = ", ".join(f"'{f}'" for f in fields)
+    return f"len(list_filter([{names}], lambda k: NOT list_contains(json_keys(o), k))) > 0"
+
+
 def _topic_case_sql(value) -> str:
     whens = " ".join(f"WHEN '{t}' THEN {value(t, fs)}" for t, fs in TOPIC_FIELDS.items())
     return f"CASE topic {whens} END"
@@ -335,8 +340,7 @@ TOPIC_VALIDATION_SUMMARY_SQL = (
     "v AS (SELECT topic, value, CASE WHEN json_valid(t) THEN t END AS j FROM m),\n"
     "w AS (SELECT topic, value, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS o FROM v),\n"
     "c AS (SELECT topic, value IS NULL OR octet_length(value) = 0 AS empty, o IS NOT NULL AS obj,\n"
-    "  coalesce(" + _topic_case_sql(lambda t, fs: "len(list_filter([" + ", ".join(f"'{f}'" for f in fs)
-                                     + "], lambda k: NOT list_contains(json_keys(o), k))) > 0") + ", false) AS missing,\n"
+    "  coalesce(" + _topic_case_sql(lambda t, fs: _lacks_sql(fs)) + ", false) AS missing,\n"
     "  coalesce(json_type(o, '$.timestamp') = 'VARCHAR' AND regexp_full_match(json_extract_string(o, '$.timestamp'), "
     "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND "
     "try_strptime(json_extract_string(o, '$.timestamp'), '%Y-%m-%d %H:%M:%S') IS NOT NULL, false) AS good_time,\n"
