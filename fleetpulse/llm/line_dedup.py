@@ -18,8 +18,9 @@ def edit_distance(a: Column, b: Column, most: int) -> Column:
 
     A band of ``2 * most + 1`` cells of the distance table follows the diagonal.
     Its vertical steps up and down are two bit sets, moved on by a whole column
-    at once for each character of ``b``. ``a`` must have ``most`` characters at
-    least, and the lengths must differ by no more than that.
+    at once for each character of ``b``. Once the whole band is beyond ``most``
+    the rest is passed over. ``a`` must have ``most`` characters at least, and
+    the lengths must differ by no more than that.
     """
     width = 2 * most + 1
     full, top = (1 << width) - 1, 1 << (width - 1)
@@ -51,7 +52,23 @@ def edit_distance(a: Column, b: Column, most: int) -> Column:
         return F.struct(up.alias("up"), half.bitwiseAND(right).alias("down"), (s["edits"] + step).alias("edits"))
 
     start = F.struct(F.lit(full << most & full).alias("up"), F.lit(0).alias("down"), F.lit(most).alias("edits"))
-    return F.aggregate(F.sequence(F.lit(0), F.size(b) - 1), start, column)["edits"]
+    # Neighbouring cells differ by one, so the lowest of the band bounds all the others.
+    step = lambda state, j: F.when(state["edits"] > most + width - 1, state).otherwise(column(state, j))
+    return F.aggregate(F.sequence(F.lit(0), F.size(b) - 1), start, step)["edits"]
+
+
+def common_start(a: Column, b: Column) -> Column:
+    """How many characters two different strings have in common at their beginning, by halving steps."""
+    steps = F.transform(F.sequence(F.length(F.bin(F.length(a))) - 1, F.lit(0), F.lit(-1)), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.left(a, n + step) == F.left(b, n + step), n + step).otherwise(n))
+
+
+def within(a: Column, b: Column, edits: int) -> Column:
+    """Whether two different lines, given as ``text`` and ``size``, are at most ``edits`` edits apart."""
+    # The distance needs as many characters as edits, so some of a long common start stay.
+    start = F.greatest(F.least(common_start(a["text"], b["text"]), F.least(a["size"], b["size"]) - edits - 1), F.lit(0))
+    pair = lambda n: edit_distance(F.split(F.substring(a["text"], n + 1, a["size"]), ""), F.split(F.substring(b["text"], n + 1, b["size"]), ""), edits)
+    return F.transform(F.array(start), pair)[0] <= edits
 
 
 def segment_keys(line: Column, edits: int) -> Column:
@@ -92,11 +109,11 @@ def near_pairs(lines: DataFrame, first: DataFrame, edits: int, min_chars: int) -
     """
     long = lines.where(F.length("text") >= min_chars)
     keys = long.select("id", F.explode(segment_keys(F.col("text"), edits)).alias("of")).select("id", "of.key", "of.own")
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max("own").alias("has_own")).where("has_own and low != high")
+    shared = keys.groupBy("key").agg(F.min("id.x").alias("low"), F.max("id.x").alias("high"), F.max("own").alias("has_own")).where("has_own and low != high")
     members = staged(join_measured(keys, staged(shared.select("key"), "shared-segments"), ["key"], "inner").groupBy("key", "id").agg(F.max("own").alias("own")), "segment-members")
     wanted = staged(members.select("id").distinct(), "candidate-lines")
     texts = join_measured(long.select("id", "text"), wanted, ["id"], "inner").dropDuplicates(["id"])
-    texts = texts.join(first, "id").select("id", F.struct("id", "place", F.split("text", "").alias("letters")).alias("one"))
+    texts = texts.join(first, "id").select("id", F.struct("id", "place", "text", F.length("text").alias("size")).alias("one"))
     blocks = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = members.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).join(texts, "id")
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -105,9 +122,8 @@ def near_pairs(lines: DataFrame, first: DataFrame, edits: int, min_chars: int) -
 
     def earlier(x: Column) -> Column:
         apart = lambda y: (x["own"] | y["own"]) & ((F.col("b1") == F.col("b2")) | (x["block"] != y["block"]))
-        close = lambda y: F.abs(F.size(x["one"]["letters"]) - F.size(y["one"]["letters"])) <= edits
-        near = lambda y: edit_distance(x["one"]["letters"], y["one"]["letters"], edits) <= edits
-        return F.filter("all", lambda y: F.when((y["one"]["place"] < x["one"]["place"]) & apart(y) & close(y), near(y)).otherwise(False))
+        close = lambda y: F.abs(x["one"]["size"] - y["one"]["size"]) <= edits
+        return F.filter("all", lambda y: F.when(close(y) & apart(y) & (y["one"]["place"] < x["one"]["place"]), within(x["one"], y["one"], edits)).otherwise(False))
 
     found = groups.select(F.explode(F.transform("all", lambda x: F.struct(x["one"]["id"].alias("id"), F.array_min(F.transform(earlier(x), lambda y: y["one"]["place"])).alias("near")))).alias("of"))
     return found.select("of.*").where("near is not null").groupBy("id").agg(F.min("near").alias("near"))
