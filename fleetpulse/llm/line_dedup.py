@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +36,12 @@ def edit_distance(a: Column, b: Column, most: int) -> Column:
         match = equal[0]
         for bit in equal[1:]:
             match = match.bitwiseOR(bit)
-        return F.transform(F.array(F.struct(match.alias("match"), up.alias("up"), down.alias("down"), edits.alias("edits"))), lambda s: diagonal(s, j))[0]
+        return bound(F.struct(match.alias("match"), up.alias("up"), down.alias("down"), edits.alias("edits")), lambda s: diagonal(s, j))
 
     def diagonal(s: Column, j: Column) -> Column:
         carried = (s["match"].bitwiseAND(s["up"]) + s["up"]).bitwiseXOR(s["up"])
         same = carried.bitwiseOR(s["match"]).bitwiseOR(s["down"]).bitwiseAND(F.lit(full))
-        return F.transform(F.array(F.struct(same.alias("same"), s["up"].alias("up"), s["down"].alias("down"), s["edits"].alias("edits"))), lambda x: moved(x, j))[0]
+        return bound(F.struct(same.alias("same"), s["up"].alias("up"), s["down"].alias("down"), s["edits"].alias("edits")), lambda x: moved(x, j))
 
     def moved(s: Column, j: Column) -> Column:
         right = s["down"].bitwiseOR(F.bitwise_not(s["same"].bitwiseOR(s["up"]))).bitwiseAND(F.lit(full))
@@ -63,12 +65,23 @@ def common_start(a: Column, b: Column) -> Column:
     return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.left(a, n + step) == F.left(b, n + step), n + step).otherwise(n))
 
 
+def odd_letters(text: Column) -> Column:
+    """A bit per kind of character, set if the text has an odd number of them. One edit turns two bits at most."""
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 64)))
+
+
 def within(a: Column, b: Column, edits: int) -> Column:
     """Whether two different lines, given as ``text`` and ``size``, are at most ``edits`` edits apart."""
     # The distance needs as many characters as edits, so some of a long common start stay.
     start = F.greatest(F.least(common_start(a["text"], b["text"]), F.least(a["size"], b["size"]) - edits - 1), F.lit(0))
-    pair = lambda n: edit_distance(F.split(F.substring(a["text"], n + 1, a["size"]), ""), F.split(F.substring(b["text"], n + 1, b["size"]), ""), edits)
-    return F.transform(F.array(start), pair)[0] <= edits
+    letters = lambda line, n: F.split(F.substring(line["text"], n + 1, line["size"]), "")
+    rest = bound(start, lambda n: F.struct(letters(a, n).alias("a"), letters(b, n).alias("b")))
+    return bound(rest, lambda r: edit_distance(r["a"], r["b"], edits)) <= edits
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def segment_keys(line: Column, edits: int) -> Column:
@@ -113,7 +126,7 @@ def near_pairs(lines: DataFrame, first: DataFrame, edits: int, min_chars: int) -
     members = staged(join_measured(keys, staged(shared.select("key"), "shared-segments"), ["key"], "inner").groupBy("key", "id").agg(F.max("own").alias("own")), "segment-members")
     wanted = staged(members.select("id").distinct(), "candidate-lines")
     texts = join_measured(long.select("id", "text"), wanted, ["id"], "inner").dropDuplicates(["id"])
-    texts = texts.join(first, "id").select("id", F.struct("id", "place", "text", F.length("text").alias("size")).alias("one"))
+    texts = texts.join(first, "id").select("id", F.struct("id", "place", "text", F.length("text").alias("size"), odd_letters(F.col("text")).alias("odd")).alias("one"))
     blocks = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = members.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).join(texts, "id")
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -122,7 +135,7 @@ def near_pairs(lines: DataFrame, first: DataFrame, edits: int, min_chars: int) -
 
     def earlier(x: Column) -> Column:
         apart = lambda y: (x["own"] | y["own"]) & ((F.col("b1") == F.col("b2")) | (x["block"] != y["block"]))
-        close = lambda y: F.abs(x["one"]["size"] - y["one"]["size"]) <= edits
+        close = lambda y: (F.bit_count(x["one"]["odd"].bitwiseXOR(y["one"]["odd"])) <= 2 * edits) & (F.abs(x["one"]["size"] - y["one"]["size"]) <= edits)
         return F.filter("all", lambda y: F.when(close(y) & apart(y) & (y["one"]["place"] < x["one"]["place"]), within(x["one"], y["one"], edits)).otherwise(False))
 
     found = groups.select(F.explode(F.transform("all", lambda x: F.struct(x["one"]["id"].alias("id"), F.array_min(F.transform(earlier(x), lambda y: y["one"]["place"])).alias("near")))).alias("of"))
