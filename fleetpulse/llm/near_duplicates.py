@@ -142,7 +142,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, rec
     """
     rows = staged(near_duplicate_rows(docs, threshold, width, recall), "near-duplicates")
     first = rows.where("class_key is not null").groupBy("class_key").agg(F.min("doc_id").alias("class_id"))
-    return rows.join(first, "class_key", "left").select("doc_id", F.when(F.col("class_key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"), "n_links")
+    return join_measured(rows, staged(first, "class-ids"), ["class_key"], "left").select("doc_id", F.when(F.col("class_key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, recall: float = 0.99) -> DataFrame:
@@ -154,5 +154,5 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     rows = staged(near_duplicate_rows(keyed, threshold, width, recall), "near-duplicates").where("class_key is not null")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", *ROW_KEY)
     first = rows.groupBy("class_key").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
-    spare = rows.join(first, "class_key").where(order != F.col("first")).select(*ROW_KEY)
+    spare = join_measured(rows, staged(first, "class-heads"), ["class_key"], "inner").where(order != F.col("first")).select(*ROW_KEY)
     return join_measured(keyed, staged(spare, "spare-copies"), list(ROW_KEY), "left_anti").select(docs.columns)
