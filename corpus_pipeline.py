@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.llm import line_dedup, mixing, near_duplicates, quality, word_bpe
 from fleetpulse.llm.queries import documents, tokenizer_file
-from fleetpulse.llm.texts import shared_folder
+from fleetpulse.session import shared_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder, each stored before the next reads it."""
     docs = documents(spark, sf_dir)
     for name, stage in STAGES:
-        path = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}/{name.replace(' ', '-')}"
+        path = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}/{name.replace(' ', '-')}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

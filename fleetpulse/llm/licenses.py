@@ -19,8 +19,8 @@ SENTENCES = {
     "reserved": r"all rights reserved",
     "mit-title": r"(the )?(mit|expat) license( mit)?",
     "mit-notice": r".*\b(licensed|released|distributed|available|published|provided|covered) .*\b(mit|expat) license.*",
-    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software .*",
-    "mit-condition": r"the above copyright notice and this permission notice shall be included in all copies .*",
+    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software.*",
+    "mit-condition": r"the above copyright notice and this permission notice shall be included in all copies.*",
     "isc-grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted.*",
     "warranty": r"(the|this) software is provided .*as is.*",
     "liability": r"in no event shall .* be liable .*",

@@ -19,7 +19,7 @@ MOST_COPIES = 3
 SEED = 20_260_302
 NEARLY = 1e-9
 #: What a step of the reduction tree keeps of a document.
-STATE = "__file bigint, __row bigint, source string, size bigint, tie bigint, block bigint, copies int, part double"
+STATE = "_place_file bigint, _place_row bigint, source string, size bigint, tie bigint, block bigint, copies int, part double"
 
 
 def target_sizes(sizes: dict[str | None, int], weights: dict[str | None, float]) -> dict[str | None, float]:
@@ -89,7 +89,7 @@ def round_block(last: bool):
     """The step of one block; ``last`` also decides the document that stays fractional."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["size", "tie", "__file", "__row"], ascending=[False, True, True, True])
+        rows = rows.sort_values(["size", "tie", "_place_file", "_place_row"], ascending=[False, True, True, True])
         rng = random.Random(f"{SEED} {rows['source'].iloc[0]} {rows['block'].iloc[0]} {len(rows)}")
         sizes, start = rows["size"].tolist(), rows["part"].tolist()
         parts = pivotal(zip(sizes, start, strict=True), rng)
@@ -148,5 +148,5 @@ def copy_counts(docs: DataFrame, weights: dict[str | None, float] | None = None)
 def mixed_documents(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
     """The documents of the mix, each as often as it is taken; columns as in ``docs``."""
     keyed = with_row_key(docs)
-    copies = copy_counts(keyed, weights).where("copies > 0").select(*ROW_KEY, F.sequence(F.lit(1), "copies").alias("__copies"))
-    return keyed.join(copies, list(ROW_KEY)).withColumn("__copy", F.explode("__copies")).select(docs.columns)
+    copies = copy_counts(keyed, weights).where("copies > 0").select(*ROW_KEY, F.sequence(F.lit(1), "copies").alias("_place_copies"))
+    return keyed.join(copies, list(ROW_KEY)).withColumn("_place_copy", F.explode("_place_copies")).select(docs.columns)

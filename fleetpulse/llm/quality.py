@@ -49,7 +49,9 @@ def measure(text: str) -> tuple:
     ``hashes`` and ``sizes`` hold, line by line, the hash of the normalised line
     (case and amount of white space do not matter, and all digits are alike; 0
     for a line without a word) and its number of words. ``family`` is the
-    smallest line hash, which copies of a document share.
+    smallest hash among the longer lines, with half the words of the longest at
+    least. Copies of a document share it, most near copies too, and short
+    notices do not set it.
     """
     hashed = HashedText(text)
     data, words = hashed.data, hashed.words()
@@ -66,7 +68,7 @@ def measure(text: str) -> tuple:
     lines = hashes.view(np.int64)
     solid = data[~IS_SPACE[data]]
     characters = int(((solid & 0xC0) != 0x80).sum())
-    family = int(lines[full].min()) if len(words) else 0
+    family = int(lines[2 * sizes >= sizes.max()].min()) if len(words) else 0
     return len(words), characters, int(IS_SYMBOL[data].sum()), again, repeated_words(words), family, lines, sizes.astype(np.int32)
 
 

@@ -8,16 +8,19 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetpulse.session import shared_dir
+
 #: A word: a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORDS = re.compile(WORD_PATTERN)
 
 #: Columns that identify one row of a stored table, whatever its own columns hold.
-ROW_KEY = ("__file", "__row")
+#: Names that begin with ``_place_`` are the operators' own; any other may occur in a table.
+ROW_KEY = ("_place_file", "_place_row")
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -27,19 +30,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     a recomputation that could number or sample rows differently.
     """
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder all executors share, as ``spark.checkpoint.dir`` names it."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return path.rstrip("/")
-
-
 def with_row_key(docs: DataFrame) -> DataFrame:
     """Add ``ROW_KEY``, which tells even equal rows apart and survives recomputation.
 
@@ -69,7 +64,7 @@ def map_texts(
     ``text`` names another input than the column ``text``.
     The result has ``columns`` (name to expression) and then those of ``schema``.
     """
-    kept = df.select(*[(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()], (F.coalesce("text", F.lit("")) if text is None else text).alias("__text"))
+    kept = df.select(*[(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()], (F.coalesce("text", F.lit("")) if text is None else text).alias("_place_text"))
     added = StructType.fromDDL(schema)
     out = StructType([*kept.schema.fields[:-1], *added.fields])
     names = out.names
@@ -110,9 +105,9 @@ def drop_lines(docs: DataFrame, dropped: DataFrame, how: str = "left", most: flo
     their lines with text. The key columns are removed.
     """
     full = F.size(F.filter(F.split("text", "\n", -1), lambda x: F.trim(x) != ""))
-    whole = F.col("__lines").isNull() | (F.size("__lines") > most * full)
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("__lines", i)), "\n")
-    joined = docs.join(dropped.select(*ROW_KEY, F.col("lines").alias("__lines")), list(ROW_KEY), how)
+    whole = F.col("_place_lines").isNull() | (F.size("_place_lines") > most * full)
+    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_place_lines", i)), "\n")
+    joined = docs.join(dropped.select(*ROW_KEY, F.col("lines").alias("_place_lines")), list(ROW_KEY), how)
     changes = {"text": F.when(whole, F.col("text")).otherwise(kept)}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.when(whole, F.col("n_chars")).otherwise(F.length(kept).cast(docs.schema["n_chars"].dataType))
