@@ -21,9 +21,26 @@ WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 WIRE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+#: Only standard JSON: no single quotes, and text such as "NaN" is no number.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END = "end of text"
+
+
+def json_text(text: Column) -> Column:
+    """The text if it holds exactly one standard JSON value, else null.
+
+    Spark's parsers stop after the first value and ignore what follows. Put
+    into an array before a closing mark, the text must give one element.
+    Repeated keys are legal; the last one counts.
+    """
+    framed = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')), "array<string>", STRICT)
+    return F.when((F.size(framed) == 2) & (F.element_at(framed, -1) == END), text)
+
+
 def payload_text(value: Column) -> Column:
-    """Message bytes read as UTF-8 text."""
-    return value.cast("string")
+    """Message bytes read as JSON text; null if they are not UTF-8 or not one JSON value."""
+    text = value.cast("string")
+    return json_text(F.when(F.is_valid_utf8(text), text))
 
 
 def is_empty(value: Column) -> Column:
@@ -31,11 +48,6 @@ def is_empty(value: Column) -> Column:
     return value.isNull() | (F.length(value) == 0)
 
 
-def is_valid_json(text: Column) -> Column:
-    """The text parses as JSON of any kind (object, array, scalar or null)."""
-    return F.try_parse_json(text).isNotNull()
-
-
 def object_keys(text: Column) -> Column:
     """Keys of the outermost JSON object; null when the text is not an object."""
     return F.json_object_keys(text)
@@ -65,7 +77,7 @@ def decode_fields(text: Column, fields: Sequence[str], types: dict[str, T.DataTy
     :func:`wire_time`. Non-object values give a struct of nulls.
     """
     schema = T.StructType([T.StructField(n, _wire_type(types[n]), True) for n in fields])
-    return F.from_json(text, schema)
+    return F.from_json(text, schema, STRICT)
 
 
 def typed_fields(parsed: Column, fields: Sequence[str], types: dict[str, T.DataType] = READING_TYPES) -> list[Column]:

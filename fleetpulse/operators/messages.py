@@ -43,8 +43,6 @@ def classify_readings(messages: DataFrame, required: Sequence[str] = READING_NAM
 
     Reasons, first that applies: empty (null or zero bytes), not_json, not_object,
     missing_keys (an object lacking required keys; explicit nulls count as present).
-    An object is valid JSON, so objects are settled first and only the other
-    values are parsed a second time to tell bad JSON from non-object JSON.
     """
     text = J.payload_text(F.col("value"))
     keys = J.object_keys(text)
@@ -53,7 +51,7 @@ def classify_readings(messages: DataFrame, required: Sequence[str] = READING_NAM
     reason = (
         F.when(J.is_empty(F.col("value")), F.lit("empty"))
         .when(keys.isNotNull(), F.when(F.size(absent) > 0, F.lit("missing_keys")))
-        .when(~J.is_valid_json(text), F.lit("not_json"))
+        .when(text.isNull(), F.lit("not_json"))
         .otherwise(F.lit("not_object"))
     )
     return messages.withColumn("reason", reason).withColumn(
@@ -147,7 +145,7 @@ def topic_validation_summary(messages: DataFrame, topic_fields: dict[str, Sequen
     # answers both "is it an object" and "what does each field hold".
     schema = T.StructType([*(T.StructField(f, T.VariantType()) for f in fields),
                            T.StructField("_corrupt", T.StringType())])
-    parsed = F.from_json(F.col("_t"), schema, {"columnNameOfCorruptRecord": "_corrupt"})
+    parsed = F.from_json(F.col("_t"), schema, J.STRICT | {"columnNameOfCorruptRecord": "_corrupt"})
     staged = messages.select("topic", F.col("value"), text.alias("_t")).select(
         "topic", J.is_empty(F.col("value")).alias("_empty"), parsed.alias("_p"),
     ).withColumn("_obj", F.coalesce(F.col("_p").isNotNull() & F.col("_p._corrupt").isNull(), F.lit(False)))

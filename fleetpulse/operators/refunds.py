@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetpulse.functions import refund_rules as V
-from fleetpulse.functions.json_codec import is_json_object
+from fleetpulse.functions.json_codec import is_json_object, json_text
 from fleetpulse.functions.records import decimals_to_double
 from fleetpulse.schema import REFUNDS_SCHEMA
 
@@ -24,7 +24,7 @@ TOTAL_TYPE = "decimal(20,2)"
 
 def documents(feed: DataFrame) -> DataFrame:
     """Feed rows whose body is a JSON object, with the body parsed as VARIANT ``v``."""
-    return feed.filter(is_json_object(F.col("body"))).select(
+    return feed.filter(is_json_object(json_text(F.col("body")))).select(
         "feed_offset", "received_at", F.try_parse_json("body").alias("v")
     )
 

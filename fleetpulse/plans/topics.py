@@ -10,7 +10,6 @@ from fleetpulse.plans.common import locations
 from fleetpulse.schema import PRODUCER_ROUTES
 from fleetpulse.sources.tables import read_archive
 from fleetpulse.sources.topics import read_topic_log, write_kafka
-from fleetpulse.streaming.late import late_rows
 
 
 def decode_database_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,9 +65,3 @@ def message_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_message_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values resent on a topic, with their first copy."""
     return M.duplicate_messages(read_topic_log(spark, tables_dir))
-
-
-def late_row_drops(spark: SparkSession, tables_dir: str, trigger_seconds: int = 10, **options) -> DataFrame:
-    """Messages the watermarked window streams would drop as late."""
-    log = read_topic_log(spark, tables_dir).withColumnRenamed("timestamp", "_broker")
-    return late_rows(log, trigger_seconds=trigger_seconds, **options)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,12 +22,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs keep stream checkpoints, sinks and logs below it when the caller does
-    not name locations. It must be storage every executor can reach; when it
-    is not set, the session's warehouse folder (shared table storage) is used.
+    not name locations. It must be storage every executor can reach. Only in
+    local mode, where one machine does all the work, may it be left unset; the
+    warehouse folder then serves.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
+    if not path and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_fleetpulse_work"
+    if not path:
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     return path.rstrip("/")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.session import ensure_utc
@@ -21,3 +22,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archived readings (``id`` plus the 16 reading columns)."""
     return read_table(spark, folder, "telemetry_archive")
+
+
+def read_if_present(spark: SparkSession, path: str, schema=None, text: bool = False) -> DataFrame | None:
+    """Read a folder of Parquet files (or text lines), or None if nothing was written there yet.
+
+    Any other failure, such as a corrupt or unreachable file, is raised.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.text(path) if text else reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -13,26 +13,23 @@ scheduled backfills and tests run; otherwise the query keeps running on a
 processing-time trigger.
 
 A stateful query fixes its number of state partitions at its first start and
-keeps it in the checkpoint. Unless told otherwise it gets the cluster's
-parallelism (one state partition per core), not the session's batch shuffle
-setting: window state is small and every state partition costs a task and a
-state-store commit per micro-batch.
+keeps it in the checkpoint. Unless told otherwise it gets the session's
+shuffle setting, not the cores that happen to be there when it starts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetpulse.sources.tables import read_if_present
+
 
 def _start(writer, df: DataFrame, state_partitions: int | None) -> StreamingQuery:
     """Start with ``state_partitions`` shuffle partitions; the query keeps its own copy of the setting."""
     spark = df.sparkSession
-    n = state_partitions or spark.sparkContext.defaultParallelism
     previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or previous))
     try:
         return writer.start()
     finally:
@@ -109,19 +106,19 @@ def run(query: StreamingQuery) -> StreamingQuery:
 
 def read_append(spark: SparkSession, output: str, schema) -> DataFrame:
     """Committed rows of an append sink (none when the query has not committed a batch)."""
-    try:
-        return spark.read.schema(schema).parquet(output)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    found = read_if_present(spark, output, schema)
+    return found if found is not None else spark.createDataFrame([], schema)
 
 
 def read_latest_snapshot(spark: SparkSession, output: str, schema) -> DataFrame:
-    """Newest epoch snapshot written by :func:`start_complete` (empty if none)."""
-    with_epoch = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
-    try:
-        snaps = spark.read.schema(with_epoch).parquet(output)
-    except Exception:
+    """Newest finished epoch snapshot written by :func:`start_complete` (empty if none).
+
+    Only that epoch's folder is read. An epoch that is still being written has
+    no success mark yet and does not count.
+    """
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{output}/epoch=*/_SUCCESS")
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    epochs = [int(f.getPath().getParent().getName().partition("=")[2]) for f in files]
+    if not epochs:
         return spark.createDataFrame([], schema)
-    newest = snaps.agg(F.max("epoch").alias("e"))
-    return snaps.join(F.broadcast(newest), F.col("epoch") == F.col("e")).select(*[f.name for f in schema.fields
-                                                                                   if f.name != "epoch"])
+    return spark.read.schema(schema).parquet(f"{output}/epoch={max(epochs)}")

@@ -26,7 +26,7 @@ def duck(folder: str, sql: str) -> list[tuple]:
 
 def norm(v):
     if isinstance(v, float) and math.isnan(v):
-        return None
+        return "NaN"
     if v is pd.NaT:
         return None
     if isinstance(v, decimal.Decimal):

@@ -247,24 +247,6 @@ def test_kmeans_profiles_cover_complete_readings(spark, sf001):
     assert sum(r["readings"] for r in prof) == complete and len(prof) == 6
 
 
-def test_late_rows_follow_the_window_watermark_rule(spark):
-    """Six arrivals 10 s apart (event seconds below); only the row for closed window [0, 10) drops."""
-    from fleetpulse.streaming.late import late_rows
-    schedule = [(1, [1, 9, 10]), (2, [15]), (3, [3]), (4, [22]), (5, [11]), (6, [25])]
-    rows = []
-    for arrival, events in schedule:
-        for e in events:
-            body = {"timestamp": (T0 + dt.timedelta(seconds=e)).strftime("%Y-%m-%d %H:%M:%S"),
-                    "engine_temperature": 50.0, "battery_voltage": 12.0, "front_left": 30, "front_right": 30,
-                    "rear_left": 30, "rear_right": 30}
-            rows.append(("aggregation_car", 0, len(rows), T0 + dt.timedelta(seconds=100 + 10 * arrival), 0, None,
-                         json.dumps(body).encode("utf-8")))
-    log = spark.createDataFrame(rows, MESSAGE_SCHEMA).withColumnRenamed("timestamp", "_broker")
-    dropped = late_rows(log).collect()
-    assert [(r["stream"], r["event_time"]) for r in dropped] == [("stream_car_health", T0 + dt.timedelta(seconds=3))]
-    assert dropped[0]["watermark"] == T0 + dt.timedelta(seconds=10)
-
-
 def test_decimals_widen_at_any_depth(spark):
     from fleetpulse.functions.records import decimals_to_double
     df = spark.sql("SELECT CAST(1.25 AS DECIMAL(10,2)) AS a, named_struct('b', array(CAST(2.5 AS DECIMAL(10,2)))) AS s, "

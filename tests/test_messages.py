@@ -179,3 +179,99 @@ def test_archive_restart_appends_new_messages_once(spark, sf001, scratch):
     assert 0 < first < len(rows) and len(keys) == len(set(keys)) and set(keys) == accepted
     ids = [r["id"] for r in rows]
     assert len(ids) == len(set(ids))
+
+
+def _messages(rows):
+    """Kafka-shaped rows of the database topic from (partition, offset, value)."""
+    import pyarrow as pa
+
+    schema = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("timestamp", pa.timestamp("us", tz="UTC")), ("timestamp_type", pa.int32()),
+                        ("key", pa.binary()), ("value", pa.binary())])
+    at = dt.datetime(2026, 3, 4)
+    return pa.Table.from_pylist([{"topic": "database", "partition": p, "offset": o, "timestamp": at, "timestamp_type": 0,
+                                  "key": None, "value": v} for p, o, v in rows], schema=schema)
+
+
+def _archive_folder(sf, scratch):
+    import os
+
+    import pyarrow.parquet as pq
+
+    folder = f"{scratch}/tables"
+    os.makedirs(folder)
+    pq.write_table(pq.read_table(f"{sf}/telemetry_archive.parquet"), f"{folder}/telemetry_archive.parquet")
+    return folder
+
+
+def test_archiver_takes_offsets_in_any_order_with_dense_ids(spark, sf0001, scratch):
+    """The later offsets arrive first; every message is archived or quarantined once, ids have no gaps."""
+    import pyarrow.parquet as pq
+
+    folder = _archive_folder(sf0001, scratch)
+    good = json.dumps({k: None for k in READING_NAMES}).encode()
+    rows = [(p, o, good if o % 5 else b"{") for p in (0, 1024) for o in range(60)]
+    out = dict(archive_out=f"{scratch}/archive", quarantine=f"{scratch}/q", checkpoint=f"{scratch}/ckpt")
+    pq.write_table(_messages([r for r in rows if r[1] >= 30]), f"{folder}/topic_messages.parquet.0")
+    archive_jobs.archive_database_topic(spark, folder, **out)
+    pq.write_table(_messages([r for r in rows if r[1] < 30]), f"{folder}/topic_messages.parquet.1")
+    got = archive_jobs.archive_database_topic(spark, folder, **out).collect()
+    assert sorted((r["partition"], r["offset"]) for r in got) == [(p, o) for p, o, v in rows if v == good]
+    ids = sorted(r["id"] for r in got)
+    top = max(r["id"] for r in B.load(sf0001, "telemetry_archive"))
+    assert ids == list(range(top + 1, top + 1 + len(ids)))
+    bad = spark.read.parquet(out["quarantine"]).collect()
+    assert sorted((r["partition"], r["offset"]) for r in bad) == [(p, o) for p, o, v in rows if v != good]
+
+
+def test_archiver_completes_the_quarantine_after_a_stop_between_the_appends(spark, sf0001, scratch):
+    """The archive holds the batch, the quarantine and the checkpoint do not: only the rejects are added."""
+    import pyarrow.parquet as pq
+
+    folder = _archive_folder(sf0001, scratch)
+    good = json.dumps({k: None for k in READING_NAMES}).encode()
+    pq.write_table(_messages([(0, o, good if o % 2 else b"[]") for o in range(20)]), f"{folder}/topic_messages.parquet")
+    out = dict(archive_out=f"{scratch}/archive")
+    first = archive_jobs.archive_database_topic(spark, folder, **out, quarantine=f"{scratch}/lost", checkpoint=f"{scratch}/c1")
+    before = sorted(first.collect())
+    again = archive_jobs.archive_database_topic(spark, folder, **out, quarantine=f"{scratch}/q", checkpoint=f"{scratch}/c2")
+    assert sorted(again.collect()) == before and len(before) == 10
+    assert spark.read.parquet(f"{scratch}/q").count() == 10
+
+
+def test_only_one_standard_json_object_is_accepted(spark):
+    """Deliberately malformed payloads, made up for the test."""
+    from fleetpulse.operators import messages as M
+
+    base = json.dumps({k: None for k in READING_NAMES})
+    cases = {base: None, f"  {base} ": None, f"{base} x": "not_json", f"{base}{base}": "not_json",
+             f"{base},{base}": "not_json", f"{base}]": "not_json", base.replace('"', "'"): "not_json",
+             base.replace("null", '"a\tb"', 1): "not_json", "NaN": "not_json", "5": "not_object", "[1]": "not_object"}
+    rows = [("database", 0, k, text.encode()) for k, text in enumerate(cases)]
+    rows.append(("database", 0, len(rows), base.replace("null", '"?"', 1).encode().replace(b"?", b"\xff")))
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary")
+    got = {r["offset"]: r["reason"] for r in M.classify_readings(df).collect()}
+    assert got == dict(enumerate([*cases.values(), "not_json"]))
+
+
+def test_text_is_not_a_number(spark):
+    from fleetpulse.operators import messages as M
+
+    rows = [("database", 0, k, json.dumps({"speed": v}).encode()) for k, v in enumerate(["NaN", "Infinity", "12", 12.5])]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary")
+    assert [r["speed"] for r in M.decode_database_topic(df).orderBy("offset").collect()] == [None, None, None, 12.5]
+
+
+def test_read_errors_are_not_taken_for_missing_data(spark, scratch):
+    import os
+
+    import pytest
+
+    from fleetpulse.sources.tables import read_if_present
+
+    assert read_if_present(spark, f"{scratch}/none") is None
+    os.makedirs(f"{scratch}/broken")
+    with open(f"{scratch}/broken/part-0.parquet", "w") as file:
+        file.write("no parquet")
+    with pytest.raises(Exception, match="(?i)footer|parquet"):
+        read_if_present(spark, f"{scratch}/broken").count()

@@ -127,55 +127,6 @@ def test_stream_fleet_report_restart(spark, sf001, scratch):
     assert_same_rows(got, want)
 
 
-def test_running_stream_drops_what_the_late_row_model_predicts(spark, scratch):
-    """Files arrive one by one; the row for the closed window is dropped, the late-but-open one counts."""
-    import datetime as dt
-    import json
-
-    import pyarrow as pa
-
-    from fleetpulse.schema import MESSAGE_SCHEMA
-    from fleetpulse.sources.topics import stream_topic_log
-    from fleetpulse.streaming import queries as Q
-    from fleetpulse.streaming import runner
-    from fleetpulse.streaming.late import late_rows, start_late_row_output
-
-    t0 = dt.datetime(2026, 3, 2)
-    schedule = [[1, 9, 10], [15], [3], [22], [11], [25]]
-    folder, out, ckpt = f"{scratch}/log", f"{scratch}/out", f"{scratch}/ckpt"
-    os.makedirs(folder)
-    query = None
-    all_rows = []
-    for k, events in enumerate(schedule):
-        rows = []
-        for e in events:
-            body = {"timestamp": (t0 + dt.timedelta(seconds=e)).strftime("%Y-%m-%d %H:%M:%S"),
-                    "engine_temperature": float(e), "battery_voltage": 12.0, "front_left": 30, "front_right": 30,
-                    "rear_left": 30, "rear_right": 30}
-            rows.append({"topic": "aggregation_car", "partition": 0, "offset": len(all_rows) + len(rows),
-                         "timestamp": t0 + dt.timedelta(seconds=100 + 10 * k), "timestamp_type": 0, "key": None,
-                         "value": json.dumps(body).encode()})
-        all_rows += rows
-        pq.write_table(pa.Table.from_pylist(rows, schema=pa.schema([
-            ("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
-            ("timestamp", pa.timestamp("us", tz="UTC")), ("timestamp_type", pa.int32()), ("key", pa.binary()),
-            ("value", pa.binary())])), f"{folder}/topic_messages.parquet.{k}")
-        if query is None:
-            query = runner.start_append(Q.car_health(stream_topic_log(spark, folder)), out, ckpt, available_now=False)
-            side = start_late_row_output(stream_topic_log(spark, folder), f"{scratch}/late", f"{scratch}/late_ckpt")
-        query.processAllAvailable()
-        side.processAllAvailable()
-    query.stop()
-    side.stop()
-    live = spark.read.parquet(f"{scratch}/late/rows").collect()
-    assert [(r["stream"], r["event_time"], r["watermark"]) for r in live] == [
-        ("stream_car_health", t0 + dt.timedelta(seconds=3), t0 + dt.timedelta(seconds=10))]
-    got = {r["window_start"]: r["avg_engine_temperature"] for r in spark.read.parquet(out).collect()}
-    assert got == {t0: 5.0, t0 + dt.timedelta(seconds=10): 12.0}
-    log = spark.createDataFrame(all_rows, MESSAGE_SCHEMA).withColumnRenamed("timestamp", "_broker")
-    assert [r["event_time"] for r in late_rows(log).collect()] == [t0 + dt.timedelta(seconds=3)]
-
-
 def test_console_sink_runs_batches(spark, sf001):
     from fleetpulse.sources.topics import stream_topic_log
     from fleetpulse.streaming import queries as Q
@@ -188,7 +139,7 @@ def test_console_sink_runs_batches(spark, sf001):
     assert sum(p["numInputRows"] for p in progress) > 0
 
 
-def test_state_partitions_follow_parallelism_and_session_is_untouched(spark, sf001, scratch):
+def test_state_partitions_follow_the_session_which_is_untouched(spark, sf001, scratch):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "37")
     try:
@@ -198,8 +149,7 @@ def test_state_partitions_follow_parallelism_and_session_is_untouched(spark, sf0
         spark.conf.set("spark.sql.shuffle.partitions", before)
     with open(f"{scratch}/c/offsets/0") as f:
         meta = f.read()
-    want = spark.sparkContext.defaultParallelism
-    assert f'"spark.sql.shuffle.partitions":"{want}"' in meta
+    assert '"spark.sql.shuffle.partitions":"37"' in meta
 
 
 def test_stream_fleet_report_on_empty_archive(spark, scratch):
