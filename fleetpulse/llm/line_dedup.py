@@ -92,19 +92,28 @@ def segment_keys(line: Column, edits: int) -> Column:
     the substrings where it could hold a segment of a line as long or shorter.
     A key covers the length of the segmented line, the segment's number and text.
     """
-    size, parts, keys = F.length(line), edits + 1, []
-    for shorter in range(edits + 1):
-        length = size - shorter
-        small = F.floor(length / parts).cast("int")
-        longer = length - small * parts
-        for i in range(parts):
-            # The last segments are one character longer if the length does not divide evenly.
-            begin = small * i + F.greatest(F.lit(0), longer - (parts - i))
-            width = small + F.when(F.lit(parts - i) <= longer, 1).otherwise(0)
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                key = F.xxhash64(F.lit(i), length, F.substring(line, begin + shift + 1, width))
-                keys.append(F.struct(key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("own")))
-    return F.array(*keys)
+    parts = edits + 1
+    probes = [
+        (shorter, i, shift)
+        for shorter in range(edits + 1)
+        for i in range(parts)
+        for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)
+    ]
+    # One small expression for all probes: written out twelve times it would be too large to compile.
+    table = F.array(*[F.struct(F.lit(a).alias("shorter"), F.lit(b).alias("part"), F.lit(c).alias("shift")) for a, b, c in probes])
+
+    def key(probe: Column, length: Column, small: Column) -> Column:
+        # The last segments are one character longer if the length does not divide evenly.
+        after, longer = parts - probe["part"], length - small * parts
+        begin = small * probe["part"] + F.greatest(F.lit(0), longer - after) + probe["shift"]
+        piece = F.substring(line, begin + 1, small + F.when(after <= longer, 1).otherwise(0))
+        return F.struct(F.xxhash64(probe["part"], length, piece).alias("key"), ((probe["shorter"] == 0) & (probe["shift"] == 0)).alias("own"))
+
+    def probed(size: Column) -> Column:
+        cut = lambda probe: bound(size - probe["shorter"], lambda length: key(probe, length, (length / parts).cast("int")))
+        return F.transform(table, cut)
+
+    return bound(F.length(line), probed)
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
