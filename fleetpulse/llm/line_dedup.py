@@ -159,7 +159,9 @@ def repeats(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
     first = places.groupBy("id").agg(F.min("place").alias("place"), F.count("*").alias("n"))
     near = near_pairs(lines, first.select("id", "place"), edits, min_chars)
     origin = first.join(near, "id", "left").where("n > 1 or near is not null").select("id", F.coalesce("near", "place").alias("original"))
-    return places.join(origin, "id").where("place != original").select("place", "original")
+    # Stored first, so that the rows of a very common line can be spread over tasks.
+    found = join_measured(places, staged(origin, "repeated-lines"), ["id"], "inner", most=200_000)
+    return found.where("place != original").select("place", "original")
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
