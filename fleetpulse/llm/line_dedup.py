@@ -84,13 +84,14 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def segment_keys(line: Column, edits: int) -> Column:
-    """The pieces by which a line can meet one that is at most ``edits`` edits away.
+def segment_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """The pieces by which each line can meet one that is at most ``edits`` edits away.
 
     Cut into ``edits + 1`` segments, a line has at least one that the other has
     too, near the same place. ``own`` keys are a line's segments; the others are
     the substrings where it could hold a segment of a line as long or shorter.
-    A key covers the length of the segmented line, the segment's number and text.
+    A ``key`` covers the length of the segmented line, the segment's number and
+    text. ``lines`` has ``id`` and ``text``.
     """
     parts = edits + 1
     probes = [
@@ -99,21 +100,15 @@ def segment_keys(line: Column, edits: int) -> Column:
         for i in range(parts)
         for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)
     ]
-    # One small expression for all probes: written out twelve times it would be too large to compile.
+    # A row per probe, so that one small expression is compiled for all of them.
     table = F.array(*[F.struct(F.lit(a).alias("shorter"), F.lit(b).alias("part"), F.lit(c).alias("shift")) for a, b, c in probes])
-
-    def key(probe: Column, length: Column, small: Column) -> Column:
-        # The last segments are one character longer if the length does not divide evenly.
-        after, longer = parts - probe["part"], length - small * parts
-        begin = small * probe["part"] + F.greatest(F.lit(0), longer - after) + probe["shift"]
-        piece = F.substring(line, begin + 1, small + F.when(after <= longer, 1).otherwise(0))
-        return F.struct(F.xxhash64(probe["part"], length, piece).alias("key"), ((probe["shorter"] == 0) & (probe["shift"] == 0)).alias("own"))
-
-    def probed(size: Column) -> Column:
-        cut = lambda probe: bound(size - probe["shorter"], lambda length: key(probe, length, (length / parts).cast("int")))
-        return F.transform(table, cut)
-
-    return bound(F.length(line), probed)
+    probed = lines.select("id", "text", F.length("text").alias("size"), F.explode(table).alias("probe")).select("id", "text", "size", "probe.*")
+    length = F.col("size") - F.col("shorter")
+    small, longer, after = F.floor(length / parts).cast("int"), length % parts, parts - F.col("part")
+    # The last segments are one character longer if the length does not divide evenly.
+    begin = small * F.col("part") + F.greatest(F.lit(0), longer - after) + F.col("shift")
+    piece = F.substring("text", begin + 1, small + F.when(after <= longer, 1).otherwise(0))
+    return probed.select("id", F.xxhash64("part", length, piece).alias("key"), ((F.col("shorter") == 0) & (F.col("shift") == 0)).alias("own"))
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -130,7 +125,7 @@ def near_pairs(lines: DataFrame, first: DataFrame, edits: int, min_chars: int) -
     lines is spread over tasks; a row leaves only for a line that repeats another.
     """
     long = lines.where(F.length("text") >= min_chars)
-    keys = long.select("id", F.explode(segment_keys(F.col("text"), edits)).alias("of")).select("id", "of.key", "of.own")
+    keys = segment_keys(long, edits)
     shared = keys.groupBy("key").agg(F.min("id.x").alias("low"), F.max("id.x").alias("high"), F.max("own").alias("has_own")).where("has_own and low != high")
     members = staged(join_measured(keys, staged(shared.select("key"), "shared-segments"), ["key"], "inner").groupBy("key", "id").agg(F.max("own").alias("own")), "segment-members")
     wanted = staged(members.select("id").distinct(), "candidate-lines")
