@@ -102,12 +102,15 @@ def segment_keys(lines: DataFrame, edits: int) -> DataFrame:
     ]
     # A row per probe, so that one small expression is compiled for all of them.
     table = F.array(*[F.struct(F.lit(a).alias("shorter"), F.lit(b).alias("part"), F.lit(c).alias("shift")) for a, b, c in probes])
-    probed = lines.select("id", "text", F.length("text").alias("size"), F.explode(table).alias("probe")).select("id", "text", "size", "probe.*")
+    sized = lines.select("id", "text", F.length("text").alias("size"), F.col("text").cast("binary").alias("data"))
+    probed = sized.select("*", F.explode(table).alias("probe")).select("id", "text", "data", "size", "probe.*")
     length = F.col("size") - F.col("shorter")
     small, longer, after = F.floor(length / parts).cast("int"), length % parts, parts - F.col("part")
     # The last segments are one character longer if the length does not divide evenly.
-    begin = small * F.col("part") + F.greatest(F.lit(0), longer - after) + F.col("shift")
-    piece = F.substring("text", begin + 1, small + F.when(after <= longer, 1).otherwise(0))
+    begin = small * F.col("part") + F.greatest(F.lit(0), longer - after) + F.col("shift") + 1
+    width = small + F.when(after <= longer, 1).otherwise(0)
+    # With one byte a character, a piece is found without counting the characters before it.
+    piece = F.when(F.length("data") == F.col("size"), F.substring("data", begin, width)).otherwise(F.substring("text", begin, width).cast("binary"))
     return probed.select("id", F.xxhash64("part", length, piece).alias("key"), ((F.col("shorter") == 0) & (F.col("shift") == 0)).alias("own"))
 
 
