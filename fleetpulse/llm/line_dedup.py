@@ -11,6 +11,8 @@ from fleetpulse.llm.texts import ROW_KEY, drop_lines, join_measured, staged, wit
 
 #: Lines of one group that are compared by one row of the plan.
 BLOCK = 64
+#: Width of a class of line lengths, in edits. Wider classes need fewer keys and let more lines meet.
+LENGTHS = 4
 #: Place of a line in the table: by document, then by line.
 PLACE = ("doc_id is null", "doc_id", *ROW_KEY, "line")
 
@@ -87,31 +89,30 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 def segment_keys(lines: DataFrame, edits: int) -> DataFrame:
     """The pieces by which each line can meet one that is at most ``edits`` edits away.
 
-    Cut into ``edits + 1`` segments, a line has at least one that the other has
-    too, near the same place. ``own`` keys are a line's segments; the others are
-    the substrings where it could hold a segment of a line as long or shorter.
-    A ``key`` covers the length of the segmented line, the segment's number and
-    text. ``lines`` has ``id`` and ``text``.
+    A line has ``edits + 1`` segments, the first half placed from its start, the
+    rest from its end. Of two lines that are near, one segment is untouched, with
+    as many edits before it as segments, and the remaining edits after it at most.
+    So the other line has it at the same place, or moved by no more than the
+    smaller of these numbers. ``own`` keys are a line's segments, the others the
+    pieces that could be one of another line.
+
+    Lines meet only within a class of lengths, ``LENGTHS`` times ``edits`` wide. A
+    line near the lower end of its class has the keys of the class below as well.
+    ``lines`` has ``id`` and ``text``.
     """
-    parts = edits + 1
-    probes = [
-        (shorter, i, shift)
-        for shorter in range(edits + 1)
-        for i in range(parts)
-        for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)
-    ]
+    parts, span = edits + 1, LENGTHS * max(edits, 1)
+    probes = [(below, i, shift) for below in (False, True) for i in range(parts) for shift in range(-min(i, edits - i), min(i, edits - i) + 1)]
     # A row per probe, so that one small expression is compiled for all of them.
-    table = F.array(*[F.struct(F.lit(a).alias("shorter"), F.lit(b).alias("part"), F.lit(c).alias("shift")) for a, b, c in probes])
+    table = lambda below: F.array(*[F.struct(F.lit(i).alias("part"), F.lit(s).alias("shift"), F.lit(b).alias("below")) for b, i, s in probes if below or not b])
     sized = lines.select("id", "text", F.length("text").alias("size"), F.col("text").cast("binary").alias("data"))
-    probed = sized.select("*", F.explode(table).alias("probe")).select("id", "text", "data", "size", "probe.*")
-    length = F.col("size") - F.col("shorter")
-    small, longer, after = F.floor(length / parts).cast("int"), length % parts, parts - F.col("part")
-    # The last segments are one character longer if the length does not divide evenly.
-    begin = small * F.col("part") + F.greatest(F.lit(0), longer - after) + F.col("shift") + 1
-    width = small + F.when(after <= longer, 1).otherwise(0)
+    probed = sized.select("*", F.explode(F.when(F.col("size") % span < edits, table(True)).otherwise(table(False))).alias("probe")).select("id", "text", "data", "size", "probe.*")
+    base = F.col("size") - F.col("size") % span - F.when(F.col("below"), span).otherwise(0)
+    width = F.floor(base / parts).cast("int")
+    place = F.when(F.col("part") <= edits - F.col("part"), width * F.col("part")).otherwise(F.col("size") - width * (parts - F.col("part")))
+    begin = place + F.col("shift") + 1
     # With one byte a character, a piece is found without counting the characters before it.
     piece = F.when(F.length("data") == F.col("size"), F.substring("data", begin, width)).otherwise(F.substring("text", begin, width).cast("binary"))
-    return probed.select("id", F.xxhash64("part", length, piece).alias("key"), ((F.col("shorter") == 0) & (F.col("shift") == 0)).alias("own"))
+    return probed.select("id", F.xxhash64("part", base, piece).alias("key"), (F.col("shift") == 0).alias("own"))
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
