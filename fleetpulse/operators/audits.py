@@ -82,17 +82,19 @@ def duplicate_reading_members(archive: DataFrame) -> DataFrame:
 
     Groups are found as in :func:`duplicate_readings`, then their members are
     joined back on the content hash and null-safe equality of all 16
-    columns. No group is ever gathered into one row, so a reading redelivered
-    a huge number of times stays spread over tasks (AQE splits a skewed join
-    key).
+    columns. No group is ever gathered into one row. Groups are counted on the
+    columns and not on the hash, so that the semi-join is followed by a shuffle
+    of partial counts; AQE can then split both joins where one reading was
+    redelivered very often.
     """
     cols = list(READING_NAMES)
     hashed = archive.select("id", *cols, F.xxhash64(*[F.col(c) for c in cols]).alias("_h"))
     candidates = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
     groups = (
-        hashed.join(candidates, "_h", "left_semi").groupBy("_h", *cols)
+        hashed.join(candidates, "_h", "left_semi").groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_copies"), F.min("id").alias("first_id"))
         .filter(F.col("_copies") > 1)
+        .withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
     )
     g = groups.alias("g")
     m = hashed.alias("m")

@@ -156,7 +156,7 @@ def document_rejects(feed: DataFrame, with_body: bool = False) -> DataFrame:
         .when(~is_json_object(body), F.lit("not_json"))
         .when(V.id_value(V.text(v, "$.refund_id")).isNull() | rid.isNull() | F.is_variant_null(rid),
               F.lit("bad_refund_id"))
-        .when(V.amount(amt, "decimal(38,2)").isNull(), F.lit("bad_amount"))
+        .when(~V.is_amount(amt), F.lit("bad_amount"))
     )
     cols = ["feed_offset", "reason", *(["body"] if with_body else [])]
     return feed.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(*cols)
@@ -217,8 +217,18 @@ def constraint_counts(rows: DataFrame) -> DataFrame:
 def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Target rows whose key the source lacks (or null), unchanged, plus every source row."""
     keys = source.select(key).filter(F.col(key).isNotNull()).distinct()
-    kept = target.join(keys, target[key].eqNullSafe(keys[key]), "left_anti")
-    return kept.unionByName(source.select(*target.columns))
+    # Rows without a key match nothing; in the join they would all meet in one task.
+    kept = target.filter(F.col(key).isNotNull()).join(keys, key, "left_anti").select(*target.columns)
+    return kept.unionByName(target.filter(F.col(key).isNull())).unionByName(source.select(*target.columns))
+
+
+def folded(name: str) -> Column:
+    """A text column without outer blanks, each character in lower case by itself.
+
+    ``lower`` alone treats two capitals by context or as two characters: a sigma
+    at the end of a word, and the dotted I.
+    """
+    return F.lower(F.translate(F.regexp_replace(name, r"^\s+|\s+$", ""), "Σİ", "σi"))
 
 
 def refunds_by_reason_monthly(records: DataFrame) -> DataFrame:
@@ -227,7 +237,7 @@ def refunds_by_reason_monthly(records: DataFrame) -> DataFrame:
         records.distinct()
         .select(
             F.trunc(F.to_date("refund_date"), "month").alias("month"),
-            F.lower(F.regexp_replace("reason", r"^\s+|\s+$", "")).alias("reason"),
+            folded("reason").alias("reason"),
             "amount_refunded",
         )
         .groupBy("month", "reason")
@@ -280,7 +290,7 @@ def customer_duplicates(customers: DataFrame) -> DataFrame:
     """E-mail addresses (trimmed, lower-cased) used by two or more customer ids."""
     return (
         customers.filter(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
-        .select(F.lower(F.regexp_replace("email", r"^\s+|\s+$", "")).alias("email"), "customer_id")
+        .select(folded("email").alias("email"), "customer_id")
         .distinct()
         .groupBy("email")
         .agg(F.sort_array(F.collect_list("customer_id")).alias("customer_ids"), F.count(F.lit(1)).alias("customers"))
@@ -297,7 +307,7 @@ def customer_duplicate_members(customers: DataFrame) -> DataFrame:
     """
     pairs = (
         customers.filter(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
-        .select(F.lower(F.regexp_replace("email", r"^\s+|\s+$", "")).alias("email"), "customer_id")
+        .select(folded("email").alias("email"), "customer_id")
         .distinct()
     )
     shared = pairs.groupBy("email").agg(F.count(F.lit(1)).alias("_ids")).filter(F.col("_ids") >= 2).select("email")
@@ -514,10 +524,9 @@ SELECT feed_offset,
             WHEN o IS NULL THEN 'not_json'
             WHEN rid IS NULL OR NOT regexp_full_match(rid, '[0-9]+') OR TRY_CAST(rid AS BIGINT) IS NULL
               THEN 'bad_refund_id'
-            WHEN TRY_CAST(round(CASE
-                   WHEN amt_type IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(amt AS DECIMAL(38,18))
-                   WHEN amt_type = 'VARCHAR' AND regexp_full_match(amt, '-?[0-9]+(\.[0-9]+)?')
-                     THEN TRY_CAST(amt AS DECIMAL(38,18)) END, 2) AS DECIMAL(38,2)) IS NULL THEN 'bad_amount'
+            WHEN NOT coalesce(amt_type IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+                              OR (amt_type = 'VARCHAR' AND regexp_full_match(amt, '-?[0-9]+(\.[0-9]+)?')), false)
+              THEN 'bad_amount'
        END AS reason
 FROM v WHERE reason IS NOT NULL
 """

@@ -115,6 +115,6 @@ def refund_customer_duplicate_members(spark: SparkSession, tables_dir: str) -> D
     return R.customer_duplicate_members(read_table(spark, tables_dir, "refund_customers"))
 
 
-def refund_documents_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refund_documents_build(spark: SparkSession, tables_dir: str, decimals_as_double: bool = False) -> DataFrame:
     """One nested JSON document per refund, assembled from the four extracts."""
-    return R.build_documents(**_extracts(spark, tables_dir))
+    return R.build_documents(**_extracts(spark, tables_dir), decimals_as_double=decimals_as_double)

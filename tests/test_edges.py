@@ -407,3 +407,13 @@ def test_fault_scores_are_null_without_every_feature(spark, sf001, scratch):
             assert scores[(m["partition"], m["offset"])] is None
         else:
             assert scores[(m["partition"], m["offset"])] is not None
+
+
+def test_one_date_is_replaced_alone(spark, sf0001, scratch):
+    whole = archive_jobs.archive_daily_partitions(spark, sf0001, output=f"{scratch}/daily")
+    days = {r["event_date"]: r["count"] for r in whole.groupBy("event_date").count().collect()}
+    day = max(d for d in days if d)
+    one = archive_jobs.archive_daily_partitions(spark, sf0001, output=f"{scratch}/one", date=str(day))
+    assert one.count() == days[day]
+    again = archive_jobs.archive_daily_partitions(spark, sf0001, output=f"{scratch}/daily", date=str(day))
+    assert {r["event_date"]: r["count"] for r in again.groupBy("event_date").count().collect()} == days

@@ -8,6 +8,7 @@ import decimal
 import json
 import re
 
+from fleetpulse.operators.refunds import customer_duplicates, document_rejects
 from fleetpulse.plans import refunds as refund_jobs
 from tests import brute as B
 from tests.compare import assert_same_rows
@@ -229,3 +230,20 @@ def test_documents_build_round_trips_through_the_loader(spark, odd):
     pointed = (R._one_per_key(tables["refunds"], "refund_id").select("transaction_id")
                .filter(F.col("transaction_id").isNotNull()).distinct())
     assert_same_rows(R.transaction_table(feed).collect(), pointed.join(one_tx, "transaction_id", "left").collect())
+
+
+def test_addresses_match_character_by_character(spark):
+    """Made-up addresses: a capital sigma at the end of a word, and a dotted capital I."""
+    rows = [(1, " ΟΔΟΣ@X "), (2, "οδοσ@x"), (3, "İ@x"), (4, "i@x"), (5, "ı@x")]
+    customers = spark.createDataFrame(rows, "customer_id bigint, email string")
+    got = {r["email"]: r["customer_ids"] for r in customer_duplicates(customers).collect()}
+    assert got == {"οδοσ@x": [1, 2], "i@x": [3, 4]}
+
+
+def test_long_plain_amounts_are_no_rejects(spark):
+    """Made-up documents: amounts with more digits than a money column holds, and one that is no amount."""
+    amounts = ['"123456789012345678901234.5"', "12", '"1e3"', "null"]
+    bodies = [(k, f'{{"refund_id": "{k}", "amount_refunded": {a}}}') for k, a in enumerate(amounts)]
+    feed = spark.createDataFrame(bodies, "feed_offset bigint, body string")
+    got = {r["feed_offset"]: r["reason"] for r in document_rejects(feed).collect()}
+    assert got == {2: "bad_amount", 3: "bad_amount"}
