@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.texts import ROW_KEY, drop_lines, join_measured, staged, with_row_key
+from fleetpulse.llm.texts import ROW_KEY, drop_lines, full_lines, join_measured, staged, with_row_key, without_lines
 
 #: Lines of one group that are compared by one row of the plan.
 BLOCK = 64
@@ -182,13 +182,50 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
     )
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, most: float = 0.5) -> DataFrame:
+def word_runs(text: Column, width: int = 5) -> Column:
+    """Hashes of the different runs of ``width`` words in a text, in lower case; a shorter text is one run."""
+    words = F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    starts = lambda w: F.sequence(F.lit(1), F.greatest(F.size(w) - width + 1, F.lit(1)))
+    return F.array_distinct(bound(words, lambda w: F.transform(starts(w), lambda k: F.hash(F.slice(w, k, width)))))
+
+
+def whole_copies(keyed: DataFrame, dropped: DataFrame, most: float, likeness: float) -> DataFrame:
+    """``ROW_KEY`` of the documents in ``dropped`` that are near duplicates of one earlier document.
+
+    ``dropped`` has ``ROW_KEY``, ``lines`` and ``other``, the key of the document
+    that has most of these lines first. Only documents that would lose more than
+    the share ``most`` of their lines are compared, each with what is left of
+    its ``other``.
+    """
+    sizes = keyed.select(*ROW_KEY, full_lines(F.col("text")).alias("n"))
+    likely = dropped.where("other is not null").join(sizes, list(ROW_KEY)).where(F.size("lines") > most * F.col("n"))
+    likely = staged(likely.select(*ROW_KEY, "other"), "likely-copies")
+    firsts = likely.select("other.*").distinct().join(dropped.select(*ROW_KEY, "lines"), list(ROW_KEY), "left")
+    sides = staged(likely.unionByName(firsts, allowMissingColumns=True), "compared-documents")
+    texts = join_measured(keyed.select(*ROW_KEY, "text"), sides, list(ROW_KEY), "inner")
+    left = F.when(F.col("lines").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("lines")))
+    runs = staged(texts.select(*ROW_KEY, "other", word_runs(left).alias("runs")), "word-runs")
+    first = runs.where("other is null").select(F.struct(*ROW_KEY).alias("other"), F.col("runs").alias("first"))
+    pairs = runs.where("other is not null").join(first, "other").withColumn("common", F.size(F.array_intersect("runs", "first")))
+    return pairs.where(F.col("common") >= likeness * (F.size("runs") + F.size("first") - F.col("common"))).select(*ROW_KEY)
+
+
+def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, most: float = 0.5, likeness: float = 0.8) -> DataFrame:
     """The documents without lines that repeat an earlier one; columns as in ``docs``.
 
-    A document of which more than the share ``most`` of its lines would go is a
-    copy as a whole. It stays complete, for document-level deduplication to judge.
+    A document stays complete, for document-level deduplication to judge, if it
+    is a copy as a whole: more than the share ``most`` of its lines would go, and
+    its runs of five words have a Jaccard similarity of at least ``likeness``
+    with those of one earlier document. All others lose every repeated line; a
+    document of which nothing is left goes.
     """
     keyed = with_row_key(docs)
-    found = repeats(keyed, edits, min_chars).select(F.col("place.p2").alias(ROW_KEY[0]), F.col("place.p3").alias(ROW_KEY[1]), F.col("place.p4").alias("line"))
-    lines = found.groupBy(*ROW_KEY).agg(F.collect_list("line").alias("lines"))
-    return drop_lines(keyed, lines, most=most)
+    key = lambda place: F.struct(F.col(f"{place}.p2").alias(ROW_KEY[0]), F.col(f"{place}.p3").alias(ROW_KEY[1]))
+    found = repeats(keyed, edits, min_chars).select(key("place").alias("doc"), F.col("place.p4").alias("line"), key("original").alias("other"), F.struct("original.p0", "original.p1").alias("rank"))
+    shared = found.groupBy("doc", "other", "rank").agg(F.collect_list("line").alias("lines"))
+    # The earliest of the documents that share most lines, other than the document itself.
+    nearest = F.min(F.when(F.col("doc") != F.col("other"), F.struct((-F.size("lines")).alias("n"), "rank", "other")))["other"]
+    dropped = shared.groupBy("doc").agg(F.flatten(F.collect_list("lines")).alias("lines"), nearest.alias("other"))
+    dropped = staged(dropped.select("doc.*", "lines", "other"), "dropped-lines")
+    copies = staged(whole_copies(keyed, dropped, most, likeness), "whole-copies")
+    return drop_lines(keyed, join_measured(dropped, copies, list(ROW_KEY), "left_anti"))

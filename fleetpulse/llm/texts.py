@@ -96,18 +96,28 @@ def join_measured(big: DataFrame, small: DataFrame, on: list[str], how: str, mos
     return big.join(F.broadcast(small) if small.count() <= most else small, on, how)
 
 
-def drop_lines(docs: DataFrame, dropped: DataFrame, how: str = "left", most: float = 1.0) -> DataFrame:
+def without_lines(text: Column, lines: Column) -> Column:
+    """A text without the lines of the given numbers, counted from 0."""
+    return F.array_join(F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains(lines, i)), "\n")
+
+
+def full_lines(text: Column) -> Column:
+    """How many lines of a text are not blank."""
+    return F.size(F.filter(F.split(text, "\n", -1), lambda x: F.trim(x) != ""))
+
+
+def drop_lines(docs: DataFrame, dropped: DataFrame, how: str = "left") -> DataFrame:
     """Take lines out of the texts of keyed ``docs`` and set ``n_chars`` anew.
 
-    ``dropped`` has ``ROW_KEY`` and ``lines``, an array of line numbers from 0
-    or null. Documents it does not name stay as they are, or go if ``how`` is
-    ``inner``. So do documents that would lose more than the share ``most`` of
-    their lines with text. The key columns are removed.
+    ``dropped`` has ``ROW_KEY`` and ``lines``, an array of numbers of lines with
+    text, from 0, or null. Documents it does not name stay as they are, or go if
+    ``how`` is ``inner``. Documents that lose all their lines with text go as
+    well. The key columns are removed.
     """
-    full = F.size(F.filter(F.split("text", "\n", -1), lambda x: F.trim(x) != ""))
-    whole = F.col("_place_lines").isNull() | (F.size("_place_lines") > most * full)
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_place_lines", i)), "\n")
     joined = docs.join(dropped.select(*ROW_KEY, F.col("lines").alias("_place_lines")), list(ROW_KEY), how)
+    whole = F.col("_place_lines").isNull()
+    joined = joined.where(whole | (F.size("_place_lines") < full_lines(F.col("text"))))
+    kept = without_lines(F.col("text"), F.col("_place_lines"))
     changes = {"text": F.when(whole, F.col("text")).otherwise(kept)}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.when(whole, F.col("n_chars")).otherwise(F.length(kept).cast(docs.schema["n_chars"].dataType))

@@ -108,3 +108,15 @@ def test_dropping_lines_keeps_whole_copies_and_odd_rows(make_docs, odd_docs):
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()
     plan = line_dedup.repeated_lines(odd_docs.withColumn("text", F.lower("text")))._jdf.queryExecution().toString()
     assert not any(name in plan for name in ("Python", "Pandas", "Arrow"))
+
+
+def test_only_copies_of_one_document_keep_repeated_lines(make_docs):
+    """Most lines of documents 4 and 5 come from several others; document 6 is a near copy of the first."""
+    rng = random.Random(9)
+    sources = [[words(rng, 12) for _ in range(10)] for _ in range(4)]
+    own = [words(rng, 12) for _ in range(3)]
+    mixed = [s[0] for s in sources]
+    near = sources[0][:9] + [words(rng, 12)]
+    docs = make_docs(["\n".join(lines) for lines in [*sources, mixed + own, mixed, near, sources[1][:3] + own[:1] + ["new here"]]])
+    got = {r["doc_id"]: r["text"].split("\n") for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {**dict(enumerate(sources)), 4: own, 6: near, 7: ["new here"]}
