@@ -8,13 +8,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.hashing import FOLDED, IS_SPACE, HashedText, Powers, runs
-from fleetpulse.llm.texts import ROW_KEY, drop_lines, map_texts, staged, with_row_key
+from fleetpulse.llm.hashing import FOLDED, IS_SPACE, HashedText, Powers, mix, runs
+from fleetpulse.llm.texts import ROW_KEY, drop_lines, join_measured, map_texts, staged, with_row_key
 
 IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
+#: Odd multipliers, one for each order in which the lines of a document are ranked.
+ORDERS = np.random.default_rng(3).integers(0, 1 << 63, 4, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,"
-    " family bigint, hashes array<bigint>, sizes array<int>"
+    " lowest array<bigint>, second array<bigint>, hashes array<bigint>, sizes array<int>"
 )
 
 
@@ -43,15 +45,29 @@ def repeated_words(words: np.ndarray, width: int = 5) -> int:
     return int((np.cumsum(edges) > 0).sum())
 
 
+def lowest_lines(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the second of a document's different lines in each of ``ORDERS``; 0 where there is none.
+
+    Copies of a document have the same ones, and near copies mostly.
+    """
+    ranked = np.zeros((2, len(ORDERS)), dtype=np.uint64)
+    if len(hashes):
+        values = mix(hashes[None, :] * ORDERS[:, None])
+        first = values.argmin(1)
+        ranked[0] = hashes[first]
+        if len(hashes) > 1:
+            values[np.arange(len(ORDERS)), first] = np.iinfo(np.uint64).max
+            ranked[1] = hashes[values.argmin(1)]
+    return ranked[0].view(np.int64), ranked[1].view(np.int64)
+
+
 def measure(text: str) -> tuple:
     """The values of ``MEASURES`` for one text.
 
     ``hashes`` and ``sizes`` hold, line by line, the hash of the normalised line
     (case and amount of white space do not matter, and all digits are alike; 0
-    for a line without a word) and its number of words. ``family`` is the
-    smallest hash among the longer lines, with half the words of the longest at
-    least. Copies of a document share it, most near copies too, and short
-    notices do not set it.
+    for a line without a word) and its number of words. ``lowest`` and ``second``
+    are described at :func:`lowest_lines`.
     """
     hashed = HashedText(text)
     data, words = hashed.data, hashed.words()
@@ -68,26 +84,34 @@ def measure(text: str) -> tuple:
     lines = hashes.view(np.int64)
     solid = data[~IS_SPACE[data]]
     characters = int(((solid & 0xC0) != 0x80).sum())
-    family = int(lines[2 * sizes >= sizes.max()].min()) if len(words) else 0
-    return len(words), characters, int(IS_SYMBOL[data].sum()), again, repeated_words(words), family, lines, sizes.astype(np.int32)
+    lowest, second = lowest_lines(np.unique(hashes[full]))
+    return len(words), characters, int(IS_SYMBOL[data].sum()), again, repeated_words(words), lowest, second, lines, sizes.astype(np.int32)
 
 
 def measured(docs: DataFrame) -> DataFrame:
     """One stored row per document: its key, ``doc_id``, ``host`` and measures, without the text."""
     columns = {**{c: c for c in ROW_KEY}, "doc_id": "doc_id", "host": F.coalesce("source", F.lit(""))}
-    return staged(map_texts(with_row_key(docs), columns, MEASURES, lambda: lambda texts: [list(v) for v in zip(*map(measure, texts))] or [[]] * 8), "line-measures")
+    return staged(map_texts(with_row_key(docs), columns, MEASURES, lambda: lambda texts: [list(v) for v in zip(*map(measure, texts))] or [[]] * 9), "line-measures")
 
 
 def boilerplate(measures: DataFrame, limits: LineLimits) -> DataFrame:
     """The ``host`` and ``hash`` of every line above the limits.
 
-    Documents count once per family, so that the copies of one document do
-    not make all of its lines look like boilerplate.
+    Copies of one document count once, so that they do not make all of its lines
+    look like boilerplate. What tells the documents with a line apart is the
+    first of their *other* lines in a random order, so the line itself never
+    does. Another shared line can be first in many of them, but hardly in all
+    ``ORDERS``; the order that tells most documents apart counts.
     """
-    lines = measures.select("host", "family", F.explode(F.array_distinct("hashes")).alias("hash")).where("hash != 0")
-    spread = lines.distinct().groupBy("host", "hash").agg(F.count("*").alias("documents")).where(F.col("documents") > limits.min_documents)
-    hosts = measures.select("host", "family").distinct().groupBy("host").agg(F.count("*").alias("all_documents"))
-    return spread.join(hosts, "host").where(F.col("documents") > limits.max_share * F.col("all_documents")).select("host", "hash")
+    lines = measures.select("host", "lowest", "second", F.explode(F.array_distinct("hashes")).alias("hash")).where("hash != 0")
+    common = staged(lines.groupBy("host", "hash").count().where(F.col("count") > limits.min_documents).select("host", "hash"), "common-lines")
+    others = F.zip_with("lowest", "second", lambda one, two: F.when(one == F.col("hash"), two).otherwise(one))
+    told = join_measured(lines, common, ["host", "hash"], "inner").select("host", "hash", F.posexplode(others).alias("order", "other")).distinct()
+    spread = told.groupBy("host", "hash", "order").count().groupBy("host", "hash").agg(F.max("count").alias("documents"))
+    firsts = measures.select("host", F.posexplode("lowest").alias("order", "line")).distinct()
+    hosts = firsts.groupBy("host", "order").count().groupBy("host").agg(F.max("count").alias("all_documents"))
+    above = (F.col("documents") > limits.min_documents) & (F.col("documents") > limits.max_share * F.col("all_documents"))
+    return spread.join(hosts, "host").where(above).select("host", "hash")
 
 
 def judged(measures: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
@@ -105,7 +129,7 @@ def judged(measures: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     depleted = (F.col("n_removed_words") > 0) & ((left < limits.min_words) | (left < limits.min_left * F.col("n_words")))
     return (
-        measures.drop("hashes", "sizes", "family", "host")
+        measures.drop("hashes", "sizes", "lowest", "second", "host")
         .join(removed, list(ROW_KEY), "left")
         .withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)))
         .withColumn("base_failed", failed)
