@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 
 from fleetpulse.llm.texts import map_texts
 
-#: Words of which every known sentence has at least one.
-HINTS = ("licen", "copyright", "permission", "warrant", "redistribut", "rights reserved", "public domain", "spdx", "as is", "liable")
+#: Beginnings of single words of which every known sentence has at least one, so that line breaks and marks between words do not matter.
+HINTS = re.compile(r"\b(?:licen|copyright|permission|redistribut|reserved|provided|liable|endorse|domain|spdx|gnu|cc|creative)")
 
 #: Known licence sentences, normalised: lower case, no punctuation but dots inside numbers, single blanks.
 #: Each identifier is followed by the pattern that a whole sentence must match.
@@ -78,6 +78,8 @@ GAP = 8
 TERMS = {"noncommercial": "NC", "non commercial": "NC", "sharealike": "SA", "share alike": "SA", "noderivatives": "ND", "noderivs": "ND"}
 
 PATTERNS = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
+#: An SPDX tag is a sentence by itself, from its name to the end of the licence expression.
+TAG = re.compile(r"(?i)(\bspdx-license-identifier:[ \t]*\(*[\w.+-]*\w\+?(?:[ \t)]+(?:and|or|with)[ \t(]+[\w.+-]*\w\+?)*\)*)")
 #: Sentences end at . ! ? ; : before white space, at blank lines, and at line ends before a capital or a mark.
 BREAK = re.compile(r"(?<=[.!?;:])\s+|\n\s*\n|\n(?=\s*(?:[A-Z(*#/-]|SPDX))")
 NOISE = re.compile(r"(?<!\d)\.|\.(?!\d)|[^\w.+]+")
@@ -87,10 +89,17 @@ def normalise(sentence: str) -> str:
     return " ".join(NOISE.sub(" ", sentence.lower()).split())
 
 
+def sentences(text: str) -> list[str]:
+    """The sentences of a text in order, SPDX tags among them."""
+    return [s for k, part in enumerate(TAG.split(text)) for s in ([part] if k % 2 else BREAK.split(part))]
+
+
 def identify(sentence: str) -> tuple[str, dict] | None:
     """The identifier of a known sentence and what it names, or None."""
+    if TAG.fullmatch(sentence):
+        return "spdx", {"written": " ".join(sentence.split(":", 1)[1].split())}
     text = normalise(sentence)
-    if not any(h in text for h in HINTS + ("gnu", "cc", "bsd", "apache", "this file", "mozilla")):
+    if not HINTS.search(text):
         return None
     for name, pattern in PATTERNS:
         if found := pattern.fullmatch(text):
@@ -108,16 +117,15 @@ def licence_name(name: str, named: dict) -> str:
     if version and "." not in version and not name.startswith("BSD"):
         version += ".0"
     tail = f"-{version}" if version else ""
-    spdx = named.get("name", "").replace(" ", "-").upper()
+    spdx = named.get("written") or named.get("name", "").replace(" ", "-").upper()
     return name.format(version=tail + "-Clause" * bool(tail and name.startswith("BSD")), kind=kind, name=spdx)
 
 
 def scan(text: str) -> tuple[list[str], list[str]]:
     """The licences of a text in order of appearance, and the identifiers of its licence sentences."""
-    low = text.lower()
-    if not any(h in low for h in HINTS):
+    if not HINTS.search(text.lower()):
         return [], []
-    found = [(k, *hit) for k, s in enumerate(BREAK.split(text)) if (hit := identify(s))]
+    found = [(k, *hit) for k, s in enumerate(sentences(text)) if (hit := identify(s))]
     licences, at = [], 0
     while at < len(found):
         for name, rule in RULES:
