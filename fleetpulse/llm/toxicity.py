@@ -17,6 +17,9 @@ WIDTH = 8
 GRAMS = (3, 4, 5)
 #: Words whose embeddings are averaged; a document scores as its most toxic window.
 WINDOW = 32
+#: Characters of the longest word that is taken as a whole. Longer ones, such as prose written without blanks,
+#: become pieces of ``PIECE`` characters, one every ``STEP``, which count as words.
+LONGEST, PIECE, STEP = 48, 24, 12
 EDGES = ".,;:!?\"'()[]{}<>|*#$%&-_"
 #: Labelled documents used for training, at most, of each class.
 TRAINING_ROWS = 4_000
@@ -35,7 +38,7 @@ class ToxicityModel(NamedTuple):
 
 def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of each word's n-grams and of the word itself, and the word each belongs to."""
-    marked = [f"<{w[:100]}>" for w in words]
+    marked = [f"<{w}>" for w in words]
     codes = np.frombuffer("".join(marked).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
     lengths = np.fromiter(map(len, marked), dtype=np.int64, count=len(marked))
     owner = np.repeat(np.arange(len(marked)), lengths)
@@ -63,9 +66,16 @@ def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return (h >> np.uint64(47)).astype(np.int64)[order], owner[order]
 
 
+def pieces(word: str) -> list[str]:
+    """The word itself, or the overlapping pieces of an overlong one, which together hold all its n-grams."""
+    if len(word) <= LONGEST:
+        return [word]
+    return [word[k : k + PIECE] for k in range(0, len(word) - PIECE + STEP, STEP)]
+
+
 def words_of(text: str) -> list[str]:
-    """Lower-case words without the punctuation around them; a word repeated at once counts once."""
-    words = [w.strip(EDGES) for w in WORDS.findall(text.lower())]
+    """Lower-case words without the punctuation around them, overlong ones in pieces; a word repeated at once counts once."""
+    words = [piece for w in WORDS.findall(text.lower()) for piece in pieces(w.strip(EDGES))]
     return [w for w, before in zip(words, [None, *words]) if w != before]
 
 
