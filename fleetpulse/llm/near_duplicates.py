@@ -1,4 +1,4 @@
-"""Near-duplicate documents: a MinHash LSH forest proposes groups, shared word runs decide."""
+"""Near-duplicate documents: MinHash bands propose groups, shared word runs decide."""
 
 from __future__ import annotations
 
@@ -21,8 +21,8 @@ COLUMNS = 4096
 def prefix_length(threshold: float, recall: float) -> int:
     """The longest label prefix that still finds pairs at ``threshold`` with the wanted recall.
 
-    Labels are first matched in full. Each shorter prefix lets more pairs meet
-    in one of the tries; the search stops where enough of them do.
+    It follows from the threshold alone and holds for all texts, so each label
+    is one band of that many minimum hashes.
     """
     for depth in range(DEPTH, 1, -1):
         if 1 - (1 - threshold**depth) ** TREES >= recall:
