@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetpulse.llm.hashing import EXACT, IS_SPACE, part_hashes, prefix_sums
-from fleetpulse.llm.texts import ROW_KEY, staged, with_row_key
+from fleetpulse.llm.texts import ROW_KEY, column, staged, with_row_key
 
 #: Classes, the first of which holds the end of a text alone.
 CLASSES = 96
@@ -280,8 +280,7 @@ def score_texts(docs: DataFrame, model: ClassModel, columns: dict[str, Column |
     to meet its count.
     """
     keyed = with_row_key(docs)
-    names = [*ROW_KEY, *columns]
-    kept = keyed.select(*ROW_KEY, *[(F.col(f"`{c}`") if isinstance(c, str) else c).alias(n) for n, c in columns.items()], F.coalesce("text", F.lit("")).alias("_place_text"))
+    kept = keyed.select(*ROW_KEY, *[(column(c) if isinstance(c, str) else c).alias(f"_place_{k}") for k, c in enumerate(columns.values())], F.coalesce("text", F.lit("")).alias("_place_text"))
     shared = docs.sparkSession.sparkContext.broadcast(model._replace(counts=None))
     added = "_place_tokens bigint, _place_known bigint, _place_base double, _place_score double, _place_words array<bigint>, _place_times array<int>, _place_classes array<int>"
 
@@ -306,7 +305,7 @@ def score_texts(docs: DataFrame, model: ClassModel, columns: dict[str, Column |
     )
     total = lambda own, other: F.col(own) + F.coalesce(other, F.lit(0))
     return found.join(sums, list(ROW_KEY), "left").select(
-        *[f"`{n}`" for n in names[len(ROW_KEY) :]],
+        *[F.col(f"_place_{k}").alias(name) for k, name in enumerate(columns)],
         F.col("_place_tokens").alias("n_tokens"),
         total("_place_known", "known").alias("n_known"),
         F.lit(model.tokens).cast("bigint").alias("train_tokens"),

@@ -7,10 +7,10 @@ from collections.abc import Iterable
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.texts import ROW_KEY, WORD_PATTERN, staged, with_row_key
+from fleetpulse.llm.texts import ROW_KEY, WORD_PATTERN, columns_of, staged, with_copies, with_row_key
 
 #: Documents that one task rounds together.
 BLOCK = 4096
@@ -22,20 +22,34 @@ NEARLY = 1e-9
 STATE = "_place_file bigint, _place_row bigint, source string, size bigint, tie bigint, block bigint, copies int, part double"
 
 
-def target_sizes(sizes: dict[str | None, int], weights: dict[str | None, float]) -> dict[str | None, float]:
-    """Share the sum of ``sizes`` among the sources by weight, up to ``MOST_COPIES`` times each one's size.
+def numbered_sources(sizes: DataFrame) -> DataFrame:
+    """Add ``weight``: 1, 2, 3, repeating, for the sources by code point, null last.
 
-    What a source cannot take is shared again by weight among the others, until none is above its limit.
+    Each range of sources is numbered by itself, after the number of those before it.
     """
-    targets, left, open_ = {s: 0.0 for s in sizes}, float(sum(sizes.values())), {s for s in sizes if sizes[s]}
-    while open_:
-        unit = left / sum(weights[s] for s in open_)
-        full = {s for s in open_ if unit * weights[s] >= MOST_COPIES * sizes[s]}
-        for s in full or open_:
-            targets[s] = float(MOST_COPIES * sizes[s]) if full else unit * weights[s]
-            left -= targets[s]
-        open_ = open_ - full if full else set()
-    return targets
+    order = [F.col("source").isNull(), F.col("source").cast("binary")]
+    ranged = staged(sizes.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "source-ranges")
+    counts = ranged.groupBy("range").agg(F.count("*").alias("n"))
+    starts = counts.select("range", F.coalesce(F.sum("n").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1 + F.col("start")
+    return ranged.join(F.broadcast(starts), "range").withColumn("weight", (place % 3 + 1).cast("double")).drop("range", "start")
+
+
+def with_targets(sources: DataFrame) -> DataFrame:
+    """Add each source's ``target``: a share of all sizes by weight, up to ``MOST_COPIES`` times its own ``size``.
+
+    What a source cannot take is shared again by weight among the others. A
+    source that is full stays full, so one number settles all targets: the words
+    for each unit of weight. Every round sums up once and raises it.
+    """
+    unit, full = 0.0, F.col("size") * MOST_COPIES
+    while True:
+        taken = full <= unit * F.col("weight")
+        total, spent, weight = sources.agg(F.sum("size"), F.sum(F.when(taken, full)), F.sum(F.when(~taken, F.col("weight")))).first()
+        higher = ((total or 0) - (spent or 0)) / weight if weight else unit
+        if higher <= unit:
+            return sources.withColumn("target", F.least(full.cast("double"), unit * F.col("weight")))
+        unit = higher
 
 
 def pivotal(rows: Iterable[tuple[int, float]], rng: random.Random) -> list[float]:
@@ -106,7 +120,8 @@ def copy_counts(docs: DataFrame, weights: dict[str | None, float] | None = None)
 
     A document's size is its number of words (none for a null text).
     ``weights`` gives each source its weight; without it the sources, by code
-    point and null last, weigh 1, 2, 3, 1, 2, 3 and so on. The result has
+    point and null last, weigh 1, 2, 3, 1, 2, 3 and so on; with it, sources that
+    it does not name weigh nothing. The result has
     ``ROW_KEY``, ``doc_id``, ``size``, ``source_size``, ``target`` (both of the
     document's source) and ``copies``, from 0 to 3.
 
@@ -116,25 +131,27 @@ def copy_counts(docs: DataFrame, weights: dict[str | None, float] | None = None)
     source. A source's sum then lies within one document of its target. The
     choice depends on the documents alone, so reruns agree.
     """
-    spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    tie = F.xxhash64("doc_id", "source", size)
+    # The row's number keeps repeated rows apart.
+    tie = F.xxhash64("doc_id", "source", size, ROW_KEY[1])
     sized = staged(with_row_key(docs).select(*ROW_KEY, "doc_id", "source", size.alias("size"), tie.alias("tie")), "document-sizes")
-    sources = {r["source"]: r for r in sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
+    sources = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
     if weights is None:
-        weights = {s: k % 3 + 1 for k, s in enumerate(sorted(sources, key=lambda s: (s is None, s or "")))}
-    sizes = {s: r["size"] for s, r in sources.items()}
-    targets = target_sizes(sizes, weights)
-    plan = spark.createDataFrame(
-        [(s, sizes[s], targets[s], -(-r["n"] // BLOCK), targets[s] / sizes[s] if sizes[s] else 0.0) for s, r in sources.items()],
-        "of string, source_size bigint, target double, blocks bigint, share double",
+        sources = numbered_sources(sources)
+    else:
+        given = docs.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "of string, weight double")
+        sources = sources.join(given, F.col("source").eqNullSafe(F.col("of")), "left").drop("of").fillna(0.0, "weight")
+    share = F.when(F.col("size") > 0, F.col("target") / F.col("size")).otherwise(0.0)
+    plan = staged(
+        with_targets(staged(sources, "source-sizes")).select(F.col("source").alias("of"), F.col("size").alias("source_size"), "target", F.ceil(F.col("n") / BLOCK).alias("blocks"), share.alias("share")),
+        "source-targets",
     )
-    planned = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    planned = sized.join(F.broadcast(plan) if plan.count() <= 200_000 else plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     whole = F.floor(F.col("share") + NEARLY).cast("int")
     state = planned.select(
         *ROW_KEY, "source", "size", "tie", F.pmod("tie", "blocks").alias("block"), whole.alias("copies"), F.greatest(F.col("share") - whole, F.lit(0.0)).alias("part")
     )
-    decided, blocks = [], max([-(-r["n"] // BLOCK) for r in sources.values()], default=0)
+    decided, blocks = [], plan.agg(F.max("blocks")).first()[0] or 0
     while True:
         state = staged(state.groupBy("source", "block").applyInPandas(round_block(last=blocks <= 1), STATE), "rounded-copies")
         decided.append(state.where("part = 0"))
@@ -148,5 +165,4 @@ def copy_counts(docs: DataFrame, weights: dict[str | None, float] | None = None)
 def mixed_documents(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
     """The documents of the mix, each as often as it is taken; columns as in ``docs``."""
     keyed = with_row_key(docs)
-    copies = copy_counts(keyed, weights).where("copies > 0").select(*ROW_KEY, F.sequence(F.lit(1), "copies").alias("_place_copies"))
-    return keyed.join(copies, list(ROW_KEY)).withColumn("_place_copy", F.explode("_place_copies")).select(docs.columns)
+    return with_copies(keyed, copy_counts(keyed, weights), MOST_COPIES).select(columns_of(docs))

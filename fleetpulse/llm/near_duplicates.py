@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.components import components
 from fleetpulse.llm.sketches import DEPTH, TREES, labels, shingles
-from fleetpulse.llm.texts import ROW_KEY, join_measured, map_texts, staged, with_row_key
+from fleetpulse.llm.texts import ROW_KEY, columns_of, join_measured, map_texts, staged, with_row_key
 
 #: Texts that one task compares with one another.
 BLOCK = 256
@@ -155,4 +155,4 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     order = F.struct(F.col("doc_id").isNull(), "doc_id", *ROW_KEY)
     first = rows.groupBy("class_key").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
     spare = join_measured(rows, staged(first, "class-heads"), ["class_key"], "inner").where(order != F.col("first")).select(*ROW_KEY)
-    return join_measured(keyed, staged(spare, "spare-copies"), list(ROW_KEY), "left_anti").select(docs.columns)
+    return join_measured(keyed, staged(spare, "spare-copies"), list(ROW_KEY), "left_anti").select(columns_of(docs))

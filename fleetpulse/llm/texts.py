@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,10 @@ WORDS = re.compile(WORD_PATTERN)
 ROW_KEY = ("_place_file", "_place_row")
 
 
+#: Where the tables stored by :func:`staged` are listed while :func:`listed` is active.
+STORED: ContextVar[list[str] | None] = ContextVar("stored", default=None)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the cluster's shared folder and read it back.
 
@@ -32,22 +37,75 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if STORED.get() is not None:
+        STORED.get().append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def listed(paths: list[str]) -> Iterator[None]:
+    """Add the paths of all tables stored meanwhile to ``paths``, for :func:`remove_stored`."""
+    before = STORED.set(paths)
+    try:
+        yield
+    finally:
+        STORED.reset(before)
+
+
+def remove_stored(spark: SparkSession, paths: list[str], docs: DataFrame) -> None:
+    """Remove listed tables, but for those that ``docs`` still reads."""
+    read = docs.inputFiles() if paths else []
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    for path in [p for p in paths if not any(p.rsplit("/", 1)[1] in file for file in read)]:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(settings).delete(folder, True)
+        paths.remove(path)
+
+
+def column(name: str) -> Column:
+    """The column of exactly this name, dots and all."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def columns_of(df: DataFrame) -> list[Column]:
+    return [column(c) for c in df.columns]
+
+
+def is_scan(df: DataFrame) -> bool:
+    """Whether every row of ``df`` is a row of a file of its own: a scan, with columns and rows chosen at most."""
+    node = df._jdf.queryExecution().analyzed()
+    while node.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        node = node.children().head()
+    return "Relation" in node.nodeName() and "_metadata" not in df.columns
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
     """Add ``ROW_KEY``, which tells even equal rows apart and survives recomputation.
 
-    The key is the row's place in its Parquet file. A DataFrame without such a
-    place (the result of a join, local rows) is stored first.
+    The key is the row's place in its Parquet file. A DataFrame whose rows have
+    no place of their own (from a join or ``explode``, local rows) is stored first.
     """
     if ROW_KEY[0] in docs.columns:
         return docs
-    try:
-        meta = docs.metadataColumn("_metadata")
-        return docs.withColumns({ROW_KEY[0]: F.xxhash64(meta["file_path"]), ROW_KEY[1]: meta["row_index"]})
-    except AnalysisException:
-        return with_row_key(staged(docs, "rows"))
+    if not is_scan(docs):
+        docs = staged(docs, "rows")
+    meta = docs.metadataColumn("_metadata")
+    return docs.withColumns({ROW_KEY[0]: F.xxhash64(meta["file_path"]), ROW_KEY[1]: meta["row_index"]})
+
+
+def with_copies(keyed: DataFrame, copies: DataFrame, most: int) -> DataFrame:
+    """Repeat each row of ``keyed`` as often as ``copies`` says: ``ROW_KEY`` and ``copies``, from 0 to ``most``.
+
+    Rows it does not name go. What is joined are bitmaps, one for each number of
+    copies and run of 32,768 rows of a file, so the texts need no shuffle.
+    """
+    run, place = F.call_function("bitmap_bucket_number", ROW_KEY[1]), F.call_function("bitmap_bit_position", F.col(ROW_KEY[1]))
+    bits = [F.call_function("bitmap_construct_agg", F.when(F.col("copies") >= k, place)).alias(f"_place_bits{k}") for k in range(1, most + 1)]
+    marks = staged(copies.where("copies > 0").groupBy(ROW_KEY[0], run.alias("_place_run")).agg(*bits), "copy-marks")
+    byte = lambda k: F.conv(F.hex(F.substring(f"_place_bits{k}", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    times = sum(F.getbit(byte(k), (place % 8).cast("int")).cast("int") for k in range(1, most + 1))
+    joined = join_measured(keyed.withColumn("_place_run", run), marks, [ROW_KEY[0], "_place_run"], "inner", most=5_000)
+    return joined.withColumn("_place_copy", F.explode(F.array_repeat(F.lit(0), times))).select(columns_of(keyed))
 
 
 def map_texts(
@@ -62,10 +120,14 @@ def map_texts(
     ``make`` is called once per task and returns a function from a list of
     texts (null read as empty) to one list of values per column of ``schema``.
     ``text`` names another input than the column ``text``.
-    The result has ``columns`` (name to expression) and then those of ``schema``.
+    The result has ``columns`` (name to expression) and then those of ``schema``,
+    which take the place of others of the same name.
     """
-    kept = df.select(*[(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()], (F.coalesce("text", F.lit("")) if text is None else text).alias("_place_text"))
     added = StructType.fromDDL(schema)
+    taken = {name.lower() for name in added.names}
+    columns = {name: column(c) if isinstance(c, str) else c for name, c in columns.items() if name.lower() not in taken}
+    # Plain names on the way, as Spark's Arrow functions do not take dots.
+    kept = df.select(*[c.alias(f"_place_{k}") for k, c in enumerate(columns.values())], (F.coalesce("text", F.lit("")) if text is None else text).alias("_place_text"))
     out = StructType([*kept.schema.fields[:-1], *added.fields])
     names = out.names
 
@@ -77,7 +139,7 @@ def map_texts(
             arrays = [pa.array(v, type=t) for v, t in zip(values, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *arrays], names=names)
 
-    return kept.mapInArrow(run, out)
+    return kept.mapInArrow(run, out).toDF(*columns, *added.names)
 
 
 def arrow_type(name: str) -> pa.DataType:
@@ -121,4 +183,4 @@ def drop_lines(docs: DataFrame, dropped: DataFrame, how: str = "left") -> DataFr
     changes = {"text": F.when(whole, F.col("text")).otherwise(kept)}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.when(whole, F.col("n_chars")).otherwise(F.length(kept).cast(docs.schema["n_chars"].dataType))
-    return joined.withColumns(changes).select([c for c in docs.columns if c not in ROW_KEY])
+    return joined.withColumns(changes).select([column(c) for c in docs.columns if c not in ROW_KEY])
