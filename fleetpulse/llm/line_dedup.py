@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,10 @@ from fleetpulse.llm.texts import ROW_KEY, drop_lines, full_lines, join_measured,
 
 #: Lines of one group that are compared by one row of the plan.
 BLOCK = 64
+#: Lines of one key that are compared as they are; more must agree in a second piece.
+FEW = 4 * BLOCK
+#: Pieces in which the lines of a common key must agree, at most.
+PIECES = 3
 #: Width of a class of line lengths, in edits. Wider classes need fewer keys and let more lines meet.
 LENGTHS = 4
 #: Place of a line in the table: by document, then by line.
@@ -98,7 +103,7 @@ def segment_keys(lines: DataFrame, edits: int) -> DataFrame:
 
     Lines meet only within a class of lengths, ``LENGTHS`` times ``edits`` wide. A
     line near the lower end of its class has the keys of the class below as well.
-    ``lines`` has ``id`` and ``text``.
+    ``lines`` has ``id`` and ``text``. ``rest`` is the text without the piece.
     """
     parts, span = edits + 1, LENGTHS * max(edits, 1)
     probes = [(below, i, shift) for below in (False, True) for i in range(parts) for shift in range(-min(i, edits - i), min(i, edits - i) + 1)]
@@ -112,7 +117,8 @@ def segment_keys(lines: DataFrame, edits: int) -> DataFrame:
     begin = place + F.col("shift") + 1
     # With one byte a character, a piece is found without counting the characters before it.
     piece = F.when(F.length("data") == F.col("size"), F.substring("data", begin, width)).otherwise(F.substring("text", begin, width).cast("binary"))
-    return probed.select("id", F.xxhash64("part", base, piece).alias("key"), (F.col("shift") == 0).alias("own"))
+    rest = F.concat(F.substring("text", F.lit(1), begin - 1), F.substring("text", begin + width, F.col("size")))
+    return probed.select("id", F.xxhash64("part", base, piece).alias("key"), (F.col("shift") == 0).alias("own"), rest.alias("rest"))
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -122,6 +128,33 @@ def text_lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("id", F.struct(F.xxhash64("text").alias("x"), F.xxhash64(F.lit(1), "text").alias("y")))
 
 
+def met_keys(keys: DataFrame) -> DataFrame:
+    """The keys by which different lines meet, one of them by a segment of its own, and how many rows each has."""
+    shared = keys.groupBy("key").agg(F.min("id.x").alias("low"), F.max("id.x").alias("high"), F.max("own").alias("has_own"), F.count("*").alias("n"))
+    return shared.where("has_own and low != high").select("key", "n")
+
+
+def segment_members(lines: DataFrame, edits: int) -> DataFrame:
+    """The lines that meet by a key: ``key``, ``id`` and whether the key is one of the line's own segments.
+
+    Many different lines may share a piece, such as a common beginning. Without
+    that piece near lines are still at most ``edits`` apart. So the lines of a
+    common key must meet again in what is left of them.
+    """
+    found, keys = [], segment_keys(lines, edits)
+    for turn in range(PIECES):
+        last = turn == PIECES - 1
+        met = staged(met_keys(keys), "shared-segments")
+        few = met if last else met.where(F.col("n") <= FEW)
+        found.append(staged(join_measured(keys, few.select("key"), ["key"], "inner").groupBy("key", "id").agg(F.max("own").alias("own")), "segment-members"))
+        if last or not met.where(F.col("n") > FEW).limit(1).count():
+            break
+        common = join_measured(keys, met.where(F.col("n") > FEW).select("key"), ["key"], "inner").where(F.length("rest") > edits)
+        again = staged(common.select(F.struct("key", "id").alias("id"), F.col("rest").alias("text")).distinct(), "common-segments")
+        keys = segment_keys(again, edits).select(F.xxhash64("id.key", "key").alias("key"), "id.id", "own", "rest")
+    return reduce(DataFrame.union, found)
+
+
 def near_pairs(lines: DataFrame, first: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """For every different line the earliest one within ``edits`` edits that comes before it.
 
@@ -129,9 +162,7 @@ def near_pairs(lines: DataFrame, first: DataFrame, edits: int, min_chars: int) -
     lines is spread over tasks; a row leaves only for a line that repeats another.
     """
     long = lines.where(F.length("text") >= min_chars)
-    keys = segment_keys(long, edits)
-    shared = keys.groupBy("key").agg(F.min("id.x").alias("low"), F.max("id.x").alias("high"), F.max("own").alias("has_own")).where("has_own and low != high")
-    members = staged(join_measured(keys, staged(shared.select("key"), "shared-segments"), ["key"], "inner").groupBy("key", "id").agg(F.max("own").alias("own")), "segment-members")
+    members = segment_members(long, edits)
     wanted = staged(members.select("id").distinct(), "candidate-lines")
     texts = join_measured(long.select("id", "text"), wanted, ["id"], "inner").dropDuplicates(["id"])
     texts = texts.join(first, "id").select("id", F.struct("id", "place", "text", F.length("text").alias("size"), odd_letters(F.col("text")).alias("odd")).alias("one"))

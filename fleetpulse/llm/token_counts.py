@@ -19,8 +19,9 @@ REMEMBERED = 500_000
 class PieceMerger:
     """The merge table of a SentencePiece BPE model with byte fallback.
 
-    ``counts(words)`` gives the number of tokens of each character sequence. All
-    sequences of a call advance together: in each step every sequence merges
+    ``counts(words)`` gives the number of tokens of each character sequence.
+    Sequences are cut where no merge can cross, so that a long word costs no more
+    than many short ones. All parts of a call advance together: in each step every part merges
     its pair of lowest rank, the leftmost first, until none has a pair left.
     """
 
@@ -58,6 +59,8 @@ class PieceMerger:
         self.keys = np.array([t[0] for t in table], dtype=np.int64)
         self.ranks = np.array([t[1] for t in table] + [NO_MERGE], dtype=np.int32)
         self.merged = np.array([t[2] for t in table] + [-1], dtype=np.int32)
+        # Characters that stand side by side in some piece. No merge can cross any others.
+        self.beside = np.array(sorted({(symbols[a] << 32) | symbols[b] for p in pieces for a, b in zip(p, p[1:])}), dtype=np.int64)
         # Once one of these is made, a pair of no higher rank may appear, so they are made one at a time.
         self.one_by_one = np.zeros(n + 5, dtype=bool)
         self.one_by_one[[symbols[p] for p in early]] = True
@@ -74,10 +77,14 @@ class PieceMerger:
         lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         total = np.zeros(len(words), dtype=np.int64)
         symbols = self.symbol_of[np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)]
-        owner = np.repeat(np.arange(len(words)), lengths)
+        word = np.repeat(np.arange(len(words)), lengths)
         if not len(symbols):
             return total
-        last = np.append(owner[1:] != owner[:-1], True)
+        pairs = (symbols[:-1].astype(np.int64) << 32) | symbols[1:]
+        near = self.beside[np.minimum(np.searchsorted(self.beside, pairs), len(self.beside) - 1)] == pairs
+        last = np.append(~near | (word[1:] != word[:-1]), True)
+        owner = np.cumsum(last) - last
+        word = word[last]
         rank, made = self._pairs(symbols, np.append(symbols[1:], -1))
         rank[last] = NO_MERGE
         while len(symbols):
@@ -86,7 +93,7 @@ class PieceMerger:
             lowest = np.repeat(np.minimum.reduceat(rank, first), sizes)
             done = lowest == NO_MERGE
             if done.any():
-                np.add.at(total, owner[done], self.weight[symbols[done]])
+                np.add.at(total, word[owner[done]], self.weight[symbols[done]])
                 left = ~done
                 symbols, owner, rank, made, lowest = symbols[left], owner[left], rank[left], made[left], lowest[left]
                 if not len(symbols):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import line_dedup, near_duplicates
@@ -49,13 +50,28 @@ def test_near_duplicates_equal_all_pairs(make_docs, monkeypatch):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(label))
 
 
-def test_odd_documents_are_classed(odd_docs):
+@pytest.mark.parametrize("likeness", [0.8, 0.95])
+def test_forest_finds_the_wanted_share_of_pairs(make_docs, likeness):
+    """Pairs at and above the threshold, made of shared and own words, so that their similarity is known."""
+    rng = random.Random(8)
+    texts = []
+    for _ in range(300):
+        # Of n runs, each changed word at the end costs one on either side.
+        base, changed = words(rng, 104).split(), round(100 * (1 - likeness) / (1 + likeness))
+        texts += [" ".join(base), " ".join(base[: 104 - changed] + words(rng, changed).split())]
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(make_docs(texts)).collect()}
+    assert sum(got[k] == got[k + 1] for k in range(0, 600, 2)) >= 0.95 * 300
+
+
+def test_odd_documents_are_classed(odd_docs, make_docs):
     got = near_duplicates.near_duplicates(odd_docs).collect()
     assert len(got) == odd_docs.count() and all(r["n_links"] == 0 for r in got)
     assert sorted((r["class_id"] for r in got if r["doc_id"] == 3)) == [3, 3]
     kept = near_duplicates.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count() - 2
     assert near_duplicates.near_duplicates(odd_docs.limit(0)).count() == 0
+    spaced = ["one\u00a0two three four five six", "one two three four five six"]
+    assert [r["class_id"] for r in near_duplicates.near_duplicates(make_docs(spaced)).orderBy("doc_id").collect()] == [0, 1]
 
 
 def test_components_of_chains_and_stars(spark):
@@ -83,8 +99,11 @@ def typo(rng: random.Random, line: str, n: int) -> str:
     return "".join(out)
 
 
-def test_repeated_lines_equal_all_pairs(make_docs, monkeypatch):
+@pytest.mark.parametrize("few", [256, 6])
+def test_repeated_lines_equal_all_pairs(make_docs, monkeypatch, few):
+    """Also if lines of a common piece must meet in others."""
     monkeypatch.setattr(line_dedup, "BLOCK", 4)
+    monkeypatch.setattr(line_dedup, "FEW", few)
     rng = random.Random(5)
     base = [words(rng, rng.randint(4, 9)) for _ in range(8)]
     texts = ["\n".join(typo(rng, rng.choice(base), rng.randint(0, 4)) for _ in range(5)) + "\n\n ab \nok" for _ in range(12)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import sentencepiece
 import tokenizers
@@ -30,6 +31,16 @@ def test_token_counts_equal_the_library():
     assert TextCounter(PieceMerger(model))(texts()) == [len(ids) for ids in library.encode(texts())]
 
 
+def test_unbroken_words_cost_no_more_than_short_ones():
+    """A made-up word of a million characters, such as embedded binary data, is counted in seconds."""
+    model, rng = tokenizer_file(PIECES), random.Random(2)
+    count = TextCounter(PieceMerger(model))
+    word = "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGH0123456789+/", k=1_000_000))
+    start = time.process_time()
+    assert count([word]) == [len(sentencepiece.SentencePieceProcessor(model_proto=model).encode(word))]
+    assert time.process_time() - start < 20
+
+
 def test_word_encoding_and_decoding_equal_the_library():
     bpe = WordBpe(tokenizer_file(WORDS).decode())
     library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], WORDS))
