@@ -18,7 +18,7 @@ SENTENCES = {
     "copyright": r"(portions )?copyright( c)?( \d{4})*( .*)?",
     "reserved": r"all rights reserved",
     "mit-title": r"(the )?(mit|expat) license( mit)?",
-    "mit-notice": r".*\b(licensed|released|distributed|available|published|provided|covered) .*\b(mit|expat) license.*",
+    "mit-notice": r".*\b(licensed|released|distributed|available|published|provided|covered) .*\b((mit|expat) license\b.*|under (the )?(mit|expat))",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software.*",
     "mit-condition": r"the above copyright notice and this permission notice shall be included in all copies.*",
     "isc-grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted.*",
@@ -28,7 +28,7 @@ SENTENCES = {
     "apache-notice": r".*\b(licensed|released|distributed|available|published|provided|covered) .*\bapache (software )?license( v| version)? ?2(\.0)?.*",
     "apache-use": r"you may not use this file except in compliance with the license",
     "apache-copy": r"you may obtain a copy of the license at.*",
-    "gpl-title": r"gnu general public license( version \d(\.\d)?.*)?",
+    "gpl-title": r"gnu general public license( version (?P<version>\d(\.\d)?).*)?",
     "lgpl-notice": r".*\bgnu (lesser|library) general public license.*?(\bv(ersion)? ?(?P<version>\d(\.\d)?).*)?",
     "agpl-notice": r".*\bgnu affero general public license.*?(\bv(ersion)? ?(?P<version>\d(\.\d)?).*)?",
     "gpl-notice": r".*\bgnu (general public license|gpl)\b.*?(\bv(ersion)? ?(?P<version>\d(\.\d)?).*)?",
@@ -39,14 +39,16 @@ SENTENCES = {
     "bsd-names": r"(\d )?neither the name of .* may be used to endorse or promote products .*",
     "mpl-notice": r".*\bmozilla public license.*?(\bv(ersion)? ?\.? ?(?P<version>\d(\.\d)?).*)?",
     "cc0-notice": r".*\b(cc0|creative commons zero)\b.*",
-    "cc-notice": r".*\b(cc|creative commons) ?(?P<kind>by( (nc|sa|nd))*)( ?(?P<version>\d\.\d))?\b.*",
+    "cc-notice": r".*\b(under (an? |the )?)?(cc|creative commons) ?(?P<kind>by( (nc|sa|nd))*)( (?P<version>\d\.\d)\b.*|( license\b.*)?)",
     "cc-name": r".*\bcreative commons attribution(?P<long>( (noncommercial|non commercial|sharealike|share alike|noderivatives|noderivs))*)( (?P<version>\d\.\d))?\b.*",
     "unlicense": r"this is free and unencumbered software released into the public domain",
-    "public-domain": r".*\b(in|into|to) the public domain\b.*",
+    "public-domain": r"(.*\b(dedicated|released|placed|put)|(this|the) (work|software|program|code|source|text|file|document|data|image|book)s?( is| are| has been| have been)?) .*\b(in|into|to) the public domain\b.*",
 }
+#: Words that turn a sentence about a licence into its opposite.
+NEGATED = re.compile(r"\b(not|never|neither|cannot|no longer|[a-z]+n t)\b")
 
 #: Licences by the sentence identifiers that spell them, in order. The first rule that fits at a
-#: sentence wins; sentences between those of a rule may be others. {version} and {kind} are read from the text.
+#: sentence wins; any others may lie between the sentences of a rule. {version} and {kind} are read from the text.
 RULES = [
     ("MIT", ("mit-grant", "mit-condition")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
@@ -61,7 +63,7 @@ RULES = [
     ("LGPL{version}", ("lgpl-notice",)),
     ("AGPL{version}", ("agpl-notice",)),
     ("GPL{version}", ("gpl-notice",)),
-    ("GPL", ("gpl-title",)),
+    ("GPL{version}", ("gpl-title",)),
     ("BSD{version}", ("bsd-notice",)),
     ("MPL{version}", ("mpl-notice",)),
     ("CC0-1.0", ("cc0-notice",)),
@@ -72,16 +74,22 @@ RULES = [
     ("{name}", ("spdx",)),
     ("All-Rights-Reserved", ("reserved",)),
 ]
-#: How many sentences may lie between two of a rule.
-GAP = 8
 #: Long names of Creative Commons terms and their short forms.
 TERMS = {"noncommercial": "NC", "non commercial": "NC", "sharealike": "SA", "share alike": "SA", "noderivatives": "ND", "noderivs": "ND"}
 
 PATTERNS = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
+#: Sentences that name a licence and mean nothing if negated.
+NOTICES = {name for name in SENTENCES if name.endswith("-notice")} | {"cc-name", "public-domain"}
 #: An SPDX tag is a sentence by itself, from its name to the end of the licence expression.
 TAG = re.compile(r"(?i)(\bspdx-license-identifier:[ \t]*\(*[\w.+-]*\w\+?(?:[ \t)]+(?:and|or|with)[ \t(]+[\w.+-]*\w\+?)*\)*)")
-#: Sentences end at . ! ? ; : before white space, at blank lines, and at line ends before a capital or a mark.
-BREAK = re.compile(r"(?<=[.!?;:])\s+|\n\s*\n|\n(?=\s*(?:[A-Z(*#/-]|SPDX))")
+#: Marks of source-code comments and quotations at the beginning of a line, and those that close a comment.
+COMMENT = re.compile(r"(?im)^[ \t]*(?:(?://|/\*|<!--|--|[*#;%>|!])[*#;%!/-]*|(?:dnl|rem)\b)[ \t]?|\*+/|-->")
+#: Sentences end at . ! ? ; : before white space (but not after "v."), at blank lines, and before lines that
+#: begin a list item or a sentence of their own. All other lines go on in the next one.
+BREAK = re.compile(
+    r"(?i)(?<=[.!?;:])(?<!\bv\.)\s+|\n\s*\n|\n(?=\s*(?:[-*\u2022]\s|\(?(?:\d+|[a-z])[.)]\s"
+    r"|copyright\b|\(c\)|\u00a9|all rights reserved|permission |redistribution|(?:dual-)?licensed |released |spdx))"
+)
 NOISE = re.compile(r"(?<!\d)\.|\.(?!\d)|[^\w.+]+")
 
 
@@ -90,8 +98,8 @@ def normalise(sentence: str) -> str:
 
 
 def sentences(text: str) -> list[str]:
-    """The sentences of a text in order, SPDX tags among them."""
-    return [s for k, part in enumerate(TAG.split(text)) for s in ([part] if k % 2 else BREAK.split(part))]
+    """The sentences of a text in order, without comment marks, SPDX tags among them."""
+    return [s for k, part in enumerate(TAG.split(COMMENT.sub("", text))) for s in ([part] if k % 2 else BREAK.split(part))]
 
 
 def identify(sentence: str) -> tuple[str, dict] | None:
@@ -103,7 +111,8 @@ def identify(sentence: str) -> tuple[str, dict] | None:
         return None
     for name, pattern in PATTERNS:
         if found := pattern.fullmatch(text):
-            return name, {k: v for k, v in found.groupdict().items() if v}
+            denied = name in NOTICES and NEGATED.search(text)
+            return None if denied else (name, {k: v for k, v in found.groupdict().items() if v})
     return None
 
 
@@ -140,14 +149,16 @@ def scan(text: str) -> tuple[list[str], list[str]]:
 
 
 def match_rule(found: list[tuple], at: int, rule: tuple[str, ...]) -> list[int] | None:
-    """Where the sentences of ``rule`` lie, the first of them at ``at``; None if one is missing."""
+    """Where the sentences of ``rule`` lie, the first of them at ``at``; None if one is missing.
+
+    They may be any distance apart, but not beyond another beginning of the rule.
+    """
     if found[at][1] != rule[0]:
         return None
     used = [at]
     for wanted in rule[1:]:
-        after = range(used[-1] + 1, len(found))
-        near = next((j for j in after if found[j][1] == wanted and found[j][0] - found[used[-1]][0] <= GAP), None)
-        if near is None:
+        near = next((j for j in range(used[-1] + 1, len(found)) if found[j][1] in (wanted, rule[0])), None)
+        if near is None or found[near][1] != wanted:
             return None
         used.append(near)
     return used
