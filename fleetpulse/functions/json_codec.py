@@ -81,12 +81,14 @@ def decode_fields(text: Column, fields: Sequence[str], types: dict[str, T.DataTy
 
 
 def typed_fields(parsed: Column, fields: Sequence[str], types: dict[str, T.DataType] = READING_TYPES) -> list[Column]:
-    """Columns of a struct made by :func:`decode_fields`, with times parsed."""
+    """Columns of a struct made by :func:`decode_fields`, with times parsed; numbers beyond 32 bits are null."""
     out = []
     for n in fields:
         c = parsed.getField(n)
         if isinstance(types[n], T.TimestampType):
             c = wire_time(c)
+        elif isinstance(types[n], T.FloatType):
+            c = F.when(F.abs(c) < float("inf"), c)
         out.append(c.alias(n))
     return out
 

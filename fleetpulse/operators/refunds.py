@@ -10,7 +10,7 @@ a hot key (a leasing account on many orders) never gathers its rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,11 +22,21 @@ from fleetpulse.schema import REFUNDS_SCHEMA
 TOTAL_TYPE = "decimal(20,2)"
 
 
+def parsed_bodies(feed: DataFrame) -> DataFrame:
+    """The feed with each body as VARIANT ``v``, null unless the body is one JSON object.
+
+    Loading and setting aside both go by this column, so a row is always one or
+    the other. A repeated key is legal JSON, and its last value counts; the
+    session is set to read it so.
+    """
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = json_text(F.col("body"))
+    return feed.withColumn("v", F.try_parse_json(F.when(is_json_object(text), text)))
+
+
 def documents(feed: DataFrame) -> DataFrame:
     """Feed rows whose body is a JSON object, with the body parsed as VARIANT ``v``."""
-    return feed.filter(is_json_object(json_text(F.col("body")))).select(
-        "feed_offset", "received_at", F.try_parse_json("body").alias("v")
-    )
+    return parsed_bodies(feed).select("feed_offset", "received_at", "v").filter("v IS NOT NULL")
 
 
 def _version() -> Column:
@@ -69,6 +79,33 @@ def refunds_of(docs: DataFrame) -> DataFrame:
     return latest(refund_rows(docs), "refund_id", cols)
 
 
+#: Seconds of a refund's documents that one task puts in order.
+HISTORY_SPAN = 86_400
+
+
+def refund_history(feed: DataFrame) -> DataFrame:
+    """Every version of each refund, with the time from which and until which it was valid.
+
+    A document starts a version if it differs from the refund's one before it.
+    Documents are compared day by day, each day's first one with the last of an
+    earlier day, so that a refund with very many resends is spread over tasks.
+    Only versions are then numbered per refund.
+    """
+    fields = ["transaction_id", "reason", "amount_refunded", "refund_date"]
+    rows = refund_rows(documents(feed)).filter("refund_id IS NOT NULL").select(
+        "refund_id", "received_at", "feed_offset", F.struct(*fields).alias("now"),
+        F.floor(F.col("received_at").cast("double") / HISTORY_SPAN).alias("span"))
+    last = rows.groupBy("refund_id", "span").agg(F.max_by("now", _version()).alias("last"))
+    earlier = last.withColumn("earlier", F.lag("last").over(Window.partitionBy("refund_id").orderBy("span"))).drop("last")
+    order = Window.partitionBy("refund_id", "span").orderBy("received_at", "feed_offset")
+    before = rows.withColumn("before", F.lag("now").over(order)).join(earlier, ["refund_id", "span"])
+    changed = before.filter(~F.coalesce("before", "earlier").eqNullSafe(F.col("now")))
+    versions = Window.partitionBy("refund_id").orderBy("received_at", "feed_offset")
+    return changed.select(
+        "refund_id", F.row_number().over(versions).cast("bigint").alias("version"), "now.*",
+        F.col("received_at").alias("valid_from"), F.lead("received_at").over(versions).alias("valid_to"))
+
+
 def customer_table(feed: DataFrame) -> DataFrame:
     """Customers table: latest document per customer id, details as sent."""
     return customers_of(documents(feed))
@@ -147,19 +184,18 @@ def split_documents(docs: DataFrame) -> dict[str, DataFrame]:
 
 def document_rejects(feed: DataFrame, with_body: bool = False) -> DataFrame:
     """Feed rows that cannot be loaded, with the first reason that applies."""
-    body = F.col("body")
-    v = F.try_parse_json(body)
+    body, v = F.col("body"), F.col("v")
     rid = V.field(v, "$.refund_id")
     amt = V.field(v, "$.amount_refunded")
     reason = (
         F.when(body.isNull() | (F.regexp_replace(body, r"\s", "") == ""), F.lit("null_body"))
-        .when(~is_json_object(body), F.lit("not_json"))
+        .when(v.isNull(), F.lit("not_json"))
         .when(V.id_value(V.text(v, "$.refund_id")).isNull() | rid.isNull() | F.is_variant_null(rid),
               F.lit("bad_refund_id"))
         .when(~V.is_amount(amt), F.lit("bad_amount"))
     )
     cols = ["feed_offset", "reason", *(["body"] if with_body else [])]
-    return feed.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(*cols)
+    return parsed_bodies(feed).withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(*cols)
 
 
 def _pk_rows(df: DataFrame, key: str) -> DataFrame:

@@ -36,3 +36,29 @@ def approx_speed_quantiles_hourly(archive: DataFrame, quantiles: tuple[float, ..
         .agg(F.count(F.lit(1)).alias("readings"), q.alias("q"))
         .select("hour", "readings", *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(names)])
     )
+
+
+#: Buckets of a stored sketch, as a power of two; the estimate is within 1% or so.
+SKETCH_BITS = 14
+
+
+def daily_vehicle_summaries(archive: DataFrame) -> DataFrame:
+    """One small row per UTC day: its readings and a mergeable sketch of its vehicle ids."""
+    return (
+        archive.filter(F.col("timestamp").isNotNull())
+        .groupBy(F.to_date("timestamp").alias("day"))
+        .agg(F.count(F.lit(1)).alias("readings"), F.hll_sketch_agg("vehicle_id", SKETCH_BITS).alias("vehicles"))
+    )
+
+
+def vehicles_between_dates(summaries: DataFrame) -> DataFrame:
+    """Readings and estimated distinct vehicles for every pair of days with readings, from daily summaries.
+
+    A day's summary is merged into each range that holds the day.
+    """
+    ends = summaries.select("day")
+    starts, stops = ends.withColumnRenamed("day", "from_day"), ends.withColumnRenamed("day", "to_day")
+    ranges = starts.join(stops, F.col("from_day") <= F.col("to_day"))
+    held = ranges.join(summaries, F.col("day").between(F.col("from_day"), F.col("to_day")))
+    return held.groupBy("from_day", "to_day").agg(
+        F.sum("readings").alias("readings"), F.hll_sketch_estimate(F.hll_union_agg("vehicles")).alias("approx_vehicles"))

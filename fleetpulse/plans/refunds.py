@@ -43,6 +43,11 @@ def refund_tables(spark: SparkSession, tables_dir: str, output: str | None = Non
     return spark.read.parquet(f"{loc['output']}/refunds")
 
 
+def refund_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each refund with the time it was valid, from the feed."""
+    return R.refund_history(_feed(spark, tables_dir))
+
+
 def feed_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest customer row per customer id, from the feed."""
     return R.customer_table(_feed(spark, tables_dir))

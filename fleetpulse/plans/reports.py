@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.predicates import FAULT_STATUS, FUEL_THRESHOLD, SPEED_THRESHOLD
-from fleetpulse.operators import audits, faults, mileage, reports, sketches, windows
+from fleetpulse.operators import audits, faults, mileage, reports, sketches, trips, windows
 from fleetpulse.operators.timings import slice_timing_lines
 from fleetpulse.plans.common import append_line_frame, append_lines, locations
 from fleetpulse.sources.tables import read_archive
@@ -177,3 +177,15 @@ def approx_distinct_vehicles_daily(spark: SparkSession, tables_dir: str, **optio
 def approx_speed_quantiles_hourly(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Approximate speed quantiles per UTC hour."""
     return sketches.approx_speed_quantiles_hourly(read_archive(spark, tables_dir), **options)
+
+
+def vehicle_trips(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Each vehicle's trips: when, how far, how fast and with how many engine faults."""
+    return trips.vehicle_trips(read_archive(spark, tables_dir), **options)
+
+
+def vehicles_between_dates(spark: SparkSession, tables_dir: str, summaries: str | None = None) -> DataFrame:
+    """Distinct vehicles between any two days, answered from one stored summary per day."""
+    loc = locations(spark, "vehicles_between_dates", summaries=summaries)
+    sketches.daily_vehicle_summaries(read_archive(spark, tables_dir)).write.mode("errorifexists").parquet(loc["summaries"])
+    return sketches.vehicles_between_dates(spark.read.parquet(loc["summaries"]))

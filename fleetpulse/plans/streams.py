@@ -100,6 +100,14 @@ def stream_fault_diagnostics(spark: SparkSession, tables_dir: str, output: str |
                        partial(Q.fault_diagnostics, **options), output, checkpoint, available_now, messages=messages)
 
 
+def stream_fault_episodes(spark: SparkSession, tables_dir: str, output: str | None = None,
+                          checkpoint: str | None = None, available_now: bool = True,
+                          messages: DataFrame | None = None, **options) -> DataFrame:
+    """One alert per vehicle and fault episode from ``database``; 5 s watermark, append."""
+    return _append_job(spark, tables_dir, "stream_fault_episodes", "database",
+                       partial(Q.fault_episodes, **options), output, checkpoint, available_now, messages=messages)
+
+
 def stream_long_health(spark: SparkSession, tables_dir: str, output: str | None = None,
                        checkpoint: str | None = None, available_now: bool = True,
                        messages: DataFrame | None = None, **options) -> DataFrame:
@@ -161,15 +169,22 @@ def stream_fault_readings(spark: SparkSession, tables_dir: str, output: str | No
 
 def fanout_database_topic(spark: SparkSession, tables_dir: str, output: str | None = None,
                           checkpoint: str | None = None, available_now: bool = True,
-                          messages: DataFrame | None = None, **options) -> DataFrame:
+                          messages: DataFrame | None = None, servers: str | None = None, **options) -> DataFrame:
     """Derive the four narrow topics from ``database``; output partitioned by topic.
 
-    The file sink stands in for the Kafka sink offline; with Kafka, write the
-    same frame with ``format("kafka")``.
+    With ``servers`` a second query, with a checkpoint of its own, publishes the
+    same messages to these Kafka servers, unkeyed, each to its topic.
     """
+    loc = locations(spark, "fanout_database_topic", output=output, checkpoint=checkpoint)
+
     def build(messages: DataFrame) -> DataFrame:
         decoded = decode_topic(messages.filter(F.col("topic") == "database"), READING_NAMES, flag="_obj")
         return fanout_readings(decoded.filter(F.col("_obj")).drop("_obj"), **options)
 
-    return _append_job(spark, tables_dir, "fanout_database_topic", "database", build, output, checkpoint,
-                       available_now, partition_by=["topic"], messages=messages)
+    if servers:
+        derived = build(_source(spark, tables_dir, "database", messages, build))
+        query = runner.start_kafka(derived, servers, f"{loc['checkpoint']}-kafka", available_now=available_now)
+        if available_now:
+            runner.run(query)
+    return _append_job(spark, tables_dir, "fanout_database_topic", "database", build, loc["output"],
+                       loc["checkpoint"], available_now, partition_by=["topic"], messages=messages)

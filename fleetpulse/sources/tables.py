@@ -19,8 +19,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived readings (``id`` plus the 16 reading columns)."""
+def read_archive(spark: SparkSession, folder: str | DataFrame) -> DataFrame:
+    """The archived readings (``id`` plus the 16 reading columns).
+
+    ``folder`` may be the archive itself, such as a database table read with
+    :func:`fleetpulse.sources.jdbc.jdbc_scan`. So may the ``tables_dir`` of every
+    job that reads nothing but the archive.
+    """
+    if isinstance(folder, DataFrame):
+        ensure_utc(spark)
+        return folder
     return read_table(spark, folder, "telemetry_archive")
 
 

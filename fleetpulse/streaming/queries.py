@@ -134,3 +134,17 @@ def vehicle_latest_status(messages: DataFrame, topic: str = "database") -> DataF
 def archive_report(archive: DataFrame) -> DataFrame:
     """The whole-archive report kept as running state over an archive stream."""
     return archive.agg(*report_measures())
+
+
+def fault_episodes(messages: DataFrame, topic: str = "database", pause: str = "5 minutes", delay: str = SHORT_DELAY,
+                   status: str = FAULT_STATUS) -> DataFrame:
+    """One row per vehicle and run of engine faults at most ``pause`` apart, once the watermark has closed it."""
+    fields = ("timestamp", "vehicle_id", "engine_status", "engine_temperature", "battery_voltage")
+    faults = topic_readings(messages, topic, fields).filter(engine_fault(status) & F.col("vehicle_id").isNotNull())
+    return (
+        faults.withWatermark("timestamp", delay)
+        .groupBy("vehicle_id", F.session_window("timestamp", pause).alias("episode"))
+        .agg(F.min("timestamp").alias("episode_start"), F.max("timestamp").alias("episode_end"), F.count(F.lit(1)).alias("faults"),
+             F.max("engine_temperature").alias("max_engine_temperature"), F.min("battery_voltage").alias("min_battery_voltage"))
+        .drop("episode")
+    )

@@ -8,6 +8,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from fleetpulse.functions import json_codec as J
 from fleetpulse.operators import messages as M
 from fleetpulse.operators import reports, timings
 from fleetpulse.plans import archive as archive_jobs
@@ -417,3 +418,49 @@ def test_one_date_is_replaced_alone(spark, sf0001, scratch):
     assert one.count() == days[day]
     again = archive_jobs.archive_daily_partitions(spark, sf0001, output=f"{scratch}/daily", date=str(day))
     assert {r["event_date"]: r["count"] for r in again.groupBy("event_date").count().collect()} == days
+
+
+def test_vehicles_between_dates_within_five_percent(spark, sf001):
+    rows = [r for r in B.load(sf001, "telemetry_archive") if r["timestamp"] is not None]
+    days = sorted({r["timestamp"].date() for r in rows})
+    got = {(r["from_day"], r["to_day"]): r for r in report_jobs.vehicles_between_dates(spark, sf001).collect()}
+    assert set(got) == {(a, b) for a in days for b in days if a <= b}
+    for (a, b), r in got.items():
+        held = [x for x in rows if a <= x["timestamp"].date() <= b]
+        exact = len({x["vehicle_id"] for x in held} - {None})
+        assert r["readings"] == len(held) and abs(r["approx_vehicles"] - exact) <= 0.05 * exact
+
+
+def test_reports_take_any_archive(spark, sf0001):
+    """Such as a table read over JDBC, in place of the folder of tables."""
+    archive = spark.read.parquet(f"{sf0001}/telemetry_archive.parquet")
+    for job in (report_jobs.row_count, report_jobs.fleet_report, report_jobs.sliced_fleet_report, report_jobs.vehicle_trips):
+        assert sorted(map(str, job(spark, archive).collect())) == sorted(map(str, job(spark, sf0001).collect()))
+
+
+def test_dates_without_rows_lose_their_partition(spark, sf0001, scratch):
+    archive = spark.read.parquet(f"{sf0001}/telemetry_archive.parquet")
+    dates = [r[0] for r in archive.select(F.to_date("timestamp")).distinct().collect()]
+    out = f"{scratch}/daily"
+    for gone, date in ((max(filter(None, dates)), True), (None, False)):
+        archive_jobs.archive_daily_partitions(spark, archive, output=out)
+        day = F.to_date("timestamp")
+        left = archive.filter(~day.eqNullSafe(F.lit(gone).cast("date")))
+        got = archive_jobs.archive_daily_partitions(spark, left, output=out, date=str(gone) if date else None)
+        assert got.count() == left.count() < archive.count()
+
+
+def test_one_topic_partition_is_numbered_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(archive_jobs, "OFFSET_RANGE", 100)
+    rows = spark.range(5, 2000, 3).selectExpr("'database' topic", "cast(id % 2 as int) partition", "id offset")
+    got = archive_jobs._numbered(rows, 50).orderBy("partition", "offset").collect()
+    assert [r["id"] for r in got] == list(range(51, 51 + len(got)))
+    plan = archive_jobs._numbered(rows, 50)._jdf.queryExecution().executedPlan().toString()
+    assert "_range" in plan.split("row_number()")[1].split("\n")[0]
+
+
+def test_numbers_beyond_32_bits_are_null(spark):
+    text = F.lit('{"speed": 1e39, "fuel_level": -1e39, "engine_temperature": 3.4e38, "odometer": 3000000000}')
+    fields = ("speed", "fuel_level", "engine_temperature", "odometer")
+    got = spark.range(1).select(J.decode_fields(text, fields).alias("p")).select(*J.typed_fields(F.col("p"), fields)).first()
+    assert (got["speed"], got["fuel_level"], got["odometer"]) == (None, None, None) and got["engine_temperature"] > 3e38

@@ -9,6 +9,7 @@ import json
 import re
 
 from fleetpulse.operators.refunds import customer_duplicates, document_rejects
+from fleetpulse.operators import refunds as R
 from fleetpulse.plans import refunds as refund_jobs
 from tests import brute as B
 from tests.compare import assert_same_rows
@@ -247,3 +248,39 @@ def test_long_plain_amounts_are_no_rejects(spark):
     feed = spark.createDataFrame(bodies, "feed_offset bigint, body string")
     got = {r["feed_offset"]: r["reason"] for r in document_rejects(feed).collect()}
     assert got == {2: "bad_amount", 3: "bad_amount"}
+
+
+def test_every_feed_row_is_loaded_or_set_aside(spark, scratch):
+    """Made-up bodies that parsers disagree about: trailing text, glued objects, single quotes, repeated keys."""
+    good = '{"refund_id": "7", "amount_refunded": 1.5, "customer_id": "3"}'
+    bodies = [good, good + " x", good + good, "{'refund_id': '8', 'amount_refunded': 1}", None, " ", "[1]", "5", '{"refund_id": "9"',
+              '{"refund_id": "1", "refund_id": "10", "amount_refunded": "2"}', '{"refund_id": "11", "amount_refunded": NaN}']
+    reasons = [None, "not_json", "not_json", "not_json", "null_body", "null_body", "not_json", "not_json", "not_json", None, "not_json"]
+    feed = spark.createDataFrame([(k, dt.datetime(2026, 3, 2), b) for k, b in enumerate(bodies)],
+                                 "feed_offset bigint, received_at timestamp, body string")
+    folder = f"{scratch}/bodies"
+    feed.write.parquet(f"{folder}/refund_feed.parquet")
+    loaded = refund_jobs.refund_tables(spark, folder, output=f"{folder}/out")
+    assert sorted(r["refund_id"] for r in loaded.collect()) == [7, 10]
+    aside = {r["feed_offset"]: r["reason"] for r in spark.read.parquet(f"{folder}/out/rejected").collect()}
+    assert aside == {k: r for k, r in enumerate(reasons) if r}
+    got = {r["feed_offset"]: r["reason"] for r in refund_jobs.refund_document_rejects(spark, folder).collect()}
+    assert got == aside
+
+
+def test_refund_history(spark, sf001, odd):
+    """Changes between successive documents in plain Python; the last versions are the current refunds."""
+    for folder in (sf001, odd):
+        docs = R.refund_rows(R.documents(refund_jobs._feed(spark, folder))).filter("refund_id IS NOT NULL").collect()
+        fields = ("transaction_id", "reason", "amount_refunded", "refund_date")
+        runs = collections.defaultdict(list)
+        for r in sorted(docs, key=lambda r: (r["received_at"], r["feed_offset"])):
+            now = tuple(r[f] for f in fields)
+            if not runs[r["refund_id"]] or runs[r["refund_id"]][-1][0] != now:
+                runs[r["refund_id"]].append((now, r["received_at"]))
+        ends = {k: [at for _, at in v[1:]] + [None] for k, v in runs.items()}
+        want = [(k, n + 1, *now, at, ends[k][n]) for k, v in runs.items() for n, (now, at) in enumerate(v)]
+        history = refund_jobs.refund_history(spark, folder)
+        assert_same_rows(history.collect(), want)
+        current = history.filter("valid_to IS NULL").select("refund_id", *fields)
+        assert_same_rows(current.collect(), [tuple(r) for r in refund_jobs.refund_tables(spark, folder).collect()])

@@ -186,3 +186,34 @@ def test_vehicle_latest_status(spark, sf001):
             best[v] = (key, r)
     want = [(v, counts[v], k[0], k[1], k[2], *[r[c] for c in fields[2:]]) for v, (k, r) in best.items()]
     assert_same_rows(S.stream_vehicle_latest_status(spark, sf001).collect(), want)
+
+
+def test_fault_episodes(spark, sf001, odd):
+    """Faults of one vehicle at most five minutes apart, by sorting in plain Python."""
+    for folder in (sf001, odd):
+        times = {}
+        rows = [r for r in B.topic_rows(folder, "database") if _fault(r) and r["vehicle_id"] is not None and r["timestamp"] is not None]
+        for r in sorted(rows, key=lambda r: r["timestamp"]):
+            runs = times.setdefault(r["vehicle_id"], [])
+            if not runs or (r["timestamp"] - runs[-1][-1]["timestamp"]).total_seconds() > 300:
+                runs.append([])
+            runs[-1].append(r)
+        closed = max(r["timestamp"] for r in rows).timestamp() - 5
+        known = lambda rs, c, best: best((r[c] for r in rs if r[c] is not None), default=None)
+        want = [(v, rs[0]["timestamp"], rs[-1]["timestamp"], len(rs), known(rs, "engine_temperature", max), known(rs, "battery_voltage", min))
+                for v, runs in times.items() for rs in runs if rs[-1]["timestamp"].timestamp() + 300 <= closed]
+        assert want
+        assert_same_rows(S.stream_fault_episodes(spark, folder).collect(), want)
+
+
+def test_derived_messages_can_go_to_kafka(spark, sf0001, monkeypatch):
+    """Everything but the connection, for which there is no server here."""
+    sent = []
+
+    def start(df, servers, checkpoint, available_now=True):
+        sent.append((df.isStreaming, set(df.columns) >= {"topic", "value"}, servers))
+        return S.runner.start_append(df, checkpoint + "-rows", checkpoint)
+
+    monkeypatch.setattr(S.runner, "start_kafka", start)
+    assert S.fanout_database_topic(spark, sf0001, servers="broker:9092").count() > 0
+    assert sent == [(True, True, "broker:9092")]
