@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.predicates import FAULT_STATUS, FUEL_THRESHOLD, SPEED_THRESHOLD
-from fleetpulse.operators import audits, faults, mileage, reports, sketches, trips, windows
+from fleetpulse.operators import audits, faults, meetings, mileage, reports, sketches, trips, windows
 from fleetpulse.operators.timings import slice_timing_lines
 from fleetpulse.plans.common import append_line_frame, append_lines, locations
 from fleetpulse.sources.tables import read_archive
@@ -189,3 +189,8 @@ def vehicles_between_dates(spark: SparkSession, tables_dir: str, summaries: str
     loc = locations(spark, "vehicles_between_dates", summaries=summaries)
     sketches.daily_vehicle_summaries(read_archive(spark, tables_dir)).write.mode("errorifexists").parquet(loc["summaries"])
     return sketches.vehicles_between_dates(spark.read.parquet(loc["summaries"]))
+
+
+def vehicles_travelling_together(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Vehicle ids seen at the same place and time: convoys, towed vehicles, or one device under two ids."""
+    return meetings.vehicles_travelling_together(read_archive(spark, tables_dir), **options)

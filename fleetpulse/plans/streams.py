@@ -108,6 +108,18 @@ def stream_fault_episodes(spark: SparkSession, tables_dir: str, output: str | No
                        partial(Q.fault_episodes, **options), output, checkpoint, available_now, messages=messages)
 
 
+def stream_fault_engine_values(spark: SparkSession, tables_dir: str, output: str | None = None,
+                               checkpoint: str | None = None, available_now: bool = True,
+                               messages: DataFrame | None = None, **options) -> DataFrame:
+    """Each ``diagnostics`` fault with the engine values sent on ``aggregation_car``; append."""
+    def build(faults: DataFrame) -> DataFrame:
+        cars = messages if messages is not None else stream_topic_log(spark, tables_dir, ["aggregation_car"])
+        return Q.fault_engine_values(faults, cars, **options)
+
+    return _append_job(spark, tables_dir, "stream_fault_engine_values", "diagnostics", build, output, checkpoint,
+                       available_now, messages=messages)
+
+
 def stream_long_health(spark: SparkSession, tables_dir: str, output: str | None = None,
                        checkpoint: str | None = None, available_now: bool = True,
                        messages: DataFrame | None = None, **options) -> DataFrame:

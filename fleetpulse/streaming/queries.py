@@ -148,3 +148,27 @@ def fault_episodes(messages: DataFrame, topic: str = "database", pause: str = "5
              F.max("engine_temperature").alias("max_engine_temperature"), F.min("battery_voltage").alias("min_battery_voltage"))
         .drop("episode")
     )
+
+
+def fault_engine_values(faults: DataFrame, cars: DataFrame, within: str = "5 seconds", delay: str = SHORT_DELAY,
+                        status: str = FAULT_STATUS) -> DataFrame:
+    """Each fault on the diagnostics topic with the engine values that its reading sent on the car topic.
+
+    The topics have no key in common. Messages of one reading have equal times
+    and tyre pressures, and reach the broker at most ``within`` apart. Both sides
+    are forgotten once the broker times of either topic are further on than that.
+    """
+    keep = ("partition", "offset", "sent")
+    sent = lambda messages, topic: messages.filter(F.col("topic") == topic).withColumnRenamed("timestamp", "sent")
+    left = decode_topic(sent(faults, "diagnostics"), ("timestamp", "engine_status", *TYRES), keep=keep)
+    right = decode_topic(sent(cars, "aggregation_car"),
+                         ("timestamp", "engine_temperature", "battery_voltage", *TYRES), keep=keep)
+    left = left.filter(engine_fault(status)).withWatermark("sent", delay).alias("f")
+    right = right.withWatermark("sent", delay).alias("c")
+    same = F.col("f.timestamp") == F.col("c.timestamp")
+    for tyre in TYRES:
+        same &= F.col(f"f.{tyre}").eqNullSafe(F.col(f"c.{tyre}"))
+    near = F.col("c.sent").between(F.col("f.sent") - F.expr(f"INTERVAL {within}"), F.col("f.sent") + F.expr(f"INTERVAL {within}"))
+    return left.join(right, same & near).select(
+        "f.partition", "f.offset", F.col("c.partition").alias("car_partition"), F.col("c.offset").alias("car_offset"),
+        F.col("f.timestamp").alias("event_time"), "c.engine_temperature", "c.battery_voltage")

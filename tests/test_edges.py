@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hmac
 import json
 import math
 
@@ -464,3 +465,15 @@ def test_numbers_beyond_32_bits_are_null(spark):
     fields = ("speed", "fuel_level", "engine_temperature", "odometer")
     got = spark.range(1).select(J.decode_fields(text, fields).alias("p")).select(*J.typed_fields(F.col("p"), fields)).first()
     assert (got["speed"], got["fuel_level"], got["odometer"]) == (None, None, None) and got["engine_temperature"] > 3e38
+
+
+def test_pseudonyms_link_readings_and_depend_on_the_secret(spark, odd):
+    archive = spark.read.parquet(f"{odd}/telemetry_archive.parquet")
+    licences = {r["id"]: r["driving_license_number"] for r in archive.collect()}
+    runs = [{r["id"]: r["driver"] for r in archive_jobs.pseudonymised_archive(spark, archive, s).collect()} for s in ("a", "a", "b" * 99, None)]
+    assert runs[0] == runs[1] and len({run[min(k for k in licences if licences[k])] for run in runs}) == 3
+    expected = {k: v and hmac.new(b"b" * 99, v.encode(), "sha256").hexdigest() for k, v in licences.items()}
+    assert runs[2] == {k: v if licences[k] != "" else hmac.new(b"b" * 99, b"", "sha256").hexdigest() for k, v in expected.items()}
+    left = archive_jobs.pseudonymised_archive(spark, archive, "a")
+    assert set(archive.columns) - set(left.columns) == {"owner_name", "driving_license_number"}
+    assert left.drop("driver").exceptAll(archive.select(left.drop("driver").columns)).count() == 0

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from fleetpulse.plans import archive as archive_jobs
 from fleetpulse.plans import streams as S
-from fleetpulse.schema import TYRES
+from fleetpulse.schema import TOPIC_FIELDS, TYRES
 from tests import brute as B
 from tests.compare import assert_same_rows
 
@@ -217,3 +217,20 @@ def test_derived_messages_can_go_to_kafka(spark, sf0001, monkeypatch):
     monkeypatch.setattr(S.runner, "start_kafka", start)
     assert S.fanout_database_topic(spark, sf0001, servers="broker:9092").count() > 0
     assert sent == [(True, True, "broker:9092")]
+
+
+def test_fault_engine_values(spark, sf001, odd):
+    """Pairs of messages by a dictionary of times and tyres in plain Python."""
+    for folder in (sf001, odd):
+        sides = {"diagnostics": [], "aggregation_car": []}
+        for m in B.load(folder, "topic_messages"):
+            if m["topic"] in sides and (r := B.decode(m["value"], TOPIC_FIELDS[m["topic"]])) and r["timestamp"]:
+                sides[m["topic"]].append((m, r, (r["timestamp"], *[r[t] for t in TYRES])))
+        cars = {}
+        for car in sides["aggregation_car"]:
+            cars.setdefault(car[2], []).append(car)
+        want = [(m["partition"], m["offset"], c["partition"], c["offset"], r["timestamp"], v["engine_temperature"], v["battery_voltage"])
+                for m, r, key in sides["diagnostics"] if _fault(r) for c, v, _ in cars.get(key, ())
+                if abs((m["timestamp"] - c["timestamp"]).total_seconds()) <= 5]
+        assert want
+        assert_same_rows(S.stream_fault_engine_values(spark, folder).collect(), want)
