@@ -95,6 +95,27 @@ def fanout_readings(decoded: DataFrame, routes: Sequence[str] = NARROW_ROUTES) -
     return route(src, routes, keep=("source_partition", "source_offset"))
 
 
+def missing_messages(messages: DataFrame, topic: str = "database", routes: Sequence[str] = NARROW_ROUTES) -> DataFrame:
+    """Messages that full readings should have put on a derived topic, but that are not there.
+
+    A message is there if one on its topic has the same decoded values. Repeated
+    values give one row, which names the first full reading (partition, then
+    offset). Both sides are brought to one JSON form, counted in a single pass.
+    """
+    fields = sorted({f for r in routes for f in TOPIC_FIELDS[r]})
+    read = decode_topic(messages.filter(F.col("topic").isin(topic, *routes)), fields, keep=("topic", "partition", "offset"), flag="_obj")
+    # Zero has two signs, which are equal but written differently.
+    signless = {f: F.when(F.col(f) == 0, F.lit(0.0).cast("float")).otherwise(F.col(f))
+                for f in fields if isinstance(READING_TYPES[f], T.FloatType)}
+    entries = [F.when(F.col("topic").isin(topic, r), F.struct(F.lit(r).alias("route"), J.encode_record(TOPIC_FIELDS[r]).alias("value")))
+               for r in routes]
+    full = F.col("topic") == topic
+    sent = read.filter("_obj").withColumns(signless).select(
+        F.when(full, F.struct("partition", "offset")).alias("source"), F.inline(F.array_compact(F.array(*entries))))
+    values = sent.groupBy("route", "value").agg(F.min("source").alias("source"), F.count_if(F.col("source").isNull()).alias("there"))
+    return values.filter("there = 0").select(F.col("route").alias("topic"), "source.partition", "source.offset", "value")
+
+
 def topic_partition_summary(messages: DataFrame) -> DataFrame:
     """Counts, offset range and holes, null values and broker time range per partition."""
     return (

@@ -1,77 +1,51 @@
 """Distance driven per vehicle and day, from consecutive odometer readings.
 
-Each reading's increment is its odometer minus the previous reading's of the
-same vehicle (by event time, then id). The odometer rolls over at 100,000: a
-drop from near the top to near zero counts as the wrap. Negative steps (late
-or glitched readings) and implausible jumps count as zero. The increment
-belongs to the later reading's UTC day.
+A step is a reading's odometer minus that of the vehicle's reading before it, by
+time, then id. It belongs to the later reading's UTC day. The odometer rolls over
+at 100,000. Steps back (late readings, glitches) and implausibly long ones add no
+distance; they are counted instead.
 
-Ordering readings per vehicle is where a skewed fleet hurts: partitioning a
-window by vehicle would put an unprovisioned id holding a third of all rows
-into one task. Instead the readings are range-partitioned on
-(vehicle_id, timestamp, id), which splits even one vehicle's readings into
-balanced slices of the global order; ``lag`` runs inside each slice, and the
-first reading of a slice takes its predecessor from the last reading of the
-slice before it, read off a per-slice summary with one row per partition.
+A busy vehicle's readings are never put in order by one task. Steps are first
+summed within fixed spans of time, spread over tasks. Only the spans, of which
+there are few, are then chained per vehicle to add the steps between them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROLLOVER = 100_000
 MAX_STEP = 1_000
+SPAN_SECONDS = 3600
 
 
-def reading_increments(archive: DataFrame, partitions: int | None = None, rollover: int = ROLLOVER,
-                       max_step: int = MAX_STEP) -> DataFrame:
-    """Per reading: vehicle, event time, odometer and its increment since the vehicle's previous reading."""
-    spark = archive.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = ["vehicle_id", "timestamp", "id"]
-    rows = (
-        archive.filter(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull()
-                       & F.col("odometer").isNotNull())
-        .select("vehicle_id", "timestamp", "id", "odometer")
-        .repartitionByRange(n, *order)
-        .withColumn("_slice", F.spark_partition_id())
-    )
-    within = Window.partitionBy("_slice").orderBy(*order)
-    local = rows.withColumn("_prev_vehicle", F.lag("vehicle_id").over(within)).withColumn(
-        "_prev_odometer", F.lag("odometer").over(within))
-    # One row per slice: its last reading, and the last reading of the slice before it.
-    edge = F.struct("vehicle_id", "timestamp", "id", "odometer")
-    last = rows.groupBy("_slice").agg(F.max_by(edge, F.struct(*order)).alias("_last"))
-    before = last.select(
-        "_slice", F.lag("_last").over(Window.orderBy("_slice")).alias("_before")
-    ).filter(F.col("_before").isNotNull())
-    stitched = local.join(F.broadcast(before), "_slice", "left").select(
-        "vehicle_id", "timestamp", "id", "odometer",
-        F.when(F.col("_prev_vehicle").isNull(), F.col("_before.vehicle_id")).otherwise(
-            F.col("_prev_vehicle")).alias("_pv"),
-        F.when(F.col("_prev_vehicle").isNull(), F.col("_before.odometer")).otherwise(
-            F.col("_prev_odometer")).alias("_po"),
-    )
-    step = F.col("odometer") - F.col("_po")
-    wrapped = step + F.lit(rollover)
-    increment = (
-        F.when(F.col("_pv").isNull() | (F.col("_pv") != F.col("vehicle_id")), F.lit(0))
-        .when((step >= 0) & (step <= max_step), step)
-        .when((step < 0) & (wrapped >= 0) & (wrapped <= max_step), wrapped)
-        .otherwise(F.lit(0))
-    )
-    return stitched.select("vehicle_id", "timestamp", "id", "odometer", increment.cast("bigint").alias("increment"))
+def driven(step: Column, rollover: int, max_step: int) -> Column:
+    """Distance of a step, or null if it is ignored."""
+    ahead = F.when(step < 0, step + rollover).otherwise(step)
+    return F.when(ahead.between(0, max_step), ahead)
 
 
-def vehicle_daily_distance(archive: DataFrame, partitions: int | None = None, rollover: int = ROLLOVER,
+def vehicle_daily_distance(archive: DataFrame, span: int = SPAN_SECONDS, rollover: int = ROLLOVER,
                            max_step: int = MAX_STEP) -> DataFrame:
-    """Per vehicle id and UTC day: readings with an odometer and the distance driven."""
-    return (
-        reading_increments(archive, partitions, rollover, max_step)
-        .groupBy("vehicle_id", F.to_date("timestamp").alias("day"))
-        .agg(F.count(F.lit(1)).alias("readings"), F.sum("increment").alias("distance"))
-    )
+    """Per vehicle id and UTC day: readings with an odometer, distance driven and number of ignored steps."""
+    known = F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("odometer").isNotNull()
+    rows = archive.filter(known).select(
+        "vehicle_id", "timestamp", "id", "odometer", F.to_date("timestamp").alias("day"),
+        F.floor(F.col("timestamp").cast("double") / span).alias("span"))
+    keys = ("vehicle_id", "day", "span")
+    step, distance = F.col("step"), driven(F.col("step"), rollover, max_step)
+    ignored = F.count_if(step.isNotNull() & distance.isNull())
+    place = F.struct("timestamp", "id", "odometer")
+    before = F.lag("odometer").over(Window.partitionBy(*keys).orderBy("timestamp", "id"))
+    spans = rows.withColumn("step", F.col("odometer") - before).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("readings"), F.sum(distance).alias("within"), ignored.alias("ignored"),
+        F.min(place)["odometer"].alias("first"), F.max(place)["odometer"].alias("last"))
+    before = F.lag("last").over(Window.partitionBy("vehicle_id").orderBy("day", "span"))
+    return spans.withColumn("step", F.col("first") - before).groupBy("vehicle_id", "day").agg(
+        F.sum("readings").alias("readings"),
+        F.sum(F.coalesce("within", F.lit(0)) + F.coalesce(distance, F.lit(0))).alias("distance"),
+        (F.sum("ignored") + ignored).alias("ignored_steps"))
 
 
 # DuckDB statement stating what the report returns (view telemetry_archive).
@@ -80,10 +54,13 @@ WITH r AS (
   SELECT vehicle_id, "timestamp", odometer,
          odometer - lag(odometer) OVER (PARTITION BY vehicle_id ORDER BY "timestamp", id) AS step
   FROM telemetry_archive
-  WHERE vehicle_id IS NOT NULL AND "timestamp" IS NOT NULL AND odometer IS NOT NULL)
+  WHERE vehicle_id IS NOT NULL AND "timestamp" IS NOT NULL AND odometer IS NOT NULL),
+s AS (
+  SELECT *, CASE WHEN step BETWEEN 0 AND 1000 THEN step
+                 WHEN step < 0 AND step + 100000 BETWEEN 0 AND 1000 THEN step + 100000 END AS driven
+  FROM r)
 SELECT vehicle_id, CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS readings,
-       CAST(sum(CASE WHEN step BETWEEN 0 AND 1000 THEN step
-                     WHEN step < 0 AND step + 100000 BETWEEN 0 AND 1000 THEN step + 100000
-                     ELSE 0 END) AS BIGINT) AS distance
-FROM r GROUP BY 1, 2
+       CAST(coalesce(sum(driven), 0) AS BIGINT) AS distance,
+       count(*) FILTER (step IS NOT NULL AND driven IS NULL) AS ignored_steps
+FROM s GROUP BY 1, 2
 """

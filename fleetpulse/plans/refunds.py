@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpulse.operators import accounts
 from fleetpulse.operators import refunds as R
 from fleetpulse.plans.common import locations
+from fleetpulse.session import shared_dir
 from fleetpulse.sources.tables import read_table
 
 EXTRACTS = {
@@ -123,3 +125,10 @@ def refund_customer_duplicate_members(spark: SparkSession, tables_dir: str) -> D
 def refund_documents_build(spark: SparkSession, tables_dir: str, decimals_as_double: bool = False) -> DataFrame:
     """One nested JSON document per refund, assembled from the four extracts."""
     return R.build_documents(**_extracts(spark, tables_dir), decimals_as_double=decimals_as_double)
+
+
+def refund_customer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer accounts linked by e-mail addresses or phone numbers, directly or over other accounts."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return accounts.customer_groups(read_table(spark, tables_dir, "refund_customers"))

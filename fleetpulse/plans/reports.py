@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.predicates import FAULT_STATUS, FUEL_THRESHOLD, SPEED_THRESHOLD
-from fleetpulse.operators import audits, faults, meetings, mileage, reports, sketches, trips, windows
+from fleetpulse.operators import areas as visited
+from fleetpulse.operators import audits, batteries, faults, meetings, mileage, reports, sketches, trips, windows
 from fleetpulse.operators.timings import slice_timing_lines
 from fleetpulse.plans.common import append_line_frame, append_lines, locations
 from fleetpulse.sources.tables import read_archive
@@ -194,3 +195,13 @@ def vehicles_between_dates(spark: SparkSession, tables_dir: str, summaries: str
 def vehicles_travelling_together(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Vehicle ids seen at the same place and time: convoys, towed vehicles, or one device under two ids."""
     return meetings.vehicles_travelling_together(read_archive(spark, tables_dir), **options)
+
+
+def battery_drop_points(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """When each vehicle's battery voltage fell for good, and how far."""
+    return batteries.battery_drop_points(read_archive(spark, tables_dir), **options)
+
+
+def area_visits(spark: SparkSession, tables_dir: str, areas: DataFrame, **options) -> DataFrame:
+    """Which vehicles entered which of the given areas, when and how fast."""
+    return visited.area_visits(read_archive(spark, tables_dir), areas, **options)

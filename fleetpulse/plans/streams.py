@@ -24,6 +24,7 @@ from fleetpulse.operators.messages import decode_topic, fanout_readings
 from fleetpulse.plans.common import locations
 from fleetpulse.schema import READING_NAMES
 from fleetpulse.sources.topics import stream_topic_log
+from fleetpulse.streaming import late
 from fleetpulse.streaming import queries as Q
 from fleetpulse.streaming import runner
 
@@ -200,3 +201,16 @@ def fanout_database_topic(spark: SparkSession, tables_dir: str, output: str | No
             runner.run(query)
     return _append_job(spark, tables_dir, "fanout_database_topic", "database", build, loc["output"],
                        loc["checkpoint"], available_now, partition_by=["topic"], messages=messages)
+
+
+def stream_late_row_drops(spark: SparkSession, tables_dir: str, output: str | None = None,
+                          checkpoint: str | None = None, available_now: bool = True,
+                          messages: DataFrame | None = None) -> DataFrame:
+    """Readings that come too late for their window in the four window streams of means."""
+    loc = locations(spark, "stream_late_row_drops", output=output, checkpoint=checkpoint)
+    source = messages if messages is not None else stream_topic_log(spark, tables_dir, list(late.STREAMS))
+    query = late.start_late_rows(source, loc["output"], loc["checkpoint"], available_now)
+    if available_now:
+        runner.run(query)
+    schema = spark.createDataFrame([], late.LATE).schema
+    return runner.read_append(spark, f"{loc['output']}/late", schema).select(*schema.names)

@@ -47,6 +47,22 @@ def route_readings_to_topics(spark: SparkSession, tables_dir: str, output: str |
     return spark.read.parquet(loc["output"]).select("topic", "source_id", "value")
 
 
+def republish_missing_messages(spark: SparkSession, tables_dir: str, output: str | None = None,
+                               bootstrap_servers: str | None = None) -> DataFrame:
+    """Close the holes of the derived topics: messages that full readings on ``database`` call for but that never came.
+
+    They are written as a topic log partitioned by topic. With
+    ``bootstrap_servers`` they are also published to Kafka, from that log.
+    """
+    loc = locations(spark, "republish_missing_messages", output=output)
+    M.missing_messages(read_topic_log(spark, tables_dir)).write.mode("errorifexists").partitionBy("topic").parquet(loc["output"])
+    schema = "partition int, offset bigint, value binary, topic string"
+    missing = spark.read.schema(schema).parquet(loc["output"]).select("topic", "partition", "offset", "value")
+    if bootstrap_servers:
+        write_kafka(missing, bootstrap_servers)
+    return missing
+
+
 def topic_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: counts, offsets, holes, nulls and broker times."""
     return M.topic_partition_summary(read_topic_log(spark, tables_dir))

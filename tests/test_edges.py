@@ -354,13 +354,13 @@ def test_duplicate_members_match_the_audit(spark, odd):
     assert audit and members == audit
 
 
-def test_daily_distance_independent_of_slicing(spark, sf001):
+def test_daily_distance_independent_of_span(spark, sf001):
     from fleetpulse.operators.mileage import VEHICLE_DAILY_DISTANCE_SQL, vehicle_daily_distance
     from tests.compare import assert_same_rows, duck
     archive = spark.read.parquet(f"{sf001}/telemetry_archive.parquet")
     want = duck(sf001, VEHICLE_DAILY_DISTANCE_SQL)
-    for n in (1, 7, 64):
-        assert_same_rows(vehicle_daily_distance(archive, partitions=n).collect(), want)
+    for span in (7, 5000, 10**6):
+        assert_same_rows(vehicle_daily_distance(archive, span).collect(), want)
 
 
 def test_daily_distance_with_one_dominant_vehicle(spark):
@@ -370,18 +370,18 @@ def test_daily_distance_with_one_dominant_vehicle(spark):
     rows = [reading(i + 1, vehicle_id="0000", odometer=o) for i, o in enumerate(odos)]
     rows += [reading(100 + i, vehicle_id="0001", odometer=50 + i) for i in range(3)]
     df = spark.createDataFrame(rows, ARCHIVE_SCHEMA)
-    for n in (1, 3, 5):
-        got = {r["vehicle_id"]: (r["readings"], r["distance"]) for r in vehicle_daily_distance(df, n).collect()}
+    for span in (1, 3, 3600):
+        got = {r["vehicle_id"]: (r["readings"], r["distance"], r["ignored_steps"]) for r in vehicle_daily_distance(df, span).collect()}
         # 0000: 5+5+3, wrap 99,998 -> 3 (5), +7, -1 ignored, jump 4,990 ignored, 12 after 5000 ignored.
-        assert got == {"0000": (9, 13 + 5 + 7), "0001": (3, 2)}
+        assert got == {"0000": (9, 13 + 5 + 7, 3), "0001": (3, 2, 0)}
 
 
-def test_daily_distance_plan_scans_once_and_reuses_the_range_shuffle(spark, sf001):
+def test_daily_distance_plan_scans_once_and_shuffles_readings_once(spark, sf001):
     from fleetpulse.operators.mileage import vehicle_daily_distance
     df = vehicle_daily_distance(spark.read.parquet(f"{sf001}/telemetry_archive.parquet"))
-    df.collect()
-    plan = _plan(df)
-    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan and "rangepartitioning" in plan
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # One shuffle of readings by vehicle and span, one of spans by vehicle.
+    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 2
 
 
 def test_profile_means_recombine_to_the_fleet_mean(spark, sf001):
@@ -477,3 +477,45 @@ def test_pseudonyms_link_readings_and_depend_on_the_secret(spark, odd):
     left = archive_jobs.pseudonymised_archive(spark, archive, "a")
     assert set(archive.columns) - set(left.columns) == {"owner_name", "driving_license_number"}
     assert left.drop("driver").exceptAll(archive.select(left.drop("driver").columns)).count() == 0
+
+
+def test_battery_drop_takes_the_first_of_equal_places(spark):
+    from fleetpulse.operators.batteries import battery_drop_points
+    volts = {
+        "falls": [12.0, 12.0, 10.0, 10.0, 10.0, 10.0],
+        # After the first and after the third reading the excess is the same.
+        "ties": [12.0, 11.0, 12.0, 11.0],
+        "constant": [12.1, 12.1, 12.1],
+        "rises": [10.0, 11.0, 12.0],
+        "single": [12.0],
+        "impossible": [14.0, 0.0, 99.0, float("nan"), None],
+    }
+    rows = [reading(i + 1, vehicle_id=v, battery_voltage=x) for v, xs in volts.items() for i, x in enumerate(xs)]
+    df = spark.createDataFrame(rows, ARCHIVE_SCHEMA)
+    for span in (1, 2, 600):
+        got = {r["vehicle_id"]: tuple(r)[1:] for r in battery_drop_points(df, span=span).collect()}
+        assert set(got) == {"falls", "ties"}
+        assert got["falls"] == (T0 + dt.timedelta(seconds=3), 2, 4, 12.0, 10.0)
+        assert got["ties"][:4] == (T0 + dt.timedelta(seconds=2), 1, 3, 12.0) and math.isclose(got["ties"][4], 34 / 3)
+    assert battery_drop_points(df.limit(0)).count() == 0
+
+
+def test_areas_hold_their_edges_but_not_their_notches(spark):
+    from fleetpulse.operators.areas import area_visits
+    # A square with a notch cut from above down to its middle, and a triangle over several cells.
+    # "beside" is a hundred-millionth of a degree outside both.
+    areas = spark.createDataFrame(
+        [(1, [(0.0, 0.0), (2.0, 0.0), (2.0, 2.0), (1.0, 1.0), (0.0, 2.0)]), (2, [(-5.0, -5.0), (5.0, -5.0), (0.0, 5.0)]), (3, [])],
+        "area int, corners array<struct<longitude:double, latitude:double>>")
+    places = {"notch": ("1.0", "1.5"), "tip": ("1", "1"), "slope": ("1.25", "1.25"), "corner": ("2.0", "2.0"), "beside": ("2.00000001", "1.0"),
+              "level": ("-1.0", "1.0"), "below": ("0.5", "-5.0"), "text": ("1.0", "north"), "none": (None, "1.0"), "far": ("1", "99999")}
+    rows = [reading(i, vehicle_id=v, longitude=x, latitude=y, speed=None if v == "tip" else float(i))
+            for i, (v, (x, y)) in enumerate(places.items())]
+    df = spark.createDataFrame(rows + [reading(50, vehicle_id="tip", longitude="1", latitude="0.5", speed=7.0)], ARCHIVE_SCHEMA)
+    for cell in ("0.3", "1", "100"):
+        got = area_visits(df, areas, cell).collect()
+        assert {(r["area"], r["vehicle_id"]) for r in got} == {
+            (1, "tip"), (1, "slope"), (1, "corner"), (2, "notch"), (2, "tip"), (2, "slope"), (2, "level"), (2, "below")}
+        tip = next(r for r in got if r["area"] == 1 and r["vehicle_id"] == "tip")
+        assert (tip["first_inside"], tip["last_inside"], tip["readings"], tip["max_speed"]) == (
+            T0 + dt.timedelta(seconds=1), T0 + dt.timedelta(seconds=50), 2, 7.0)

@@ -6,10 +6,11 @@ import collections
 import datetime as dt
 import json
 
+from fleetpulse.operators.messages import missing_messages
 from fleetpulse.plans import archive as archive_jobs
 from fleetpulse.plans import streams as stream_jobs
 from fleetpulse.plans import topics as topic_jobs
-from fleetpulse.schema import READING_NAMES, READING_TYPES, TOPIC_FIELDS
+from fleetpulse.schema import NARROW_ROUTES, READING_NAMES, READING_TYPES, TOPIC_FIELDS
 from pyspark.sql import types as T
 from tests import brute as B
 from tests.compare import assert_same_rows
@@ -275,3 +276,22 @@ def test_read_errors_are_not_taken_for_missing_data(spark, scratch):
         file.write("no parquet")
     with pytest.raises(Exception, match="(?i)footer|parquet"):
         read_if_present(spark, f"{scratch}/broken").count()
+
+
+def test_missing_messages_close_every_hole(spark, sf001, odd):
+    for folder in (sf001, odd):
+        log = B.load(folder, "topic_messages")
+        want = {}
+        for topic in NARROW_ROUTES:
+            values = lambda m: tuple((B.decode(m["value"], TOPIC_FIELDS[topic]) or {}).values())
+            there = {values(m) for m in log if m["topic"] == topic}
+            for m in sorted((m for m in log if m["topic"] == "database"), key=lambda m: (m["partition"], m["offset"])):
+                if values(m) and values(m) not in there:
+                    there.add(values(m))
+                    want[topic, m["partition"], m["offset"]] = values(m)
+        missing = topic_jobs.republish_missing_messages(spark, folder)
+        got = missing.collect()
+        assert {(r["topic"], r["partition"], r["offset"]): tuple(B.decode(r["value"], TOPIC_FIELDS[r["topic"]]).values()) for r in got} == want
+        assert len(got) == len(want) > 0
+        published = spark.read.parquet(f"{folder}/topic_messages.parquet").unionByName(missing, allowMissingColumns=True)
+        assert missing_messages(published).count() == 0

@@ -284,3 +284,18 @@ def test_refund_history(spark, sf001, odd):
         assert_same_rows(history.collect(), want)
         current = history.filter("valid_to IS NULL").select("refund_id", *fields)
         assert_same_rows(current.collect(), [tuple(r) for r in refund_jobs.refund_tables(spark, folder).collect()])
+
+
+def test_customer_groups_follow_long_chains_and_hubs(spark):
+    from fleetpulse.operators.accounts import customer_groups
+    from fleetpulse.schema import CUSTOMERS_SCHEMA
+    # Made-up customers. 100 to 399 are a chain in shuffled order: each shares a phone number or address with the next.
+    order = sorted(range(100, 400), key=lambda i: i * 7919 % 1009)
+    rows = [(c, "x", f" Link{i // 2}@x.example ", f"+{(i + 1) // 2}-55", None) for i, c in enumerate(order)]
+    rows += [(c, "x", "HUB@x.example", None, None) for c in range(1000, 1500)]
+    rows += [(7, "x", None, None, None), (8, "x", " ", "none", None), (9, "x", "", "n/a", None), (None, "x", "hub@x.example", "+1-55", None)]
+    df = spark.createDataFrame(rows + rows[:5], CUSTOMERS_SCHEMA)
+    got = {r["customer_id"]: (r["group_id"], r["customers"]) for r in customer_groups(df).collect()}
+    want = {c: (100, 300) for c in order} | {c: (1000, 500) for c in range(1000, 1500)} | {c: (c, 1) for c in (7, 8, 9)}
+    assert got == want
+    assert customer_groups(df.limit(0)).count() == 0

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
 import os
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from fleetpulse.plans import archive as archive_jobs
@@ -234,3 +237,38 @@ def test_fault_engine_values(spark, sf001, odd):
                 if abs((m["timestamp"] - c["timestamp"]).total_seconds()) <= 5]
         assert want
         assert_same_rows(S.stream_fault_engine_values(spark, folder).collect(), want)
+
+
+def test_late_rows_are_the_same_however_the_log_is_cut(spark, sf001, odd, scratch):
+    streams = {"aggregation_car": ("stream_car_health", 10, 5), "aggregation_engine": ("stream_engine_health", 10, 5),
+               "diagnostics": ("stream_fault_diagnostics", 10, 5), "database": ("stream_long_health", 600, 660)}
+    for name, tables in (("whole", sf001), ("odd", odd)):
+        table = pq.read_table(f"{tables}/topic_messages.parquet").sort_by([("timestamp", "ascending")])
+        # Whole minutes as arrival times give many ties, also where the log is cut.
+        minutes = pc.floor_temporal(table["timestamp"], unit="minute").cast(table["timestamp"].type)
+        table = table.set_column(table.schema.get_field_index("timestamp"), "timestamp", minutes)
+        want, clock = set(), {}
+        for arrival, ms in itertools.groupby(table.to_pylist(), lambda m: m["timestamp"]):
+            seen = dict(clock)
+            for m in ms:
+                event = (B.decode(m["value"], ("timestamp", "engine_status")) or {"timestamp": None}) if m["topic"] in streams else {"timestamp": None}
+                if event["timestamp"] is None or m["topic"] == "diagnostics" and not _fault(event):
+                    continue
+                stream, width, delay = streams[m["topic"]]
+                at = event["timestamp"]
+                clock[stream] = max(clock.get(stream, at), at)
+                start = B.window_start(at, width)
+                end = start + dt.timedelta(seconds=width)
+                if stream in seen and end <= seen[stream] - dt.timedelta(seconds=delay):
+                    want.add((stream, m["topic"], m["partition"], m["offset"], at, start, end,
+                              seen[stream] - dt.timedelta(seconds=delay), arrival.replace(tzinfo=None)))
+        assert want
+        folder, out, ckpt = (os.path.join(scratch, name, x) for x in ("tables", "out", "ckpt"))
+        os.makedirs(folder)
+        third = table.num_rows // 3
+        for part, start in enumerate((0, third, 2 * third)):
+            pq.write_table(table.slice(start, third if part < 2 else None), f"{folder}/topic_messages.parquet.part{part}")
+            cut = S.stream_late_row_drops(spark, folder, output=out, checkpoint=ckpt).collect()
+        whole = S.stream_late_row_drops(spark, folder).collect()
+        assert len(cut) == len(whole) == len(want)
+        assert {tuple(r) for r in cut} == {tuple(r) for r in whole} == want
