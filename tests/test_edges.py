@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import hmac
 import json
@@ -519,3 +520,29 @@ def test_areas_hold_their_edges_but_not_their_notches(spark):
         tip = next(r for r in got if r["area"] == 1 and r["vehicle_id"] == "tip")
         assert (tip["first_inside"], tip["last_inside"], tip["readings"], tip["max_speed"]) == (
             T0 + dt.timedelta(seconds=1), T0 + dt.timedelta(seconds=50), 2, 7.0)
+
+
+def test_fault_forecast_beats_the_mean_and_ignores_the_future(spark, sf001, odd, scratch):
+    split = dt.datetime(2026, 3, 3)
+    for folder in (sf001, odd):
+        model = f"{scratch}/{folder.rsplit('/', 1)[1]}"
+        got = {r["id"]: r["forecast"] for r in learning_jobs.fault_forecast(spark, folder, model).collect()}
+        vehicles = {}
+        for r in B.load(folder, "telemetry_archive"):
+            if r["vehicle_id"] is not None and r["timestamp"] is not None:
+                vehicles.setdefault(r["vehicle_id"], []).append((r["timestamp"].replace(tzinfo=None), r["id"], r["engine_status"] == "NOT OK"))
+        assert set(got) == {i for rs in vehicles.values() for t, i, _ in rs if t >= split}
+        assert all(0 <= f <= 1 for f in got.values())
+        pairs = []
+        for rs in vehicles.values():
+            rs.sort()
+            times = [t for t, _, _ in rs]
+            for t, i, _ in rs[bisect.bisect_left(times, split):]:
+                ahead = rs[bisect.bisect_right(times, t):bisect.bisect_right(times, t + dt.timedelta(minutes=5))]
+                if ahead:
+                    pairs.append((got[i], sum(f for _, _, f in ahead) / len(ahead)))
+        mean = sum(y for _, y in pairs) / len(pairs)
+        assert sum((f - y) ** 2 for f, y in pairs) <= 0.3 * sum((mean - y) ** 2 for _, y in pairs)
+        cut = spark.read.parquet(f"{folder}/telemetry_archive.parquet").filter("timestamp < '2026-03-03 07:01:40'")
+        early = {r["id"]: r["forecast"] for r in learning_jobs.fault_forecast(spark, cut, model).collect()}
+        assert early and all(got[i] == f for i, f in early.items())
