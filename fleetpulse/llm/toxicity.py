@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,91 +11,69 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.texts import WORDS, map_texts
 
-#: Rows of the embedding table; subwords share them by hash.
+#: Rows of the embedding table; n-grams share them by hash.
 BUCKETS = 1 << 17
 WIDTH = 8
-#: Character n-grams of a word between its edge marks.
+#: Character n-grams, taken inside a word and the blanks around it.
 GRAMS = (3, 4, 5)
-#: Words whose embeddings are averaged; a document scores as its most toxic window.
-WINDOW = 32
-#: Characters of the longest word that is taken as a whole. Longer ones, such as prose written without blanks,
-#: become pieces of ``PIECE`` characters, one every ``STEP``, which count as words.
-LONGEST, PIECE, STEP = 48, 24, 12
+#: Characters over which n-grams are averaged; a document scores as its most toxic window.
+WINDOW = 200
 EDGES = ".,;:!?\"'()[]{}<>|*#$%&-_"
 #: Labelled documents used for training, at most, of each class.
 TRAINING_ROWS = 4_000
 #: Documents per training step.
 BATCH = 64
-#: Words whose weight each task remembers; the memory starts afresh when it is full.
-REMEMBERED = 500_000
 
 
 class ToxicityModel(NamedTuple):
-    """The word-score table that embeddings and softmax amount to, and the bias."""
+    """The n-gram scores that embeddings and softmax amount to, and the bias."""
 
     subwords: np.ndarray
     bias: float
 
 
-def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of each word's n-grams and of the word itself, and the word each belongs to."""
-    marked = [f"<{w}>" for w in words]
-    codes = np.frombuffer("".join(marked).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
-    lengths = np.fromiter(map(len, marked), dtype=np.int64, count=len(marked))
-    owner = np.repeat(np.arange(len(marked)), lengths)
-    factor, found, owners = np.uint64(0x100000001B3), [], []
-    h = np.zeros(len(codes), dtype=np.uint64)
-    for n in range(1, max(GRAMS) + 1):
-        size = len(codes) - n + 1
-        if size <= 0:
-            break
-        h = h[:size] * factor + codes[n - 1 :]
+def letters(text: str) -> np.ndarray:
+    """The code points of a text in lower case, with one blank around each word.
+
+    Punctuation at the edges of a word goes, and a word repeated at once counts once.
+    """
+    words = [w.strip(EDGES) for w in WORDS.findall(text.lower())]
+    words = [w for w, before in zip(words, [None, *words]) if w != before]
+    return np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), dtype=np.uint32)
+
+
+def grams(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length in ``GRAMS``: the bucket of the n-gram at each place, and whether it is inside one word."""
+    blank = codes == ord(" ")
+    h, inside = codes, np.ones(len(codes), dtype=bool)
+    for n in range(2, max(GRAMS) + 1):
+        size = max(0, len(codes) - n + 1)
+        h = h[:size] * np.uint32(0x01000193) + codes[n - 1 :]
+        if n > 2:
+            inside = inside[:size] & ~blank[n - 2 : n - 2 + size]
         if n in GRAMS:
-            inside = owner[:size] == owner[n - 1 :]
-            found.append(h[:size][inside] + np.uint64(n))
-            owners.append(owner[:size][inside])
-    powers = factor ** (np.arange(len(codes), dtype=np.uint64) - np.repeat(np.cumsum(lengths) - lengths, lengths).astype(np.uint64))
-    if len(codes):
-        found.append(np.add.reduceat(codes * powers, np.cumsum(lengths) - lengths))
-        owners.append(np.arange(len(marked)))
-    if not found:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    h, owner = np.concatenate(found), np.concatenate(owners)
-    h ^= h >> np.uint64(29)
-    h *= np.uint64(0xBF58476D1CE4E5B9)
-    order = np.argsort(owner, kind="stable")
-    return (h >> np.uint64(47)).astype(np.int64)[order], owner[order]
-
-
-def pieces(word: str) -> list[str]:
-    """The word itself, or the overlapping pieces of an overlong one, which together hold all its n-grams."""
-    if len(word) <= LONGEST:
-        return [word]
-    return [word[k : k + PIECE] for k in range(0, len(word) - PIECE + STEP, STEP)]
-
-
-def words_of(text: str) -> list[str]:
-    """Lower-case words without the punctuation around them, overlong ones in pieces; a word repeated at once counts once."""
-    words = [piece for w in WORDS.findall(text.lower()) for piece in pieces(w.strip(EDGES))]
-    return [w for w, before in zip(words, [None, *words]) if w != before]
-
-
-def word_scores(table: np.ndarray, words: list[str]) -> np.ndarray:
-    """The mean of ``table`` over the subwords of each word."""
-    bucket, owner = subwords(words)
-    return np.bincount(owner, table[bucket], len(words)) / np.maximum(np.bincount(owner, minlength=len(words)), 1)
-
-
-def best_window(scores: np.ndarray) -> tuple[int, float]:
-    """Start and mean of the window with the highest mean; a shorter text is one window."""
-    if len(scores) <= WINDOW:
-        return 0, float(scores.mean()) if len(scores) else 0.0
-    sums = np.cumsum(np.append(0.0, scores))
-    means = (sums[WINDOW:] - sums[:-WINDOW]) / WINDOW
+            mixed = (h ^ (h >> np.uint32(15))) * np.uint32(0x2C1B3C6D + 2 * n)
+            yield (mixed >> np.uint32(15)).astype(np.int32), inside[:size]
+
+
+def best_window(codes: np.ndarray, table: np.ndarray) -> tuple[int, float]:
+    """Start and mean n-gram score of the window with the highest mean; a shorter text is one window."""
+    sums, counts = np.zeros(len(codes) + 1), np.zeros(len(codes) + 1, dtype=np.int64)
+    for bucket, inside in grams(codes):
+        sums[1 : len(bucket) + 1] += np.where(inside, table[bucket], 0)
+        counts[1 : len(bucket) + 1] += inside
+    sums, counts = np.cumsum(sums), np.cumsum(counts)
+    width = min(WINDOW, len(codes))
+    means = (sums[width:] - sums[: len(sums) - width]) / np.maximum(counts[width:] - counts[: len(counts) - width], 1)
     k = int(means.argmax())
     return k, float(means[k])
 
 
+def buckets_of(codes: np.ndarray, start: int) -> np.ndarray:
+    """The buckets of all n-grams that begin in the window at ``start``."""
+    return np.concatenate([bucket[:WINDOW][inside[:WINDOW]] for bucket, inside in grams(codes[start : start + WINDOW + max(GRAMS) - 1])])
+
+
 def train(texts: list[str], toxic: list[int], weights: list[float], steps: int = 1200, seed: int = 7) -> ToxicityModel:
     """Fit embeddings and softmax together, by Adam on small batches of windows.
 
@@ -104,13 +83,10 @@ def train(texts: list[str], toxic: list[int], weights: list[float], steps: int =
     There are as many rounds as ``steps`` batches take.
     """
     rng = np.random.default_rng(seed)
-    known: dict[str, int] = {}
-    docs = [np.array([known.setdefault(w, len(known)) for w in words_of(t)], dtype=np.int64) for t in texts]
-    full = [k for k, d in enumerate(docs) if len(d)]
+    docs = [letters(t) for t in texts]
+    full = [k for k, d in enumerate(docs) if len(buckets_of(d, 0))]
     if not full:
         return ToxicityModel(np.zeros(BUCKETS), 0.0)
-    bucket, owner = subwords(list(known))
-    begin = np.searchsorted(owner, np.arange(len(known) + 1))
     y, weight = np.array(toxic, dtype=float), np.array(weights, dtype=float)
     embed = rng.normal(0, 0.1, (BUCKETS, WIDTH))
     out = rng.normal(0, 0.1, (WIDTH, 2))
@@ -129,27 +105,19 @@ def train(texts: list[str], toxic: list[int], weights: list[float], steps: int =
             start = {k: int(rng.integers(0, max(1, len(docs[k]) - WINDOW + 1))) for k in full}
         else:
             table = embed @ (out[:, 1] - out[:, 0])
-            score = np.add.reduceat(table[bucket], begin[:-1]) / np.diff(begin)
-            start = {k: best_window(score[docs[k]])[0] for k in full}
+            start = {k: best_window(docs[k], table)[0] for k in full}
         order = rng.permutation(full)
         for batch in np.array_split(order, max(1, len(order) // BATCH)):
             step += 1
-            windows = [docs[k][start[k] : start[k] + WINDOW] for k in batch]
-            words, place = np.unique(np.concatenate(windows), return_inverse=True)
-            row = np.repeat(np.arange(len(batch)), [len(w) for w in windows])
-            share = np.zeros((len(batch), len(words)))
-            np.add.at(share, (row, place), 1.0)
-            share /= share.sum(1, keepdims=True)
-            sizes = begin[words + 1] - begin[words]
-            at = np.concatenate([bucket[begin[w] : begin[w + 1]] for w in words])
-            first = np.cumsum(sizes) - sizes
-            vectors = np.add.reduceat(embed[at], first) / sizes[:, None]
-            bags = share @ vectors
+            windows = [buckets_of(docs[k], start[k]) for k in batch]
+            sizes = np.array([len(w) for w in windows])
+            at = np.concatenate(windows)
+            bags = np.add.reduceat(embed[at], np.cumsum(sizes) - sizes) / sizes[:, None]
             logits = bags @ out + bias
             p = np.exp(logits - logits.max(1, keepdims=True))
             p /= p.sum(1, keepdims=True)
             error = (p - np.stack([1 - y[batch], y[batch]], 1)) * weight[batch][:, None] / weight[batch].sum()
-            back = np.repeat(share.T @ (error @ out.T) / sizes[:, None], sizes, axis=0)
+            back = np.repeat(error @ out.T / sizes[:, None], sizes, axis=0)
             touched, slot = np.unique(at, return_inverse=True)
             slope = np.stack([np.bincount(slot, back[:, d], len(touched)) for d in range(WIDTH)], 1)
             rate = 0.02 * (1 - turn / rounds)
@@ -179,9 +147,9 @@ def training_rows(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS)
     return texts.select("one.*").where("text is not null")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on a bounded sample of the labelled documents; see ``TRAINING_ROWS``."""
-    rows = sorted(map(tuple, training_rows(docs, labels).collect()))
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> ToxicityModel:
+    """Train on up to ``most`` labelled documents of each class; see :func:`training_rows`."""
+    rows = sorted(map(tuple, training_rows(docs, labels, most).collect()))
     return train([r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows])
 
 
@@ -196,17 +164,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, columns: dict[str, Col
 
     def make():
         table, bias = shared.value
-        known: dict[str, float] = {}
 
         def run(texts: list[str]) -> list[list]:
-            split = [words_of(t) for t in texts]
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = list({w for words in split for w in words if w not in known})
-            for k in range(0, len(new), 20_000):
-                some = new[k : k + 20_000]
-                known.update(zip(some, word_scores(table, some).tolist(), strict=True))
-            best = [best_window(np.fromiter(map(known.__getitem__, words), dtype=float, count=len(words)))[1] for words in split]
+            best = [best_window(letters(t), table)[1] for t in texts]
             return [(1 / (1 + np.exp(-np.clip(np.array(best) + bias, -50, 50)))).tolist()]
 
         return run
