@@ -179,6 +179,16 @@ def test_resumable_backfill_resumes(spark, sf0001, scratch):
     assert len(lines) == len(idx)
 
 
+def test_resumable_backfill_leaps_over_holes(spark, sf0001, scratch):
+    """A hole of a hundred million slices costs one step, at the start of a run as well as within it."""
+    archive = spark.read.parquet(f"{sf0001}/telemetry_archive.parquet")
+    far = F.when(F.col("id") >= 600, F.col("id") + 30_000_000_000).otherwise(F.col("id"))
+    archive.filter("id < 1200").withColumn("id", far).write.parquet(f"{scratch}/telemetry_archive.parquet")
+    run = lambda **more: archive_jobs.resumable_slice_backfill(spark, scratch, output=f"{scratch}/out", timing_log=f"{scratch}/log", **more)
+    assert sorted(r["batch_index"] for r in run(max_commits=2).collect()) == [0, 1]
+    assert sorted(r["batch_index"] for r in run().collect()) == [0, 1, 100_000_002, 100_000_003]
+
+
 def test_daily_partitions_law(spark, sf001, scratch):
     out = f"{scratch}/daily"
     got = archive_jobs.archive_daily_partitions(spark, sf001, output=out)
@@ -242,6 +252,16 @@ def test_fault_classifier_auc(spark, sf001, scratch):
     assert sorted(map(tuple, again)) == sorted(map(tuple, scores))
 
 
+def test_fault_training_rows_are_bounded(spark, sf001):
+    from fleetpulse.operators.learning import fault_training_set
+    archive = spark.read.parquet(f"{sf001}/telemetry_archive.parquet")
+    whole, some = fault_training_set(archive), fault_training_set(archive, most=4_000)
+    assert whole.count() > 8_000 and 3_600 < some.count() < 4_400
+    assert some.exceptAll(fault_training_set(archive.repartition(5), most=4_000)).count() == 0
+    share = lambda rows: rows.agg(F.avg("label")).first()[0]
+    assert abs(share(whole) - share(some)) < 0.05
+
+
 def test_kmeans_profiles_cover_complete_readings(spark, sf001):
     prof = learning_jobs.kmeans_operating_profiles(spark, sf001).collect()
     complete = sum(1 for r in B.load(sf001, "telemetry_archive")
