@@ -566,3 +566,12 @@ def test_fault_forecast_beats_the_mean_and_ignores_the_future(spark, sf001, odd,
         cut = spark.read.parquet(f"{folder}/telemetry_archive.parquet").filter("timestamp < '2026-03-03 07:01:40'")
         early = {r["id"]: r["forecast"] for r in learning_jobs.fault_forecast(spark, cut, model).collect()}
         assert early and all(got[i] == f for i, f in early.items())
+
+
+def test_resumable_backfill_reads_the_archive_once_for_many_slices(spark, sf0001, scratch, monkeypatch):
+    """Slices are reported from one pass over their readings, yet committed one by one."""
+    frame, calls = type(spark.range(1)), []
+    group = frame.groupBy
+    monkeypatch.setattr(frame, "groupBy", lambda self, *by: calls.append(by) or group(self, *by))
+    full = archive_jobs.resumable_slice_backfill(spark, sf0001, output=f"{scratch}/out", timing_log=f"{scratch}/log")
+    assert len(calls) < full.count() == len(full.inputFiles())
