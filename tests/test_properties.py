@@ -139,3 +139,14 @@ def test_timing_lines_parse_as_python_reads_them(spark, texts):
         if m:
             want.append(("f", i + 1, int(m.group(1)), float(m.group(2))))
     assert_same_rows(timings.parse_timing_log(log).collect(), want)
+
+
+def test_clustering_spreads_readings_over_tasks(spark, sf001, monkeypatch):
+    """One large file part does not become one large task."""
+    from fleetpulse.operators import learning
+    fit, tasks = learning.Pipeline.fit, []
+    monkeypatch.setattr(learning.Pipeline, "fit", lambda self, rows: tasks.append(rows.rdd.glom().map(len).collect()) or fit(self, rows))
+    archive = spark.read.parquet(f"{sf001}/telemetry_archive.parquet").coalesce(1)
+    profiles = learning.operating_profiles(archive, task_rows=3_000).collect()
+    assert len(tasks[0]) > 1 and max(tasks[0]) < 3_300
+    assert sum(tasks[0]) == sum(p["readings"] for p in profiles)
