@@ -9,7 +9,7 @@ from fleetpulse.operators import messages as M
 from fleetpulse.plans.common import locations
 from fleetpulse.schema import PRODUCER_ROUTES
 from fleetpulse.sources.tables import read_archive
-from fleetpulse.sources.topics import read_topic_log, write_kafka
+from fleetpulse.sources.topics import read_topic_log, write_kafka, write_topic_log
 
 
 def decode_database_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def route_readings_to_topics(spark: SparkSession, tables_dir: str, output: str |
         write_kafka(routed, bootstrap_servers)
         return routed
     loc = locations(spark, "route_readings_to_topics", output=output)
-    routed.write.mode("errorifexists").partitionBy("topic").parquet(loc["output"])
+    write_topic_log(routed, loc["output"])
     return spark.read.parquet(loc["output"]).select("topic", "source_id", "value")
 
 
@@ -55,7 +55,7 @@ def republish_missing_messages(spark: SparkSession, tables_dir: str, output: str
     ``bootstrap_servers`` they are also published to Kafka, from that log.
     """
     loc = locations(spark, "republish_missing_messages", output=output)
-    M.missing_messages(read_topic_log(spark, tables_dir)).write.mode("errorifexists").partitionBy("topic").parquet(loc["output"])
+    write_topic_log(M.missing_messages(read_topic_log(spark, tables_dir)), loc["output"])
     schema = "partition int, offset bigint, value binary, topic string"
     missing = spark.read.schema(schema).parquet(loc["output"]).select("topic", "partition", "offset", "value")
     if bootstrap_servers:

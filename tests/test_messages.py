@@ -295,3 +295,19 @@ def test_missing_messages_close_every_hole(spark, sf001, odd):
         assert len(got) == len(want) > 0
         published = spark.read.parquet(f"{folder}/topic_messages.parquet").unionByName(missing, allowMissingColumns=True)
         assert missing_messages(published).count() == 0
+
+
+def test_topic_log_is_written_unsorted_and_compressed(spark, scratch, monkeypatch):
+    """Tasks write to all topics at once, and the session's own settings stay."""
+    from fleetpulse.sources import topics
+    setting, used = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(setting)
+    messages = spark.range(100).selectExpr("concat('t', id % 4) AS topic", "id", "encode(string(id), 'utf-8') AS value")
+    writer = type(messages.write)
+    write = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda self, path: used.append(spark.conf.get(setting)) or write(self, path))
+    topics.write_topic_log(messages, f"{scratch}/log")
+    stored = spark.read.parquet(f"{scratch}/log")
+    assert int(used[0]) >= 4 and spark.conf.get(setting) == before
+    assert all(f.endswith(".zstd.parquet") for f in stored.inputFiles())
+    assert stored.select(messages.columns).exceptAll(messages).isEmpty() and stored.count() == 100
