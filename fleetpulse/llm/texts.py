@@ -8,7 +8,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -114,12 +116,15 @@ def map_texts(
     schema: str,
     make: Callable[[], Callable[[list[str]], list[list]]],
     text: Column | None = None,
+    most: int | None = None,
 ) -> DataFrame:
     """Run a batch function over the texts of ``df``, next to some of its columns.
 
     ``make`` is called once per task and returns a function from a list of
     texts (null read as empty) to one list of values per column of ``schema``.
     ``text`` names another input than the column ``text``.
+    With ``most`` a call gets texts of about that many bytes at most (or one longer text),
+    for functions whose results are as long as their texts.
     The result has ``columns`` (name to expression) and then those of ``schema``,
     which take the place of others of the same name.
     """
@@ -134,7 +139,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         types = [arrow_type(f.dataType.simpleString()) for f in added.fields]
-        for batch in batches:
+        for batch in batches if most is None else (part for b in batches for part in portions(b, most)):
             values = function(batch.column(batch.num_columns - 1).to_pylist())
             arrays = [pa.array(v, type=t) for v, t in zip(values, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *arrays], names=names)
@@ -142,6 +147,14 @@ def map_texts(
     return kept.mapInArrow(run, out).toDF(*columns, *added.names)
 
 
+def portions(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose last column, of texts, holds about ``most`` bytes."""
+    ends = np.cumsum(pc.binary_length(batch.column(batch.num_columns - 1)).to_numpy(zero_copy_only=False), dtype="int64")
+    cuts = [0, *(np.flatnonzero(np.diff(ends // most)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(cuts, cuts[1:]):
+        yield batch.slice(start, end - start)
+
+
 def arrow_type(name: str) -> pa.DataType:
     """The Arrow type of a simple Spark type or an array of one."""
     if name.startswith("array<"):

@@ -21,6 +21,8 @@ PYTHON_ONLY_SPACE = "\x1c\x1d\x1e\x1f"
 SHORT_WORD = 200
 #: Chunks whose encoding each task remembers; the memory starts afresh when it is full.
 REMEMBERED = 400_000
+#: Bytes of text that are encoded at a time; ids and decoded texts take several times as much memory.
+PORTION = 4 << 20
 NO_MERGE = 1 << 60
 
 
@@ -175,4 +177,4 @@ def _encoded(docs: DataFrame, definition: str, columns: dict, schema: str, finis
 
         return run
 
-    return map_texts(docs, columns, schema, make)
+    return map_texts(docs, columns, schema, make, most=PORTION)

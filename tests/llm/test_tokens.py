@@ -59,3 +59,13 @@ def test_every_odd_document_gets_a_row(odd_docs):
     digests = encoding_digests(odd_docs, definition, {"doc_id": "doc_id"}).collect()
     assert {(r["doc_id"], r["ids_sha256"], r["decoded_sha256"]) for r in digests} == whole
     assert encoding_digests(odd_docs.limit(0), definition, {"doc_id": "doc_id"}).count() == 0
+
+
+def test_texts_come_in_portions(make_docs):
+    """A function with long results gets few bytes of text at a time, and every text once."""
+    from fleetpulse.llm.texts import map_texts
+    docs = make_docs(["ab" * 50, None, "é" * 400, "", *["word"] * 300]).coalesce(1)
+    size = lambda texts: [[sum(len(t.encode()) for t in texts)] * len(texts)]
+    got = map_texts(docs, {"doc_id": "doc_id"}, "bytes bigint", lambda: size, most=500).collect()
+    assert [r["doc_id"] for r in got] == list(range(304))
+    assert max(r["bytes"] for r in got) <= 500 + 800
